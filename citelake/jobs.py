@@ -7,11 +7,18 @@ They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.operators import gold, graph, owners, quality, ranking, silver, sketches, trends
+from citelake.plans import incremental, pipeline
+from citelake.plans.store import LakeStore
+from citelake.session import session_time_zone, work_root
+from citelake.sources import inference, landing, tables, tickets_json, validate
 
-from citelake.operators import gold, owners, quality, ranking, silver, trends
-from citelake.session import session_time_zone
-from citelake.sources import tables
+log = logging.getLogger(__name__)
 
 
 def silver_people(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,3 +228,178 @@ def tickets_by_owner_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vehicle_year_ticket_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return owners.vehicle_year_ticket_rates(silver_tickets(spark, base_dir), silver_automobiles(spark, base_dir))
+
+
+# Landing files and bronze loads
+
+
+def select_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity, the listed batch files its loader reads (top level, case-sensitive, no hidden files)."""
+    return landing.select_batch_files(tables.read_batch_files(spark, base_dir))
+
+
+def file_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed batch files per entity with bytes and first and last arrival."""
+    return landing.file_census(tables.read_batch_files(spark, base_dir))
+
+
+def archive_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each delivered zip archive contained, per entity."""
+    return landing.archive_members(tables.read_batch_files(spark, base_dir))
+
+
+def validate_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every landing file before loading."""
+    return validate.validate_landing_files(tables.read_landing_files(spark, base_dir))
+
+
+def _store(spark: SparkSession, job: str) -> LakeStore:
+    return LakeStore(spark, work_root(spark, job))
+
+
+def ingest_bronze_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed people CSV batches into the bronze people table and read it back."""
+    store = _store(spark, "ingest_bronze_people")
+    pipeline.load_people(store, tables.read_landing_files(spark, base_dir))
+    return store.read(pipeline.BRONZE, "people")
+
+
+def ingest_bronze_automobiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed vehicle XML batches into the bronze automobiles table and read it back."""
+    store = _store(spark, "ingest_bronze_automobiles")
+    pipeline.load_automobiles(store, tables.read_landing_files(spark, base_dir))
+    return store.read(pipeline.BRONZE, "automobiles")
+
+
+def ingest_bronze_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed ticket JSON envelopes into the bronze ticket table and read it back."""
+    store = _store(spark, "ingest_bronze_tickets")
+    pipeline.load_tickets(store, tables.read_landing_files(spark, base_dir))
+    return store.read(pipeline.BRONZE, "speeding_tickets")
+
+
+def refresh_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the three bronze tables from the landing files; one report row per entity."""
+    return pipeline.refresh_bronze(_store(spark, "refresh_bronze"), tables.read_landing_files(spark, base_dir))
+
+
+def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {e: tables.read_bronze(spark, base_dir, e) for e in pipeline.ENTITIES}
+
+
+def refresh_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the three silver tables from the raw tables; report rows in, out and officers."""
+    return pipeline.refresh_silver(_store(spark, "refresh_silver"), _raw_tables(spark, base_dir))
+
+
+def refresh_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild silver from the raw tables, then the three gold tables from stored silver."""
+    store = _store(spark, "refresh_gold")
+    pipeline.refresh_silver(store, _raw_tables(spark, base_dir))
+    return pipeline.refresh_gold(store)
+
+
+def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw tables plus newly landed batches through bronze, silver, gold and answers; the spender report."""
+    store = _store(spark, "refresh_all")
+    return pipeline.refresh_all(store, tables.read_landing_files(spark, base_dir), _raw_tables(spark, base_dir))
+
+
+def layer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of every layer's tables and the officers found."""
+    raw = _raw_tables(spark, base_dir)
+    return pipeline.layer_audit(raw["people"], raw["automobiles"], raw["speeding_tickets"])
+
+
+def overwrite_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly gold table written twice to one place and read back."""
+    return pipeline.overwrite_roundtrip(_store(spark, "overwrite_roundtrip"), monthly_ticket_counts(spark, base_dir))
+
+
+def incremental_ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded ticket table after appending newly landed ticket files exactly once."""
+    store = _store(spark, "incremental_ticket_ingest")
+    incremental.seed_ticket_table(store, tables.read_tickets(spark, base_dir))
+    landed = tables.read_landing_files(spark, base_dir)
+    incremental.append_new_ticket_files(store, landed)
+    incremental.append_new_ticket_files(store, landed)
+    return incremental.read_ticket_table(store)
+
+
+def upsert_silver_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current people merged with newly landed people batches, latest record per id, cleaned."""
+    store = _store(spark, "upsert_silver_people")
+    batch_files = tables.read_batch_files(spark, base_dir)
+    incremental.upsert_people(store, incremental.with_arrival(tables.read_people(spark, base_dir), batch_files))
+    landed = incremental.landed_people(tables.read_landing_files(spark, base_dir))
+    incremental.upsert_people(store, incremental.with_arrival(landed, batch_files))
+    return incremental.silver_people_latest(store)
+
+
+def scan_inferred_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Types inferred from all landed people CSV and ticket JSON values, per entity and column."""
+    landed = tables.read_landing_files(spark, base_dir)
+    people = incremental.landed_people(landed)
+    tickets = tickets_json.ticket_rows(tickets_json.parse_ticket_files(landing.select_landing(landed, "speeding_tickets")))
+    parts = [
+        inference.infer_types(people, list(tables.PEOPLE_COLUMNS)).select(F.lit("people").alias("entity"), "*"),
+        inference.infer_types(tickets, list(tables.TICKET_COLUMNS)).select(
+            F.lit("speeding_tickets").alias("entity"), "*"
+        ),
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+# Silver tables written to storage
+
+
+def _clean_and_store(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
+    store = _store(spark, f"clean_silver_{entity}")
+    report = pipeline.clean_entity(store, entity, tables.read_bronze(spark, base_dir, entity))
+    log.info("silver %s: %s", entity, report)
+    return store.read(pipeline.SILVER, entity)
+
+
+def clean_silver_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver people written to storage (rows and officers reported) and read back."""
+    return _clean_and_store(spark, base_dir, "people")
+
+
+def clean_silver_automobiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver automobiles written to storage and read back."""
+    return _clean_and_store(spark, base_dir, "automobiles")
+
+
+def clean_silver_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver tickets written to storage (rows and ticket years reported) and read back."""
+    return _clean_and_store(spark, base_dir, "speeding_tickets")
+
+
+# Estimates, samples and graphs
+
+
+def approx_distinct_plates_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_plates_by_month(silver_tickets(spark, base_dir))
+
+
+def approx_heavy_hitter_officers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issuer ids with at least one percent of all tickets, from Misra-Gries summaries."""
+    work_root(spark)
+    return sketches.heavy_hitters(silver_tickets(spark, base_dir), "officer_id", support=0.01)
+
+
+def approx_tickets_per_plate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.tickets_per_plate_quantiles(silver_tickets(spark, base_dir))
+
+
+def audit_sample_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of dated silver tickets for manual audit."""
+    return sketches.sample_by_month(silver_tickets(spark, base_dir))
+
+
+def owner_plate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.owner_plate_components(silver_automobiles(spark, base_dir))
+
+
+def person_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.person_identity_clusters(silver_people(spark, base_dir))
