@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions import trim_spaces
-from citelake.operators.silver import officers
+from citelake.operators.silver import SILVER_SQL, officers
 
 
 def officer_ticket_counts(silver_tickets: DataFrame, silver_people: DataFrame) -> DataFrame:
@@ -121,3 +121,34 @@ def owner_ticket_summary(silver_tickets: DataFrame, silver_automobiles: DataFram
             F.max("last_ticket").alias("last_ticket"),
         )
     )
+
+
+# DuckDB statements of the gold marts over the raw tables.
+
+OFFICER_TICKET_COUNTS_SQL = SILVER_SQL + """
+SELECT t.officer_id, p.full_name, count(*) AS tickets_issued
+FROM silver_tickets t JOIN silver_people p ON t.officer_id = p.id AND p.is_officer
+GROUP BY t.officer_id, p.full_name
+"""
+OFFICER_MONTHLY_COUNTS_SQL = SILVER_SQL + """
+SELECT t.officer_id, p.full_name, t.ticket_month_str, count(*) AS tickets
+FROM silver_tickets t JOIN silver_people p ON t.officer_id = p.id AND p.is_officer
+GROUP BY t.officer_id, p.full_name, t.ticket_month_str
+"""
+MONTHLY_TICKET_COUNTS_SQL = SILVER_SQL + """
+SELECT ticket_year, ticket_month_str, count(*) AS ticket_count FROM silver_tickets GROUP BY ALL
+"""
+TICKET_OWNERS_SQL = SILVER_SQL + """
+SELECT t.license_plate, a.person_id, p.full_name, t.ticket_month_str, t.ticket_fee
+FROM silver_tickets t
+JOIN silver_automobiles a ON t.license_plate = a.license_plate
+JOIN silver_people p ON a.person_id = p.id
+"""
+OWNER_TICKET_SUMMARY_SQL = SILVER_SQL + """
+SELECT a.person_id, p.full_name, count(*) AS tickets, CAST(sum(t.ticket_fee) AS BIGINT) AS total_fees,
+       count(DISTINCT t.license_plate) AS plates, min(t.ticket_time) AS first_ticket, max(t.ticket_time) AS last_ticket
+FROM silver_tickets t
+JOIN silver_automobiles a ON t.license_plate = a.license_plate
+JOIN silver_people p ON a.person_id = p.id
+GROUP BY a.person_id, p.full_name
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.operators.silver import SILVER_SQL
+
 # Lower bound of each owner age band, youngest first; below the first is '<18'.
 AGE_BANDS = ((18, "18-24"), (25, "25-34"), (35, "35-44"), (45, "45-54"), (55, "55-64"), (65, "65+"))
 
@@ -57,3 +59,30 @@ def vehicle_year_ticket_rates(silver_tickets: DataFrame, silver_automobiles: Dat
         )
         .withColumn("tickets_per_vehicle", (F.col("tickets") / F.col("vehicles")).cast("double"))
     )
+
+
+# DuckDB statements of the owner views over the raw tables.
+VEHICLE_YEAR_TICKET_RATES_SQL = SILVER_SQL + """,
+per_plate AS (SELECT license_plate, count(*) AS n FROM silver_tickets GROUP BY license_plate)
+SELECT a.year, count(DISTINCT a.license_plate) AS vehicles, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS tickets,
+       CAST(coalesce(sum(p.n), 0) AS DOUBLE) / count(DISTINCT a.license_plate) AS tickets_per_vehicle
+FROM silver_automobiles a LEFT JOIN per_plate p ON a.license_plate = p.license_plate
+GROUP BY a.year
+"""
+TICKETS_BY_OWNER_AGE_SQL = SILVER_SQL + """,
+aged AS (
+  SELECT t.ticket_fee,
+         year(t.ticket_time) - year(p.date_of_birth)
+           - CASE WHEN month(t.ticket_time) < month(p.date_of_birth)
+                    OR (month(t.ticket_time) = month(p.date_of_birth) AND day(t.ticket_time) < day(p.date_of_birth))
+                  THEN 1 ELSE 0 END AS age
+  FROM silver_tickets t
+  JOIN silver_automobiles a ON t.license_plate = a.license_plate
+  JOIN silver_people p ON a.person_id = p.id
+)
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age >= 65 THEN '65+' WHEN age >= 55 THEN '55-64'
+            WHEN age >= 45 THEN '45-54' WHEN age >= 35 THEN '35-44' WHEN age >= 25 THEN '25-34'
+            WHEN age >= 18 THEN '18-24' ELSE '<18' END AS age_band,
+       count(*) AS tickets, CAST(sum(ticket_fee) AS BIGINT) AS total_fees
+FROM aged GROUP BY 1
+"""

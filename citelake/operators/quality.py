@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citelake.functions import trim_spaces
 from citelake.operators.gold import plate_totals
-from citelake.operators.silver import officers
+from citelake.operators.silver import SILVER_SQL, officers
 from citelake.sources.tables import PEOPLE_COLUMNS, TICKET_COLUMNS
 
 _PERSON_RECORD = [c for c in PEOPLE_COLUMNS if c != "id"]
@@ -107,3 +107,53 @@ def late_ticket_report(
             F.max("delay_days").cast("double").alias("max_delay_days"),
         )
     )
+
+
+# DuckDB statements of the reports over the raw tables.
+DUPLICATE_PEOPLE_IDS_SQL = """
+SELECT id, count(*) AS rows,
+       count(DISTINCT struct_pack(first_name, last_name, profession, date_of_birth)) AS records,
+       count(DISTINCT source_file) AS files,
+       count(DISTINCT struct_pack(first_name, last_name, profession, date_of_birth)) > 1 AS conflicting
+FROM people WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+DUPLICATE_TICKET_ROWS_SQL = """
+SELECT license_plate, officer_id, ticket_time, school_zone_ind, work_zone_ind,
+       count(*) AS copies, count(DISTINCT source_file) AS files
+FROM speeding_tickets GROUP BY ALL HAVING count(*) >= 2
+"""
+REPEAT_OFFENDER_PLATES_SQL = SILVER_SQL + """
+SELECT license_plate, count(*) AS tickets, CAST(sum(ticket_fee) AS BIGINT) AS total_fees,
+       min(ticket_time) AS first_ticket, max(ticket_time) AS last_ticket
+FROM silver_tickets GROUP BY license_plate HAVING count(*) >= 5
+"""
+UNMATCHED_TICKET_PLATES_SQL = SILVER_SQL + """
+SELECT t.license_plate, count(*) AS tickets,
+       EXISTS (SELECT 1 FROM silver_automobiles a WHERE a.license_plate = trim(t.license_plate, ' ')) AS matches_after_trim
+FROM silver_tickets t
+WHERE NOT EXISTS (SELECT 1 FROM silver_automobiles a WHERE a.license_plate = t.license_plate)
+GROUP BY t.license_plate
+"""
+SHARED_PLATES_SQL = SILVER_SQL + """
+SELECT license_plate, count(DISTINCT person_id) AS owners, count(*) AS registrations, count(DISTINCT vin) AS vins
+FROM silver_automobiles GROUP BY license_plate HAVING count(DISTINCT person_id) >= 2
+"""
+NON_OFFICER_ISSUERS_SQL = SILVER_SQL + """
+SELECT t.officer_id, count(*) AS tickets,
+       CASE WHEN EXISTS (SELECT 1 FROM silver_people p WHERE p.id = t.officer_id) THEN 'not_an_officer'
+            ELSE 'unknown_person' END AS reason
+FROM silver_tickets t
+WHERE NOT EXISTS (SELECT 1 FROM silver_people p WHERE p.id = t.officer_id AND p.is_officer)
+GROUP BY t.officer_id
+"""
+LATE_TICKET_REPORT_SQL = SILVER_SQL + """,
+delays AS (
+  SELECT t.ticket_month_str,
+         (epoch_us(b.arrived_at) - epoch_us(t.ticket_time)) / 86400000000.0 AS delay_days
+  FROM silver_tickets t JOIN batch_files b ON t.source_file = b.file_name
+  WHERE t.ticket_time IS NOT NULL
+)
+SELECT ticket_month_str, count(*) AS tickets, count(*) FILTER (WHERE delay_days > 30) AS late_tickets,
+       max(delay_days) AS max_delay_days
+FROM delays GROUP BY ticket_month_str
+"""

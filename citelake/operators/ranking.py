@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.operators.gold import owner_fees
+from citelake.operators.silver import SILVER_SQL
 
 
 def ranked_top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -130,3 +131,69 @@ def spender_report(spenders: DataFrame) -> DataFrame:
         "rank", "person_id", "full_name", "total_fees_paid",
         spender_line(F.col("rank"), F.col("full_name"), F.col("total_fees_paid")).alias("line"),
     )
+
+
+# DuckDB statements of the rankings over the raw tables.
+_OWNER_TOTALS_SQL = """
+owner_totals AS (
+  SELECT a.person_id, p.full_name, CAST(sum(t.ticket_fee) AS BIGINT) AS total_fees_paid
+  FROM silver_tickets t
+  JOIN silver_automobiles a ON {plate} = a.license_plate
+  JOIN silver_people p ON a.person_id = p.id
+  GROUP BY a.person_id, p.full_name
+)
+"""
+TOP_SPENDERS_SQL = SILVER_SQL + "," + _OWNER_TOTALS_SQL.format(plate="t.license_plate") + """
+SELECT CAST(row_number() OVER (ORDER BY total_fees_paid DESC, person_id, full_name) AS INTEGER) AS rank,
+       person_id, full_name, total_fees_paid
+FROM owner_totals ORDER BY total_fees_paid DESC, person_id, full_name LIMIT 10
+"""
+TOP_SPENDERS_TRIMMED_PLATES_SQL = SILVER_SQL + "," + _OWNER_TOTALS_SQL.format(plate="trim(t.license_plate, ' ')") + """
+SELECT CAST(row_number() OVER (ORDER BY total_fees_paid DESC, person_id, full_name) AS INTEGER) AS rank,
+       person_id, full_name, total_fees_paid
+FROM owner_totals ORDER BY total_fees_paid DESC, person_id, full_name LIMIT 10
+"""
+TOP_SPENDERS_BY_YEAR_SQL = SILVER_SQL + """,
+yearly AS (
+  SELECT t.ticket_year, a.person_id, p.full_name, CAST(sum(t.ticket_fee) AS BIGINT) AS total_fees_paid
+  FROM silver_tickets t
+  JOIN silver_automobiles a ON t.license_plate = a.license_plate
+  JOIN silver_people p ON a.person_id = p.id
+  WHERE t.ticket_year IS NOT NULL
+  GROUP BY t.ticket_year, a.person_id, p.full_name
+)
+SELECT ticket_year, rank, person_id, full_name, total_fees_paid FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ticket_year
+                                     ORDER BY total_fees_paid DESC, person_id, full_name) AS INTEGER) AS rank
+  FROM yearly) WHERE rank <= 10
+"""
+_OFFICER_COUNTS_SQL = """,
+officer_counts AS (
+  SELECT t.officer_id, p.full_name, count(*) AS tickets_issued
+  FROM silver_tickets t JOIN silver_people p ON t.officer_id = p.id AND p.is_officer
+  GROUP BY t.officer_id, p.full_name
+)
+"""
+TOP_OFFICER_SQL = SILVER_SQL + _OFFICER_COUNTS_SQL + """
+SELECT 1 AS rank, officer_id, full_name, tickets_issued
+FROM officer_counts ORDER BY tickets_issued DESC, officer_id, full_name LIMIT 1
+"""
+TOP_OFFICERS_SQL = SILVER_SQL + _OFFICER_COUNTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY tickets_issued DESC, officer_id, full_name) AS INTEGER) AS rank,
+       officer_id, full_name, tickets_issued
+FROM officer_counts ORDER BY tickets_issued DESC, officer_id, full_name LIMIT 5
+"""
+OFFICER_LEADERBOARD_SQL = SILVER_SQL + _OFFICER_COUNTS_SQL + """
+SELECT CAST(rank() OVER (ORDER BY tickets_issued DESC) AS INTEGER) AS rank, officer_id, full_name, tickets_issued,
+       tickets_issued / sum(tickets_issued) OVER () AS share
+FROM officer_counts
+"""
+_MONTHLY_SQL = """,
+monthly AS (SELECT ticket_year, ticket_month_str, count(*) AS ticket_count FROM silver_tickets GROUP BY ALL)
+"""
+TOP_MONTHS_SQL = SILVER_SQL + _MONTHLY_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY ticket_count DESC, ticket_month_str ASC NULLS LAST) AS INTEGER) AS rank,
+       ticket_year, ticket_month_str, ticket_count
+FROM monthly ORDER BY ticket_count DESC, ticket_month_str ASC NULLS LAST LIMIT 3
+"""
+MONTHS_RANKED_SQL = TOP_MONTHS_SQL.replace("LIMIT 3", "LIMIT 20")

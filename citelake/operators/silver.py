@@ -161,3 +161,84 @@ def profession_normalization_audit(people: DataFrame) -> DataFrame:
             "rows",
         )
     )
+
+
+# DuckDB statement of the silver rules over the raw tables, as views named
+# silver_people, silver_automobiles and silver_tickets; the reference SQL of
+# the reports below starts with it.
+SILVER_SQL = r"""
+WITH silver_people AS (
+  SELECT id,
+         trim(first_name, ' ') AS first_name,
+         trim(last_name, ' ') AS last_name,
+         upper(trim(profession, ' ')) AS profession,
+         CASE WHEN regexp_full_match(date_of_birth, '\d{4}-\d{2}-\d{2}')
+              THEN CAST(try_strptime(date_of_birth, '%Y-%m-%d') AS DATE) END AS date_of_birth,
+         source_file,
+         concat_ws(' ', trim(first_name, ' '), trim(last_name, ' ')) AS full_name,
+         upper(trim(profession, ' ')) = 'POLICE OFFICER' AS is_officer
+  FROM people
+  WHERE id IS NOT NULL
+),
+silver_automobiles AS (
+  SELECT person_id,
+         trim(license_plate, ' ') AS license_plate,
+         vin,
+         color,
+         CASE WHEN regexp_full_match(year, '\s*[+-]?\d+\s*')
+              THEN TRY_CAST(regexp_replace(year, '\s', '', 'g') AS INTEGER) END AS year,
+         source_file
+  FROM automobiles
+  WHERE license_plate IS NOT NULL AND person_id IS NOT NULL
+),
+typed_tickets AS (
+  SELECT license_plate,
+         officer_id,
+         CASE WHEN regexp_full_match(ticket_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(ticket_time, '%Y-%m-%d %H:%M:%S') END AS ticket_time,
+         CASE WHEN lower(regexp_replace(school_zone_ind, '^\s+|\s+$', '', 'g')) IN ('true', 't', 'yes', 'y', '1') THEN TRUE
+              WHEN lower(regexp_replace(school_zone_ind, '^\s+|\s+$', '', 'g')) IN ('false', 'f', 'no', 'n', '0') THEN FALSE
+         END AS school_zone_ind,
+         CASE WHEN lower(regexp_replace(work_zone_ind, '^\s+|\s+$', '', 'g')) IN ('true', 't', 'yes', 'y', '1') THEN TRUE
+              WHEN lower(regexp_replace(work_zone_ind, '^\s+|\s+$', '', 'g')) IN ('false', 'f', 'no', 'n', '0') THEN FALSE
+         END AS work_zone_ind,
+         source_file
+  FROM speeding_tickets
+  WHERE license_plate IS NOT NULL AND officer_id IS NOT NULL
+),
+silver_tickets AS (
+  SELECT license_plate, officer_id, ticket_time, school_zone_ind, work_zone_ind, source_file,
+         CAST(year(ticket_time) AS INTEGER) AS ticket_year,
+         strftime(ticket_time, '%Y-%m') AS ticket_month_str,
+         CASE WHEN coalesce(school_zone_ind, FALSE) AND coalesce(work_zone_ind, FALSE) THEN 120
+              WHEN coalesce(school_zone_ind, FALSE) OR coalesce(work_zone_ind, FALSE) THEN 60
+              ELSE 30 END AS ticket_fee
+  FROM typed_tickets
+)
+"""
+
+CLEAN_SILVER_PEOPLE_SQL = SILVER_SQL + "SELECT * FROM silver_people"
+CLEAN_SILVER_AUTOMOBILES_SQL = SILVER_SQL + "SELECT * FROM silver_automobiles"
+CLEAN_SILVER_TICKETS_SQL = SILVER_SQL + "SELECT * FROM silver_tickets"
+OFFICER_ROSTER_SQL = SILVER_SQL + "SELECT id, full_name FROM silver_people WHERE is_officer"
+TICKET_YEARS_SQL = SILVER_SQL + "SELECT DISTINCT ticket_year FROM silver_tickets"
+FEE_SCHEDULE_SQL = SILVER_SQL + """
+SELECT school_zone_ind, work_zone_ind, min(ticket_fee) AS ticket_fee, count(*) AS tickets
+FROM silver_tickets GROUP BY school_zone_ind, work_zone_ind
+"""
+SILVER_REJECTS_SQL = """
+SELECT 'people' AS table_name, 'id' AS reason, count(*) AS rows FROM people WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'automobiles', concat_ws('+', CASE WHEN license_plate IS NULL THEN 'license_plate' END,
+                                      CASE WHEN person_id IS NULL THEN 'person_id' END), count(*)
+FROM automobiles WHERE license_plate IS NULL OR person_id IS NULL GROUP BY 2
+UNION ALL
+SELECT 'speeding_tickets', concat_ws('+', CASE WHEN license_plate IS NULL THEN 'license_plate' END,
+                                           CASE WHEN officer_id IS NULL THEN 'officer_id' END), count(*)
+FROM speeding_tickets WHERE license_plate IS NULL OR officer_id IS NULL GROUP BY 2
+"""
+PROFESSION_NORMALIZATION_AUDIT_SQL = """
+SELECT profession, upper(trim(profession, ' ')) AS normalized,
+       upper(trim(profession, ' ')) = 'POLICE OFFICER' AS is_officer, count(*) AS rows
+FROM people WHERE id IS NOT NULL GROUP BY profession
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelake.operators.silver import SILVER_SQL
+
 STUDY_FIRST_MONTH = "2020-01"
 STUDY_LAST_MONTH = "2023-12"
 
@@ -267,3 +269,91 @@ def monthly_fee_revenue(silver_tickets: DataFrame) -> DataFrame:
     return silver_tickets.groupBy("ticket_year", "ticket_month_str").agg(
         F.count(F.lit(1)).alias("tickets"), F.sum("ticket_fee").cast("long").alias("total_fees")
     )
+
+
+# DuckDB statements of the trends over the raw tables.
+
+_MONTHLY_SQL = """,
+monthly AS (SELECT ticket_year, ticket_month_str, count(*) AS ticket_count FROM silver_tickets GROUP BY ALL)
+"""
+YEARLY_TOTALS_SQL = SILVER_SQL + _MONTHLY_SQL + """
+SELECT ticket_year, CAST(sum(ticket_count) AS BIGINT) AS total_tickets FROM monthly GROUP BY ticket_year
+"""
+PEAK_MONTH_BY_YEAR_SQL = SILVER_SQL + _MONTHLY_SQL + """
+SELECT ticket_year, ticket_month_str, ticket_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_year ORDER BY ticket_count DESC, ticket_month_str) AS rn
+  FROM monthly WHERE ticket_month_str IS NOT NULL) WHERE rn = 1
+"""
+YEAR_OVER_YEAR_SQL = SILVER_SQL + """,
+yearly AS (SELECT ticket_year, count(*) AS total_tickets FROM silver_tickets
+           WHERE ticket_year IS NOT NULL GROUP BY ticket_year)
+SELECT c.ticket_year, c.total_tickets, c.total_tickets - p.total_tickets AS change,
+       CAST(round(CAST(100 * (c.total_tickets - p.total_tickets) AS DECIMAL(38, 10)) / p.total_tickets, 2) AS DOUBLE)
+         AS pct_change
+FROM yearly c LEFT JOIN yearly p ON p.ticket_year = c.ticket_year - 1
+"""
+MONTH_OVER_MONTH_CHANGE_SQL = SILVER_SQL + """,
+monthly AS (SELECT ticket_month_str, count(*) AS ticket_count,
+                   CAST(substr(ticket_month_str, 1, 4) AS INTEGER) * 12 + CAST(substr(ticket_month_str, 6, 2) AS INTEGER)
+                     AS idx
+            FROM silver_tickets WHERE ticket_month_str IS NOT NULL GROUP BY ticket_month_str)
+SELECT c.ticket_month_str, c.ticket_count, p.ticket_count AS prev_count, c.ticket_count - p.ticket_count AS change,
+       CAST(round(CAST(100 * (c.ticket_count - p.ticket_count) AS DECIMAL(38, 10)) / p.ticket_count, 2) AS DOUBLE)
+         AS pct_change
+FROM monthly c LEFT JOIN monthly p ON p.idx = c.idx - 1
+"""
+MONTHLY_COUNTS_CALENDAR_SQL = SILVER_SQL + """,
+cal AS (SELECT strftime(d, '%Y-%m') AS ticket_month_str
+        FROM range(DATE '2020-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) r(d))
+SELECT cal.ticket_month_str, count(t.ticket_month_str) AS ticket_count
+FROM cal LEFT JOIN silver_tickets t ON t.ticket_month_str = cal.ticket_month_str
+GROUP BY cal.ticket_month_str
+"""
+ROLLING_THREE_MONTH_COUNTS_SQL = SILVER_SQL + """,
+cal AS (SELECT strftime(d, '%Y-%m') AS ticket_month_str, d
+        FROM range(DATE '2019-11-01', DATE '2024-01-01', INTERVAL 1 MONTH) r(d)),
+counts AS (SELECT cal.ticket_month_str, cal.d, count(t.ticket_month_str) AS ticket_count
+           FROM cal LEFT JOIN silver_tickets t ON t.ticket_month_str = cal.ticket_month_str GROUP BY ALL)
+SELECT ticket_month_str, ticket_count, rolling_3m FROM (
+  SELECT *, CAST(sum(ticket_count) OVER (ORDER BY d ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_3m
+  FROM counts) WHERE d >= DATE '2020-01-01'
+"""
+WEEKDAY_HOUR_PROFILE_SQL = SILVER_SQL + """
+SELECT CAST(isodow(ticket_time) AS INTEGER) AS weekday, CAST(hour(ticket_time) AS INTEGER) AS hour,
+       count(*) AS tickets, CAST(sum(ticket_fee) AS BIGINT) AS total_fees
+FROM silver_tickets WHERE ticket_time IS NOT NULL GROUP BY ALL
+"""
+ZONE_MIX_BY_MONTH_SQL = SILVER_SQL + """
+SELECT ticket_month_str, count(*) AS tickets,
+       count(*) FILTER (WHERE school_zone_ind) AS school_zone,
+       count(*) FILTER (WHERE work_zone_ind) AS work_zone,
+       count(*) FILTER (WHERE school_zone_ind AND work_zone_ind) AS both_zones,
+       count(*) FILTER (WHERE school_zone_ind) / count(*) AS school_share
+FROM silver_tickets WHERE ticket_month_str IS NOT NULL GROUP BY ticket_month_str
+"""
+MONTHLY_FEE_REVENUE_SQL = SILVER_SQL + """
+SELECT ticket_year, ticket_month_str, count(*) AS tickets, CAST(sum(ticket_fee) AS BIGINT) AS total_fees
+FROM silver_tickets GROUP BY ALL
+"""
+SEASONAL_INDEX_SQL = SILVER_SQL + """,
+grid AS (SELECT y AS ticket_year, m AS month_of_year FROM range(2020, 2024) a(y), range(1, 13) b(m)),
+counts AS (SELECT ticket_year, month(ticket_time) AS month_of_year, count(*) AS c FROM silver_tickets
+           WHERE ticket_year BETWEEN 2020 AND 2023 GROUP BY ALL),
+full_grid AS (SELECT g.ticket_year, g.month_of_year, coalesce(c.c, 0) AS c
+              FROM grid g LEFT JOIN counts c USING (ticket_year, month_of_year)),
+totals AS (SELECT ticket_year, sum(c) AS t FROM full_grid GROUP BY ticket_year)
+SELECT CAST(month_of_year AS INTEGER) AS month_of_year, avg(c / (t / 12.0)) AS seasonal_index
+FROM full_grid JOIN totals USING (ticket_year) WHERE t > 0 GROUP BY month_of_year
+"""
+MONTHLY_ANOMALIES_SQL = MONTHLY_COUNTS_CALENDAR_SQL.replace(
+    "SELECT cal.ticket_month_str, count(t.ticket_month_str) AS ticket_count",
+    ", counted AS (SELECT cal.ticket_month_str, count(t.ticket_month_str) AS ticket_count",
+).replace(
+    "GROUP BY cal.ticket_month_str",
+    """GROUP BY cal.ticket_month_str),
+stats AS (SELECT *, avg(ticket_count) OVER (PARTITION BY substr(ticket_month_str, 1, 4)) AS mu,
+                 stddev_pop(ticket_count) OVER (PARTITION BY substr(ticket_month_str, 1, 4)) AS sd FROM counted)
+SELECT ticket_month_str, ticket_count, CASE WHEN sd <> 0 THEN (ticket_count - mu) / sd END AS z_score,
+       coalesce(abs(CASE WHEN sd <> 0 THEN (ticket_count - mu) / sd END) > 2, FALSE) AS is_anomaly
+FROM stats""",
+)

@@ -74,3 +74,30 @@ def archive_members(batch_files: DataFrame) -> DataFrame:
             F.max("arrived_at").alias("last_arrival"),
         )
     )
+
+
+# DuckDB statements of the landing-folder listings; the patterns are the
+# entity globs above written as regular expressions.
+_ENTITY_CASE_SQL = r"""CASE
+  WHEN regexp_full_match(file_name, '[^._/][^/]*_people_[^/]*\.csv') THEN 'people'
+  WHEN regexp_full_match(file_name, '[^._/][^/]*_automobiles_[^/]*\.xml') THEN 'automobiles'
+  WHEN regexp_full_match(file_name, '[^._/][^/]*_speeding_tickets_[^/]*\.json') THEN 'speeding_tickets'
+END"""
+SELECT_BATCH_FILES_SQL = f"""
+SELECT entity, file_name, arrived_at, size_bytes FROM (
+  SELECT {_ENTITY_CASE_SQL} AS entity, * FROM batch_files) WHERE entity IS NOT NULL
+"""
+FILE_CENSUS_SQL = f"""
+SELECT entity, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM (SELECT {_ENTITY_CASE_SQL} AS entity, * FROM batch_files) WHERE entity IS NOT NULL GROUP BY entity
+"""
+ARCHIVE_MEMBERS_SQL = f"""
+SELECT archive, count(*) AS members,
+       count(*) FILTER (WHERE entity = 'people') AS people_files,
+       count(*) FILTER (WHERE entity = 'automobiles') AS automobile_files,
+       count(*) FILTER (WHERE entity = 'speeding_tickets') AS ticket_files,
+       count(*) FILTER (WHERE entity IS NULL) AS other_files,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(arrived_at) AS last_arrival
+FROM (SELECT {_ENTITY_CASE_SQL} AS entity, * FROM batch_files) WHERE archive IS NOT NULL GROUP BY archive
+"""
