@@ -8,11 +8,17 @@ is how ``read_landing_folder`` reads real files.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.patterns import ENTITY_PATTERNS, entity_of, entity_regex
 
+# The archive expander runs in Python workers; ship it by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def select_batch_files(batch_files: DataFrame) -> DataFrame:
     """One row per (entity, selected file) of the listing, with arrival time and size."""
@@ -101,3 +107,44 @@ SELECT archive, count(*) AS members,
        CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(arrived_at) AS last_arrival
 FROM (SELECT {_ENTITY_CASE_SQL} AS entity, * FROM batch_files) WHERE archive IS NOT NULL GROUP BY archive
 """
+
+
+def _zip_members(batches, entity_regexes):
+    import io
+    import re
+    import zipfile
+
+    import pandas as pd
+
+    patterns = [re.compile(r) for r in entity_regexes]
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            archive = path.rsplit("/", 1)[-1]
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                for info in zf.infolist():
+                    if info.is_dir():
+                        continue
+                    name = info.filename
+                    if any(p.match(name) for p in patterns):
+                        body = zf.read(info).decode("utf-8", errors="replace")
+                        rows.append((archive, name, info.file_size, body))
+        yield pd.DataFrame.from_records(rows, columns=["archive", "file_name", "size_bytes", "body"])
+
+
+def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = None) -> DataFrame:
+    """Members of the zip archives delivered to a landing folder: archive, file_name, size_bytes, body.
+
+    Each archive is one row of a ``binaryFile`` scan and is expanded by one
+    task, so archives are spread over the executors (an archive must fit in a
+    task's memory, and ``binaryFile`` reads files up to 2 GB). Only members
+    selected by an entity pattern are decompressed; ``entity`` narrows that
+    to one entity. Member names are never used as output paths.
+    """
+    globs = [ENTITY_PATTERNS[entity]] if entity else list(ENTITY_PATTERNS.values())
+    # Python's re has no \z; the same whole-name rule is written with \Z.
+    regexes = [entity_regex(g).replace("\\z", "\\Z") for g in globs]
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path", "content")
+    return raw.mapInPandas(
+        lambda it: _zip_members(it, regexes), schema="archive string, file_name string, size_bytes bigint, body string"
+    )
