@@ -8,7 +8,7 @@ join key is missing, and repeated rows all stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions import (
@@ -49,45 +49,74 @@ def is_officer_expr(normalized_profession, officer_profession: str = OFFICER_PRO
     return normalized_profession == F.lit(officer_profession)
 
 
-def clean_people(people: DataFrame, officer_profession: str = OFFICER_PROFESSION) -> DataFrame:
-    """Silver people: require an id, trim names, parse birth date, add full_name and is_officer."""
+ON_ERROR_MODES = ("null", "fail")
+
+
+def _checked(parsed: Column, raw: Column, what: str, on_error: str) -> Column:
+    """The parsed value; under on_error='fail' a non-null text that does not parse raises instead."""
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
+    if on_error == "null":
+        return parsed
+    bad = raw.isNotNull() & parsed.isNull()
+    message = F.concat(F.lit(f"unparseable {what}: '"), raw, F.lit("'"))
+    return F.when(bad, F.raise_error(message).cast(parsed_type(what))).otherwise(parsed)
+
+
+def parsed_type(what: str) -> str:
+    return {"date_of_birth": "date", "year": "int", "ticket_time": "timestamp"}.get(what, "boolean")
+
+
+def clean_people(
+    people: DataFrame, officer_profession: str = OFFICER_PROFESSION, on_error: str = "null"
+) -> DataFrame:
+    """Silver people: require an id, trim names, parse birth date, add full_name and is_officer.
+
+    ``on_error='fail'`` raises on a birth date that does not parse instead of nulling it.
+    """
     first = trim_spaces(F.col("first_name"))
     last = trim_spaces(F.col("last_name"))
     profession = normalize_profession(F.col("profession"))
+    born = _checked(parse_birth_date(F.col("date_of_birth")), F.col("date_of_birth"), "date_of_birth", on_error)
     return people.where(F.col("id").isNotNull()).select(
         F.col("id"),
         first.alias("first_name"),
         last.alias("last_name"),
         profession.alias("profession"),
-        parse_birth_date(F.col("date_of_birth")).alias("date_of_birth"),
+        born.alias("date_of_birth"),
         F.col("source_file"),
         F.concat_ws(" ", first, last).alias("full_name"),
         is_officer_expr(profession, officer_profession).alias("is_officer"),
     )
 
 
-def clean_automobiles(automobiles: DataFrame) -> DataFrame:
-    """Silver vehicles: require plate and owner, trim the plate, type the model year."""
+def clean_automobiles(automobiles: DataFrame, on_error: str = "null") -> DataFrame:
+    """Silver vehicles: require plate and owner, trim the plate, type the model year.
+
+    ``on_error='fail'`` raises on a model year that does not parse instead of nulling it.
+    """
+    year = _checked(parse_model_year(F.col("year")), F.col("year"), "year", on_error)
     return automobiles.where(F.col("license_plate").isNotNull() & F.col("person_id").isNotNull()).select(
         F.col("person_id"),
         trim_spaces(F.col("license_plate")).alias("license_plate"),
         F.col("vin"),
         F.col("color"),
-        parse_model_year(F.col("year")).alias("year"),
+        year.alias("year"),
         F.col("source_file"),
     )
 
 
-def clean_tickets(tickets: DataFrame, fee=fee_expr) -> DataFrame:
+def clean_tickets(tickets: DataFrame, fee=fee_expr, on_error: str = "null") -> DataFrame:
     """Silver tickets: require plate and officer, parse time and flags, add year, month and fee.
 
     Plates and officer ids are kept exactly as delivered (not trimmed), so a
     padded ticket plate does not match a vehicle. A ticket whose time does not
-    parse stays, in the null month.
+    parse stays, in the null month; ``on_error='fail'`` raises on it, and on
+    an unknown flag spelling, instead.
     """
-    ts = parse_ticket_time(F.col("ticket_time"))
-    school = parse_flag(F.col("school_zone_ind"))
-    work = parse_flag(F.col("work_zone_ind"))
+    ts = _checked(parse_ticket_time(F.col("ticket_time")), F.col("ticket_time"), "ticket_time", on_error)
+    school = _checked(parse_flag(F.col("school_zone_ind")), F.col("school_zone_ind"), "school_zone_ind", on_error)
+    work = _checked(parse_flag(F.col("work_zone_ind")), F.col("work_zone_ind"), "work_zone_ind", on_error)
     return tickets.where(F.col("license_plate").isNotNull() & F.col("officer_id").isNotNull()).select(
         F.col("license_plate"),
         F.col("officer_id"),

@@ -35,9 +35,13 @@ XML_OPTIONS = {
 }
 
 
-def parse_automobile_files(files: DataFrame) -> DataFrame:
-    """One row per file: source_file, records (array) and corrupt (boolean)."""
-    doc = F.from_xml(F.col("body"), FILE_SCHEMA, XML_OPTIONS)
+def parse_automobile_files(files: DataFrame, on_error: str = "null") -> DataFrame:
+    """One row per file: source_file, records (array) and corrupt (boolean).
+
+    ``on_error='fail'`` stops the job on the first body that is not well-formed.
+    """
+    options = dict(XML_OPTIONS, mode="FAILFAST") if on_error == "fail" else XML_OPTIONS
+    doc = F.from_xml(F.col("body"), FILE_SCHEMA, options)
     return files.select(F.col("file_name").alias("source_file"), doc.alias("doc")).select(
         "source_file",
         F.col(f"doc.{RECORD_TAG}").alias("records"),

@@ -101,12 +101,17 @@ def parse_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"
     return out
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame], sep: str, quote: str) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pd.DataFrame], sep: str, quote: str, fail: bool) -> Iterator[pd.DataFrame]:
     names = PARSED_SCHEMA.fieldNames()
     rows: list[tuple] = []
     for pdf in batches:
         for file_name, body in zip(pdf["file_name"], pdf["body"]):
-            rows.extend(parse_people_body(file_name, body if body is not None else "", sep, quote))
+            parsed = parse_people_body(file_name, body if body is not None else "", sep, quote)
+            if fail:
+                for row in parsed:
+                    if row[2] == "malformed":
+                        raise ValueError(f"malformed CSV record {row[1]} in {file_name}: {row[5]}")
+            rows.extend(parsed)
             if len(rows) >= _FLUSH_ROWS:
                 yield pd.DataFrame.from_records(rows, columns=names)
                 rows = []
@@ -114,10 +119,14 @@ def _parse_batches(batches: Iterator[pd.DataFrame], sep: str, quote: str) -> Ite
         yield pd.DataFrame.from_records(rows, columns=names)
 
 
-def parse_people_files(files: DataFrame, sep: str = "|", quote: str = '"') -> DataFrame:
-    """Parse (file_name, body) rows into header, data ('ok') and 'malformed' rows."""
+def parse_people_files(files: DataFrame, sep: str = "|", quote: str = '"', on_error: str = "null") -> DataFrame:
+    """Parse (file_name, body) rows into header, data ('ok') and 'malformed' rows.
+
+    ``on_error='fail'`` stops the job on the first malformed record instead of quarantining it.
+    """
+    fail = on_error == "fail"
     return files.select("file_name", "body").mapInPandas(
-        lambda it: _parse_batches(it, sep, quote), schema=PARSED_SCHEMA
+        lambda it: _parse_batches(it, sep, quote, fail), schema=PARSED_SCHEMA
     )
 
 

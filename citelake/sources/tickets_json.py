@@ -27,9 +27,13 @@ FILE_SCHEMA = T.StructType(
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
-def parse_ticket_files(files: DataFrame) -> DataFrame:
-    """One row per file: source_file, records (array) and corrupt (boolean)."""
-    doc = F.from_json(F.col("body"), FILE_SCHEMA, JSON_OPTIONS)
+def parse_ticket_files(files: DataFrame, on_error: str = "null") -> DataFrame:
+    """One row per file: source_file, records (array) and corrupt (boolean).
+
+    ``on_error='fail'`` stops the job on the first body that is not well-formed.
+    """
+    options = dict(JSON_OPTIONS, mode="FAILFAST") if on_error == "fail" else JSON_OPTIONS
+    doc = F.from_json(F.col("body"), FILE_SCHEMA, options)
     return files.select(F.col("file_name").alias("source_file"), doc.alias("doc")).select(
         "source_file",
         F.col(f"doc.{ARRAY_KEY}").alias("records"),
