@@ -95,17 +95,19 @@ def latest_per_id(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(id_col):
-    return F.pmod(F.xxhash64(id_col), F.lit(ID_BUCKETS)).cast("int")
+def _bucket(id_col, buckets: int):
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
-def upsert_people(store: LakeStore, updates: DataFrame) -> dict:
+def upsert_people(store: LakeStore, updates: DataFrame, buckets: int = ID_BUCKETS) -> dict:
     """Merge candidate people rows (with arrived_at) into the stored latest-per-id table.
 
     Changed ids are updated and new ids inserted; only id buckets touched by
     the updates are rewritten. Rerunning with the same updates changes nothing.
+    More buckets make a small batch of updates touch less of the table; the
+    count must stay the same for the life of the table.
     """
-    updates = updates.where(F.col("id").isNotNull()).withColumn("bucket", _bucket(F.col("id")))
+    updates = updates.where(F.col("id").isNotNull()).withColumn("bucket", _bucket(F.col("id"), buckets))
     current = store.try_read(*PEOPLE_TABLE)
     if current is None:
         merged = latest_per_id(updates.drop("bucket"))
@@ -113,7 +115,7 @@ def upsert_people(store: LakeStore, updates: DataFrame) -> dict:
         touched = updates.select("bucket").distinct()
         affected = current.join(touched, "bucket", "left_semi").drop("bucket")
         merged = latest_per_id(affected.unionByName(updates.drop("bucket")))
-    staged = merged.withColumn("bucket", _bucket(F.col("id"))).checkpoint(eager=True)
+    staged = merged.withColumn("bucket", _bucket(F.col("id"), buckets)).checkpoint(eager=True)
     written = staged.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
     (
         staged.write.format(store.fmt)

@@ -2,7 +2,9 @@
 
 ``build_session`` gives a session tuned for this workload: adaptive query
 execution with skew-join splitting, wall-clock ticket times in UTC, Arrow for
-the few pandas steps and no web UI. Jobs that write tables or checkpoint
+the few pandas steps, a RocksDB state store (streaming state off the JVM
+heap) and no web UI. On a cluster, set ``spark.sql.shuffle.partitions`` for
+the largest shuffle and let adaptive execution coalesce the small ones. Jobs that write tables or checkpoint
 lineage put them under ``work_root``, which is the cluster's shared
 ``spark.checkpoint.dir``.
 """
@@ -21,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
