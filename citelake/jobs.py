@@ -403,3 +403,21 @@ def owner_plate_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def person_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.person_identity_clusters(silver_people(spark, base_dir))
+
+
+# Further enforcement views
+
+
+def officer_zone_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per officer: how many of their tickets were in school or work zones."""
+    return gold.officer_zone_mix(silver_tickets(spark, base_dir), silver_people(spark, base_dir))
+
+
+def active_officers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: officers who issued tickets and the tickets per active officer."""
+    return gold.active_officers_by_month(silver_tickets(spark, base_dir), silver_people(spark, base_dir))
+
+
+def owner_fee_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How owners spread over bands of total fees charged (100-dollar bands)."""
+    return gold.owner_fee_histogram(gold.owner_fees(*_owner_inputs(spark, base_dir)))

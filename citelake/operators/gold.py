@@ -152,3 +152,89 @@ JOIN silver_automobiles a ON t.license_plate = a.license_plate
 JOIN silver_people p ON a.person_id = p.id
 GROUP BY a.person_id, p.full_name
 """
+
+
+def officer_zone_mix(silver_tickets: DataFrame, silver_people: DataFrame) -> DataFrame:
+    """Per officer: tickets, school-zone, work-zone and both-zone tickets, and the share in any zone.
+
+    Tickets are counted per issuer before the roster join, like the officer counts.
+    """
+    school = F.coalesce(F.col("school_zone_ind"), F.lit(False))
+    work = F.coalesce(F.col("work_zone_ind"), F.lit(False))
+    per_issuer = silver_tickets.groupBy("officer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(school).alias("s"),
+        F.count_if(work).alias("w"),
+        F.count_if(school & work).alias("b"),
+    )
+    roster = officers(silver_people).select(F.col("id").alias("officer_id"), "full_name")
+    return (
+        per_issuer.join(roster, "officer_id", "inner")
+        .groupBy("officer_id", "full_name")
+        .agg(
+            F.sum("n").alias("tickets"),
+            F.sum("s").alias("school_zone"),
+            F.sum("w").alias("work_zone"),
+            F.sum("b").alias("both_zones"),
+        )
+        .withColumn(
+            "zone_share",
+            ((F.col("school_zone") + F.col("work_zone") - F.col("both_zones")) / F.col("tickets")).cast("double"),
+        )
+    )
+
+
+def active_officers_by_month(silver_tickets: DataFrame, silver_people: DataFrame) -> DataFrame:
+    """Per month: distinct officers who issued tickets, their tickets and tickets per active officer."""
+    per_issuer = silver_tickets.where(F.col("ticket_month_str").isNotNull()).groupBy(
+        "ticket_month_str", "officer_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    officer_ids = officers(silver_people).select(F.col("id").alias("officer_id")).distinct()
+    return (
+        per_issuer.join(officer_ids, "officer_id", "left_semi")
+        .groupBy("ticket_month_str")
+        .agg(F.count(F.lit(1)).alias("active_officers"), F.sum("n").alias("tickets"))
+        .withColumn("tickets_per_officer", (F.col("tickets") / F.col("active_officers")).cast("double"))
+    )
+
+
+def owner_fee_histogram(owner_totals: DataFrame, bucket_width: int = 100) -> DataFrame:
+    """Owners per band of total fees charged ([0, width), [width, 2*width), ...), with the fees in each band."""
+    band = (F.floor(F.col("total_fees_paid") / bucket_width) * bucket_width).cast("long")
+    return owner_totals.groupBy(band.alias("fee_band_start")).agg(
+        F.count(F.lit(1)).alias("owners"), F.sum("total_fees_paid").cast("long").alias("total_fees")
+    ).withColumn("fee_band_end", F.col("fee_band_start") + bucket_width).select(
+        "fee_band_start", "fee_band_end", "owners", "total_fees"
+    )
+
+
+OFFICER_ZONE_MIX_SQL = SILVER_SQL + """
+SELECT t.officer_id, p.full_name, count(*) AS tickets,
+       count(*) FILTER (WHERE t.school_zone_ind) AS school_zone,
+       count(*) FILTER (WHERE t.work_zone_ind) AS work_zone,
+       count(*) FILTER (WHERE t.school_zone_ind AND t.work_zone_ind) AS both_zones,
+       count(*) FILTER (WHERE t.school_zone_ind OR t.work_zone_ind) / count(*) AS zone_share
+FROM silver_tickets t JOIN silver_people p ON t.officer_id = p.id AND p.is_officer
+GROUP BY t.officer_id, p.full_name
+"""
+ACTIVE_OFFICERS_BY_MONTH_SQL = SILVER_SQL + """
+SELECT t.ticket_month_str, count(DISTINCT t.officer_id) AS active_officers, count(*) AS tickets,
+       count(*) / count(DISTINCT t.officer_id) AS tickets_per_officer
+FROM silver_tickets t
+WHERE t.ticket_month_str IS NOT NULL
+  AND EXISTS (SELECT 1 FROM silver_people p WHERE p.id = t.officer_id AND p.is_officer)
+GROUP BY t.ticket_month_str
+"""
+OWNER_FEE_HISTOGRAM_SQL = SILVER_SQL + """,
+owner_totals AS (
+  SELECT a.person_id, p.full_name, sum(t.ticket_fee) AS total_fees_paid
+  FROM silver_tickets t
+  JOIN silver_automobiles a ON t.license_plate = a.license_plate
+  JOIN silver_people p ON a.person_id = p.id
+  GROUP BY a.person_id, p.full_name
+)
+SELECT CAST(floor(total_fees_paid / 100) * 100 AS BIGINT) AS fee_band_start,
+       CAST(floor(total_fees_paid / 100) * 100 + 100 AS BIGINT) AS fee_band_end,
+       count(*) AS owners, CAST(sum(total_fees_paid) AS BIGINT) AS total_fees
+FROM owner_totals GROUP BY 1, 2
+"""

@@ -58,6 +58,9 @@ CASES = {
     "select_batch_files": (jobs.select_batch_files, landing.SELECT_BATCH_FILES_SQL),
     "file_census": (jobs.file_census, landing.FILE_CENSUS_SQL),
     "archive_members": (jobs.archive_members, landing.ARCHIVE_MEMBERS_SQL),
+    "officer_zone_mix": (jobs.officer_zone_mix, gold.OFFICER_ZONE_MIX_SQL),
+    "active_officers_by_month": (jobs.active_officers_by_month, gold.ACTIVE_OFFICERS_BY_MONTH_SQL),
+    "owner_fee_histogram": (jobs.owner_fee_histogram, gold.OWNER_FEE_HISTOGRAM_SQL),
 }
 
 
