@@ -2,7 +2,7 @@
 
 Every landing file gets an entity (or none) and a status, the first that
 applies of: skipped (no entity), corrupt (XML or JSON not well-formed), empty
-(no records), malformed_rows (a CSV row with the wrong field count),
+(no record its loader would read), malformed_rows (a CSV row with the wrong field count),
 header_reordered (CSV header with the expected names in another order), ok.
 The three parsers run once each over their own files and the per-file
 results are unioned back onto the file list.
@@ -52,7 +52,7 @@ def validate_landing_files(landing_files: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("entity").isNull(), F.lit("skipped"))
         .when(F.col("corrupt"), F.lit("corrupt"))
-        .when(F.col("records") + F.col("malformed") == 0, F.lit("empty"))
+        .when(F.col("records") == 0, F.lit("empty"))
         .when(F.col("malformed") > 0, F.lit("malformed_rows"))
         .when(F.col("header_reordered"), F.lit("header_reordered"))
         .otherwise(F.lit("ok"))

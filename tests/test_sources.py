@@ -16,6 +16,7 @@ PEOPLE_OK = 'id|first_name|last_name|profession|date_of_birth\r\n"p1"|" Ada "|"S
 PEOPLE_REORDERED = 'date_of_birth|id|first_name|last_name|profession\n"1975-06-02"|"p3"|"Cy"|"Lake"|"Baker"\n'
 PEOPLE_BAD = 'id|first_name|last_name|profession|date_of_birth\n"p4"|"A"|"B"|"C"|"D"|"extra"\n"p5"|"multi\nline"|"B"|"C"|"D"\n"p6"|"open'
 PEOPLE_HEADER_ONLY = "id|first_name|last_name|profession|date_of_birth\n"
+PEOPLE_ONLY_BAD = 'id|first_name|last_name|profession|date_of_birth\n"p7"|"A"\n'
 AUTOS = (
     '<?xml version="1.0"?>\n<automobiles>\n'
     "<automobile><person_id> p1 </person_id><license_plate>A&amp;1</license_plate><vin/>"
@@ -38,6 +39,7 @@ LANDING = [
     ("b1_people_2.csv", PEOPLE_REORDERED),
     ("b1_people_3.csv", PEOPLE_BAD),
     ("b1_people_4.csv", PEOPLE_HEADER_ONLY),
+    ("b1_people_7.csv", PEOPLE_ONLY_BAD),
     ("b1_automobiles_1.xml", AUTOS),
     ("b1_automobiles_2.xml", AUTOS_EMPTY),
     ("b1_automobiles_3.xml", AUTOS_CUT),
@@ -65,7 +67,7 @@ def test_people_csv_rows_by_header_name(spark):
     assert rows["p3"]["date_of_birth"] == "1975-06-02" and rows["p3"]["profession"] == "Baker"
     assert rows["p5"]["first_name"] == "multi\nline"
     bad = people_csv.quarantined_rows(parsed).collect()
-    assert sorted(r["source_file"] for r in bad) == ["b1_people_3.csv", "b1_people_3.csv"]
+    assert sorted(r["source_file"] for r in bad) == ["b1_people_3.csv", "b1_people_3.csv", "b1_people_7.csv"]
 
 
 def test_xml_records_first_occurrence_and_corrupt(spark):
@@ -100,6 +102,7 @@ def test_validate_landing_files(spark):
     assert status["b1_people_2.csv"] == ("people", "header_reordered", 1)
     assert status["b1_people_3.csv"] == ("people", "malformed_rows", 1)
     assert status["b1_people_4.csv"] == ("people", "empty", 0)
+    assert status["b1_people_7.csv"] == ("people", "empty", 0)
     assert status["b1_automobiles_2.xml"] == ("automobiles", "empty", 0)
     assert status["b1_automobiles_3.xml"] == ("automobiles", "corrupt", 0)
     assert status["b1_speeding_tickets_2.json"] == ("speeding_tickets", "empty", 0)
@@ -112,7 +115,7 @@ def test_validate_landing_files(spark):
 def test_refresh_bronze_report_and_rerun(spark):
     store = LakeStore(spark, work_root(spark, "test_refresh_bronze"))
     first = {r["entity"]: tuple(r)[1:] for r in pipeline.refresh_bronze(store, landing_df(spark)).collect()}
-    assert first == {"people": (4, 4, 0, 2), "automobiles": (3, 2, 1, 0), "speeding_tickets": (3, 2, 1, 0)}
+    assert first == {"people": (5, 4, 0, 3), "automobiles": (3, 2, 1, 0), "speeding_tickets": (3, 2, 1, 0)}
     pipeline.refresh_bronze(store, landing_df(spark))
     assert store.read("bronze", "people").count() == 4
-    assert store.read("quarantine", "people").count() == 2
+    assert store.read("quarantine", "people").count() == 3
