@@ -59,8 +59,10 @@ def work_root(spark: SparkSession, *parts: str) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running citelake jobs")
         root = tempfile.mkdtemp(prefix="citelake-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        # DataFrame.checkpoint() writes under the context's folder; point it at the same shared place.
+        spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root.rstrip("/"), "citelake", *parts) if parts else os.path.join(root.rstrip("/"), "citelake")
 
 
