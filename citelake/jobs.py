@@ -7,7 +7,9 @@ They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,34 +255,39 @@ def validate_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate.validate_landing_files(tables.read_landing_files(spark, base_dir))
 
 
-def _store(spark: SparkSession, job: str) -> LakeStore:
-    return LakeStore(spark, work_root(spark, job))
+def data_key(base_dir: str) -> str:
+    """Short stable key of a data folder, so jobs over different folders never share tables."""
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+
+
+def _store(spark: SparkSession, job: str, base_dir: str) -> LakeStore:
+    return LakeStore(spark, work_root(spark, job, data_key(base_dir)))
 
 
 def ingest_bronze_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed people CSV batches into the bronze people table and read it back."""
-    store = _store(spark, "ingest_bronze_people")
+    store = _store(spark, "ingest_bronze_people", base_dir)
     pipeline.load_people(store, tables.read_landing_files(spark, base_dir))
     return store.read(pipeline.BRONZE, "people")
 
 
 def ingest_bronze_automobiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed vehicle XML batches into the bronze automobiles table and read it back."""
-    store = _store(spark, "ingest_bronze_automobiles")
+    store = _store(spark, "ingest_bronze_automobiles", base_dir)
     pipeline.load_automobiles(store, tables.read_landing_files(spark, base_dir))
     return store.read(pipeline.BRONZE, "automobiles")
 
 
 def ingest_bronze_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed ticket JSON envelopes into the bronze ticket table and read it back."""
-    store = _store(spark, "ingest_bronze_tickets")
+    store = _store(spark, "ingest_bronze_tickets", base_dir)
     pipeline.load_tickets(store, tables.read_landing_files(spark, base_dir))
     return store.read(pipeline.BRONZE, "speeding_tickets")
 
 
 def refresh_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the three bronze tables from the landing files; one report row per entity."""
-    return pipeline.refresh_bronze(_store(spark, "refresh_bronze"), tables.read_landing_files(spark, base_dir))
+    return pipeline.refresh_bronze(_store(spark, "refresh_bronze", base_dir), tables.read_landing_files(spark, base_dir))
 
 
 def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -289,19 +296,19 @@ def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def refresh_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the three silver tables from the raw tables; report rows in, out and officers."""
-    return pipeline.refresh_silver(_store(spark, "refresh_silver"), _raw_tables(spark, base_dir))
+    return pipeline.refresh_silver(_store(spark, "refresh_silver", base_dir), _raw_tables(spark, base_dir))
 
 
 def refresh_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild silver from the raw tables, then the three gold tables from stored silver."""
-    store = _store(spark, "refresh_gold")
+    store = _store(spark, "refresh_gold", base_dir)
     pipeline.refresh_silver(store, _raw_tables(spark, base_dir))
     return pipeline.refresh_gold(store)
 
 
 def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw tables plus newly landed batches through bronze, silver, gold and answers; the spender report."""
-    store = _store(spark, "refresh_all")
+    store = _store(spark, "refresh_all", base_dir)
     return pipeline.refresh_all(store, tables.read_landing_files(spark, base_dir), _raw_tables(spark, base_dir))
 
 
@@ -313,12 +320,12 @@ def layer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def overwrite_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly gold table written twice to one place and read back."""
-    return pipeline.overwrite_roundtrip(_store(spark, "overwrite_roundtrip"), monthly_ticket_counts(spark, base_dir))
+    return pipeline.overwrite_roundtrip(_store(spark, "overwrite_roundtrip", base_dir), monthly_ticket_counts(spark, base_dir))
 
 
 def incremental_ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The loaded ticket table after appending newly landed ticket files exactly once."""
-    store = _store(spark, "incremental_ticket_ingest")
+    store = _store(spark, "incremental_ticket_ingest", base_dir)
     incremental.seed_ticket_table(store, tables.read_tickets(spark, base_dir))
     landed = tables.read_landing_files(spark, base_dir)
     incremental.append_new_ticket_files(store, landed)
@@ -328,9 +335,9 @@ def incremental_ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_silver_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current people merged with newly landed people batches, latest record per id, cleaned."""
-    store = _store(spark, "upsert_silver_people")
+    store = _store(spark, "upsert_silver_people", base_dir)
     batch_files = tables.read_batch_files(spark, base_dir)
-    incremental.upsert_people(store, incremental.with_arrival(tables.read_people(spark, base_dir), batch_files))
+    incremental.seed_people(store, incremental.with_arrival(tables.read_people(spark, base_dir), batch_files))
     landed = incremental.landed_people(tables.read_landing_files(spark, base_dir))
     incremental.upsert_people(store, incremental.with_arrival(landed, batch_files))
     return incremental.silver_people_latest(store)
@@ -354,7 +361,7 @@ def scan_inferred_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _clean_and_store(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
-    store = _store(spark, f"clean_silver_{entity}")
+    store = _store(spark, f"clean_silver_{entity}", base_dir)
     report = pipeline.clean_entity(store, entity, tables.read_bronze(spark, base_dir, entity))
     log.info("silver %s: %s", entity, report)
     return store.read(pipeline.SILVER, entity)

@@ -99,6 +99,12 @@ def _bucket(id_col, buckets: int):
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
+def seed_people(store: LakeStore, current: DataFrame, buckets: int = ID_BUCKETS) -> dict:
+    """Replace the stored latest-per-id table with the latest record per id of ``current``."""
+    latest = latest_per_id(current).withColumn("bucket", _bucket(F.col("id"), buckets))
+    return store.write(latest, *PEOPLE_TABLE, partition_by=["bucket"])
+
+
 def upsert_people(store: LakeStore, updates: DataFrame, buckets: int = ID_BUCKETS) -> dict:
     """Merge candidate people rows (with arrived_at) into the stored latest-per-id table.
 

@@ -9,7 +9,6 @@ from its checkpoint and adds nothing twice.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 
@@ -28,8 +27,12 @@ TICKET_SCHEMA = tables.BRONZE_SCHEMAS["speeding_tickets"]
 
 
 def _root(spark: SparkSession, job: str, base_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return work_root(spark, "streams", job, key)
+    """Checkpoint and output folder of a stream job over one data folder.
+
+    A checkpoint only fits the query that wrote it, so the job name also
+    names the query's sink layout; a changed query gets a new name.
+    """
+    return work_root(spark, "streams", job, jobs.data_key(base_dir))
 
 
 def _ticket_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,14 +79,20 @@ def stream_officer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_owner_fees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-owner tickets and total fees kept current over the ticket stream and static vehicles and people."""
-    root = _root(spark, "owner_fees", base_dir)
-    out = os.path.join(root, "result")
+    """Per-owner tickets and total fees kept current over the ticket stream and static vehicles and people.
+
+    The number of owners grows with the data, so each micro-batch writes only
+    the owners it changed (update mode); the current totals are the latest
+    values recorded per owner.
+    """
+    root = _root(spark, "owner_fees_updates", base_dir)
+    out = os.path.join(root, "updates")
     agg = st.owner_fees_stream(
         _ticket_stream(spark, base_dir), jobs.silver_automobiles(spark, base_dir), jobs.silver_people(spark, base_dir)
-    )
-    st.run_to_end(st.complete_to_table(agg, out, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(out)
+    ).withColumn("owner", F.struct("person_id", "full_name"))
+    st.run_to_end(st.updates_to_table(agg, out, os.path.join(root, "_checkpoint")))
+    latest = st.latest_updates(spark, out, "owner")
+    return latest.select("owner.person_id", "owner.full_name", "tickets", "total_fees_paid")
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +102,7 @@ def stream_windowed_counts_watermark(spark: SparkSession, base_dir: str) -> Data
     micro-batch; a ticket more than 30 days older than the latest ticket
     time already seen is dropped as too late. Result: window_start, tickets.
     """
-    root = _root(spark, "windowed_counts", base_dir)
+    root = _root(spark, "windowed_counts_by_arrival_year", base_dir)
     staged_path = os.path.join(root, "staged")
     source = os.path.join(root, "source")
     out = os.path.join(root, "result")

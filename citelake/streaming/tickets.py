@@ -163,7 +163,11 @@ def updates_to_table(aggregate: DataFrame, output_path: str, checkpoint: str, av
 
 
 def latest_updates(spark: SparkSession, output_path: str, key: str) -> DataFrame:
-    """The last value recorded for every key of an update-mode table."""
+    """The last value recorded for every key of an update-mode table.
+
+    ``max_by`` is a partial aggregate, so a key updated in many batches is
+    reduced before the shuffle.
+    """
     updates = spark.read.parquet(output_path)
     value_cols = [c for c in updates.columns if c not in (key, "batch_id")]
     best = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v")
