@@ -42,9 +42,13 @@ def parse_model_year(c: Column) -> Column:
     return F.when(c.rlike(_INT_SHAPE), F.trim(F.regexp_replace(c, r"\s", "")).try_cast("int"))
 
 
+# Whitespace removed around a flag before it is matched.
+_FLAG_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def parse_flag(c: Column) -> Column:
     """Boolean zone flag from its text, trimmed and case-insensitive; null if unknown."""
-    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    t = F.lower(F.btrim(c, F.lit(_FLAG_WHITESPACE)))
     return (
         F.when(t.isin(*TRUE_SPELLINGS), F.lit(True))
         .when(t.isin(*FALSE_SPELLINGS), F.lit(False))

@@ -73,20 +73,22 @@ def clean_people(
     """Silver people: require an id, trim names, parse birth date, add full_name and is_officer.
 
     ``on_error='fail'`` raises on a birth date that does not parse instead of nulling it.
+    The trimmed columns are computed once and the derived ones read them, so no
+    expression is evaluated twice per row.
     """
-    first = trim_spaces(F.col("first_name"))
-    last = trim_spaces(F.col("last_name"))
-    profession = normalize_profession(F.col("profession"))
     born = _checked(parse_birth_date(F.col("date_of_birth")), F.col("date_of_birth"), "date_of_birth", on_error)
-    return people.where(F.col("id").isNotNull()).select(
+    typed = people.where(F.col("id").isNotNull()).select(
         F.col("id"),
-        first.alias("first_name"),
-        last.alias("last_name"),
-        profession.alias("profession"),
+        trim_spaces(F.col("first_name")).alias("first_name"),
+        trim_spaces(F.col("last_name")).alias("last_name"),
+        normalize_profession(F.col("profession")).alias("profession"),
         born.alias("date_of_birth"),
         F.col("source_file"),
-        F.concat_ws(" ", first, last).alias("full_name"),
-        is_officer_expr(profession, officer_profession).alias("is_officer"),
+    )
+    return typed.select(
+        "*",
+        F.concat_ws(" ", F.col("first_name"), F.col("last_name")).alias("full_name"),
+        is_officer_expr(F.col("profession"), officer_profession).alias("is_officer"),
     )
 
 
@@ -112,21 +114,25 @@ def clean_tickets(tickets: DataFrame, fee=fee_expr, on_error: str = "null") -> D
     Plates and officer ids are kept exactly as delivered (not trimmed), so a
     padded ticket plate does not match a vehicle. A ticket whose time does not
     parse stays, in the null month; ``on_error='fail'`` raises on it, and on
-    an unknown flag spelling, instead.
+    an unknown flag spelling, instead. Parsing happens in a first projection
+    and year, month and fee read its results, so each value is parsed once.
     """
     ts = _checked(parse_ticket_time(F.col("ticket_time")), F.col("ticket_time"), "ticket_time", on_error)
     school = _checked(parse_flag(F.col("school_zone_ind")), F.col("school_zone_ind"), "school_zone_ind", on_error)
     work = _checked(parse_flag(F.col("work_zone_ind")), F.col("work_zone_ind"), "work_zone_ind", on_error)
-    return tickets.where(F.col("license_plate").isNotNull() & F.col("officer_id").isNotNull()).select(
+    typed = tickets.where(F.col("license_plate").isNotNull() & F.col("officer_id").isNotNull()).select(
         F.col("license_plate"),
         F.col("officer_id"),
         ts.alias("ticket_time"),
         school.alias("school_zone_ind"),
         work.alias("work_zone_ind"),
         F.col("source_file"),
-        F.year(ts).alias("ticket_year"),
-        F.date_format(ts, "yyyy-MM").alias("ticket_month_str"),
-        fee(school, work).alias("ticket_fee"),
+    )
+    return typed.select(
+        "*",
+        F.year("ticket_time").alias("ticket_year"),
+        F.date_format("ticket_time", "yyyy-MM").alias("ticket_month_str"),
+        fee(F.col("school_zone_ind"), F.col("work_zone_ind")).alias("ticket_fee"),
     )
 
 

@@ -66,9 +66,10 @@ def file_census(batch_files: DataFrame) -> DataFrame:
 
 def archive_members(batch_files: DataFrame) -> DataFrame:
     """Per delivered zip archive: members, members per entity, other files, bytes and last arrival."""
-    entity = entity_of(F.col("file_name"))
+    entity = F.col("entity")
     return (
         batch_files.where(F.col("archive").isNotNull())
+        .withColumn("entity", entity_of(F.col("file_name")))
         .groupBy("archive")
         .agg(
             F.count(F.lit(1)).alias("members"),
