@@ -186,9 +186,11 @@ def officer_zone_mix(silver_tickets: DataFrame, silver_people: DataFrame) -> Dat
 
 def active_officers_by_month(silver_tickets: DataFrame, silver_people: DataFrame) -> DataFrame:
     """Per month: distinct officers who issued tickets, their tickets and tickets per active officer."""
-    per_issuer = silver_tickets.where(F.col("ticket_month_str").isNotNull()).groupBy(
-        "ticket_month_str", "officer_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    per_issuer = (
+        silver_tickets.groupBy("ticket_month_str", "officer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("ticket_month_str").isNotNull())
+    )
     officer_ids = officers(silver_people).select(F.col("id").alias("officer_id")).distinct()
     return (
         per_issuer.join(officer_ids, "officer_id", "left_semi")

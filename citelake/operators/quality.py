@@ -95,9 +95,10 @@ def late_ticket_report(
     ticket_utc = F.to_utc_timestamp(F.col("ticket_time"), time_zone)
     delay = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(ticket_utc)) / F.lit(86_400_000_000.0)
     files = batch_files.select(F.col("file_name").alias("source_file"), "arrived_at")
+    # Tickets without a time form the null month, dropped after aggregating
+    # (a filter on the parsed time pushed into the scan would parse it twice).
     return (
-        silver_tickets.where(F.col("ticket_time").isNotNull())
-        .select("source_file", "ticket_time", "ticket_month_str")
+        silver_tickets.select("source_file", "ticket_time", "ticket_month_str")
         .join(files, "source_file", "inner")
         .withColumn("delay_days", delay)
         .groupBy("ticket_month_str")
@@ -106,6 +107,7 @@ def late_ticket_report(
             F.count_if(F.col("delay_days") > late_after_days).alias("late_tickets"),
             F.max("delay_days").cast("double").alias("max_delay_days"),
         )
+        .where(F.col("ticket_month_str").isNotNull())
     )
 
 

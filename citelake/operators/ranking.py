@@ -79,10 +79,12 @@ def top_spenders_by_year(
     """
     vehicles = silver_automobiles.select("license_plate", "person_id")
     people = silver_people.select(F.col("id").alias("person_id"), "full_name")
+    # Tickets without a year are dropped after the plate aggregation, so the
+    # filter does not make the scan parse each time twice.
     per_plate_year = (
-        silver_tickets.where(F.col("ticket_year").isNotNull())
-        .groupBy("license_plate", "ticket_year")
+        silver_tickets.groupBy("license_plate", "ticket_year")
         .agg(F.sum("ticket_fee").alias("fees"))
+        .where(F.col("ticket_year").isNotNull())
     )
     totals = (
         per_plate_year.join(vehicles, "license_plate", "inner")

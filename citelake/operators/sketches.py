@@ -32,10 +32,11 @@ SUMMARY_SCHEMA = T.StructType(
 
 def approx_distinct_plates_by_month(silver_tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct plates per month (relative standard deviation ``rsd``)."""
+    # Null plates are ignored by the estimator; the null month is dropped after aggregating.
     return (
-        silver_tickets.where(F.col("ticket_month_str").isNotNull() & F.col("license_plate").isNotNull())
-        .groupBy("ticket_month_str")
+        silver_tickets.groupBy("ticket_month_str")
         .agg(F.approx_count_distinct("license_plate", rsd).cast("long").alias("distinct_plates_est"))
+        .where(F.col("ticket_month_str").isNotNull())
     )
 
 
@@ -105,6 +106,7 @@ def sample_by_month(silver_tickets: DataFrame, fraction: float = 0.01, seed: int
 
     The seed reproduces the sample for the same input and partitioning.
     """
-    return silver_tickets.where(F.col("ticket_month_str").isNotNull()).sample(
-        withReplacement=False, fraction=fraction, seed=seed
+    # Sampling first keeps the month filter above the sample, so the scan parses each time once.
+    return silver_tickets.sample(withReplacement=False, fraction=fraction, seed=seed).where(
+        F.col("ticket_month_str").isNotNull()
     )

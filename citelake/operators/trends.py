@@ -93,10 +93,12 @@ def month_over_month_change(monthly: DataFrame) -> DataFrame:
 
 
 def _month_counts(silver_tickets: DataFrame) -> DataFrame:
+    # The null month is dropped after aggregating: a filter on a derived
+    # column pushed into the scan would parse every time twice.
     return (
-        silver_tickets.where(F.col("ticket_month_str").isNotNull())
-        .groupBy("ticket_month_str")
+        silver_tickets.groupBy("ticket_month_str")
         .agg(F.count(F.lit(1)).alias("ticket_count"))
+        .where(F.col("ticket_month_str").isNotNull())
     )
 
 
@@ -133,9 +135,9 @@ def rolling_three_month_counts(
 
 def _year_month_grid(silver_tickets: DataFrame, first_year: int, last_year: int) -> DataFrame:
     counts = (
-        silver_tickets.where(F.col("ticket_year").between(first_year, last_year))
-        .groupBy("ticket_year", F.month("ticket_time").alias("month_of_year"))
+        silver_tickets.groupBy("ticket_year", F.month("ticket_time").alias("month_of_year"))
         .agg(F.count(F.lit(1)).alias("c"))
+        .where(F.col("ticket_year").between(first_year, last_year))
     )
     cal = calendar_months(silver_tickets.sparkSession, f"{first_year:04d}-01", f"{last_year:04d}-12").select(
         F.floor(F.col("month_index") / 12).cast("int").alias("ticket_year"),
@@ -179,9 +181,9 @@ def yearly_trend_fit(silver_tickets: DataFrame, first_year: int = 2020, last_yea
     spark = silver_tickets.sparkSession
     years = spark.range(first_year, last_year + 1, numPartitions=1).select(F.col("id").cast("int").alias("ticket_year"))
     totals = (
-        silver_tickets.where(F.col("ticket_year").between(first_year, last_year))
-        .groupBy("ticket_year")
+        silver_tickets.groupBy("ticket_year")
         .agg(F.count(F.lit(1)).alias("total"))
+        .where(F.col("ticket_year").between(first_year, last_year))
     )
     pts = years.join(totals, "ticket_year", "left").select(
         F.col("ticket_year").cast("double").alias("x"), F.coalesce("total", F.lit(0)).cast("double").alias("y")
@@ -238,12 +240,12 @@ def monthly_volume_forecast(calendar_counts: DataFrame, horizon: int = 12) -> Da
 def weekday_hour_profile(silver_tickets: DataFrame) -> DataFrame:
     """Tickets and fees by day of week (1 = Monday) and hour of day."""
     return (
-        silver_tickets.where(F.col("ticket_time").isNotNull())
-        .groupBy(
+        silver_tickets.groupBy(
             (F.weekday("ticket_time") + 1).cast("int").alias("weekday"),
             F.hour("ticket_time").cast("int").alias("hour"),
         )
         .agg(F.count(F.lit(1)).alias("tickets"), F.sum("ticket_fee").alias("total_fees"))
+        .where(F.col("weekday").isNotNull())
     )
 
 
@@ -252,14 +254,14 @@ def zone_mix_by_month(silver_tickets: DataFrame) -> DataFrame:
     school = F.coalesce(F.col("school_zone_ind"), F.lit(False))
     work = F.coalesce(F.col("work_zone_ind"), F.lit(False))
     return (
-        silver_tickets.where(F.col("ticket_month_str").isNotNull())
-        .groupBy("ticket_month_str")
+        silver_tickets.groupBy("ticket_month_str")
         .agg(
             F.count(F.lit(1)).alias("tickets"),
             F.count_if(school).alias("school_zone"),
             F.count_if(work).alias("work_zone"),
             F.count_if(school & work).alias("both_zones"),
         )
+        .where(F.col("ticket_month_str").isNotNull())
         .withColumn("school_share", (F.col("school_zone") / F.col("tickets")).cast("double"))
     )
 
