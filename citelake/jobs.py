@@ -326,11 +326,10 @@ def overwrite_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The loaded ticket table after appending newly landed ticket files exactly once."""
     store = _store(spark, "incremental_ticket_ingest", base_dir)
-    incremental.seed_ticket_table(store, tables.read_tickets(spark, base_dir))
+    base = tables.read_tickets(spark, base_dir)
     landed = tables.read_landing_files(spark, base_dir)
-    incremental.append_new_ticket_files(store, landed)
-    incremental.append_new_ticket_files(store, landed)
-    return incremental.read_ticket_table(store)
+    incremental.append_new_ticket_files(store, base, landed)
+    return incremental.ticket_table(store, base)
 
 
 def upsert_silver_people(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Incremental loads: append newly landed ticket files, and upsert people by id.
 
-Ticket files are appended exactly once. The bronze ticket table is
-partitioned by ``source_file`` and new rows are written with dynamic
-partition overwrite, so writing a file replaces only that file's partition.
-Which files are new is decided from the table itself (its ``source_file``
-values), so a run stopped at any point is simply run again: a file whose
-partition was committed is skipped, and one whose write did not commit is
-written again, whole.
+Ticket files are appended exactly once. The ticket table is the already
+loaded base table plus an increments table partitioned by ``source_file``;
+new rows are written with dynamic partition overwrite, so writing a file
+replaces only that file's partition. Which files are new is decided from the
+table itself (its ``source_file`` values), so a run stopped at any point is
+simply run again: a file whose partition was committed is skipped, and one
+whose write did not commit is written again, whole. A periodic compaction
+can fold increments into the base.
 
 People are upserted by id into a table hash-partitioned into buckets of ids.
 Only the buckets that receive updates are recomputed and replaced; every
@@ -24,32 +25,44 @@ from citelake.sources import people_csv, tickets_json
 from citelake.sources.landing import select_landing
 from citelake.sources.tables import BRONZE_SCHEMAS, PEOPLE_COLUMNS
 
-TICKET_TABLE = ("bronze", "speeding_tickets")
+TICKET_INCREMENTS = ("bronze", "speeding_tickets_increments")
 PEOPLE_TABLE = ("silver", "people_latest")
 ID_BUCKETS = 64
 
+_TICKET_COLUMNS = BRONZE_SCHEMAS["speeding_tickets"].fieldNames()
 
-def seed_ticket_table(store: LakeStore, loaded: DataFrame) -> None:
-    """Store already-loaded ticket rows as the incremental table, partitioned by source file."""
-    cols = BRONZE_SCHEMAS["speeding_tickets"].fieldNames()
-    store.write(loaded.select(*cols), *TICKET_TABLE, partition_by=["source_file"])
 
+def _increments(store: LakeStore) -> DataFrame | None:
+    return store.try_read(*TICKET_INCREMENTS)
 
-def new_ticket_files(store: LakeStore, landing_files: DataFrame) -> DataFrame:
-    """Selected ticket files whose name is not yet a source_file of the stored table."""
-    loaded = store.read(*TICKET_TABLE).select(F.col("source_file").alias("file_name")).distinct()
+
+def ticket_table(store: LakeStore, base: DataFrame) -> DataFrame:
+    """The ticket table: the loaded base rows plus every appended increment."""
+    table = base.select(*_TICKET_COLUMNS)
+    increments = _increments(store)
+    if increments is not None:
+        table = table.unionByName(increments.select(*_TICKET_COLUMNS))
+    return table
+
+
+def new_ticket_files(store: LakeStore, base: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Selected ticket files whose name is not yet a source_file of the ticket table."""
+    loaded = ticket_table(store, base).select(F.col("source_file").alias("file_name")).distinct()
     return select_landing(landing_files, "speeding_tickets").join(loaded, "file_name", "left_anti")
 
 
-def append_new_ticket_files(store: LakeStore, landing_files: DataFrame) -> dict:
+def append_new_ticket_files(store: LakeStore, base: DataFrame, landing_files: DataFrame) -> dict:
     """Append the rows of not-yet-loaded ticket files; returns files and rows added.
 
-    The new rows are checkpointed (in the session's checkpoint folder) before
-    the write, so the write does not read the table it replaces partitions of.
+    Increments are partitioned by source file and written with dynamic
+    partition overwrite, so a file is committed whole or not at all and a
+    rerun after a stop writes exactly the files that are still missing. The
+    new rows are checkpointed (in the session's checkpoint folder) first, so
+    the write does not read the table it adds partitions to. Only new files
+    become partitions; the base table is never copied.
     """
-    parsed = tickets_json.parse_ticket_files(new_ticket_files(store, landing_files))
-    rows = tickets_json.ticket_rows(parsed).select(*BRONZE_SCHEMAS["speeding_tickets"].fieldNames())
-    staged = rows.checkpoint(eager=True)
+    parsed = tickets_json.parse_ticket_files(new_ticket_files(store, base, landing_files))
+    staged = tickets_json.ticket_rows(parsed).select(*_TICKET_COLUMNS).checkpoint(eager=True)
     added = staged.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files")).first()
     if added["rows"]:
         (
@@ -57,15 +70,11 @@ def append_new_ticket_files(store: LakeStore, landing_files: DataFrame) -> dict:
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file")
-            .save(store.path(*TICKET_TABLE))
+            .save(store.path(*TICKET_INCREMENTS))
         )
     return {"files": added["files"], "rows": added["rows"]}
 
 
-def read_ticket_table(store: LakeStore) -> DataFrame:
-    return store.read(*TICKET_TABLE).select(*BRONZE_SCHEMAS["speeding_tickets"].fieldNames())
-
-
 # People upsert
 
 _RECORD_ORDER = ("arrived_at", "profession", "last_name", "first_name", "date_of_birth", "source_file")

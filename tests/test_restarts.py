@@ -33,19 +33,17 @@ def _multiset(df):
 
 
 def test_incremental_ingest_twice_and_after_partial_run(spark, sf001):
-    root = tempfile.mkdtemp(prefix="incr-", dir=os.environ.get("TMPDIR", "/tmp"))
-    store = LakeStore(spark, root)
-    loaded = tables.read_tickets(spark, sf001)
+    store = LakeStore(spark, tempfile.mkdtemp(prefix="incr-"))
+    base = tables.read_tickets(spark, sf001)
     landed = tables.read_landing_files(spark, sf001)
-    incremental.seed_ticket_table(store, loaded)
-    # A stopped run: only some of the new files were appended.
-    first_file = incremental.new_ticket_files(store, landed).orderBy("file_name").limit(1)
-    incremental.append_new_ticket_files(store, first_file)
-    incremental.append_new_ticket_files(store, landed)
-    again = incremental.append_new_ticket_files(store, landed)
+    # A stopped run: only one of the new files was appended.
+    first_file = incremental.new_ticket_files(store, base, landed).orderBy("file_name").limit(1)
+    assert incremental.append_new_ticket_files(store, base, first_file)["files"] == 1
+    incremental.append_new_ticket_files(store, base, landed)
+    again = incremental.append_new_ticket_files(store, base, landed)
     assert again == {"files": 0, "rows": 0}
-    expected = loaded.unionByName(jobs.ingest_bronze_tickets(spark, sf001))
-    assert _multiset(incremental.read_ticket_table(store)) == _multiset(expected)
+    expected = base.unionByName(jobs.ingest_bronze_tickets(spark, sf001))
+    assert _multiset(incremental.ticket_table(store, base)) == _multiset(expected)
 
 
 def test_upsert_people_keeps_latest_and_is_idempotent(spark):
