@@ -24,14 +24,17 @@ log = logging.getLogger(__name__)
 
 
 def silver_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People under the silver cleaning rules (not stored)."""
     return silver.clean_people(tables.read_people(spark, base_dir))
 
 
 def silver_automobiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles under the silver cleaning rules (not stored)."""
     return silver.clean_automobiles(tables.read_automobiles(spark, base_dir))
 
 
 def silver_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets under the silver cleaning rules, typed and priced (not stored)."""
     return silver.clean_tickets(tables.read_tickets(spark, base_dir))
 
 
@@ -111,54 +114,67 @@ def months_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yearly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets per year from the monthly gold table, null year included."""
     return trends.yearly_totals(monthly_ticket_counts(spark, base_dir))
 
 
 def peak_month_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The busiest month of each year."""
     return trends.peak_month_by_year(monthly_ticket_counts(spark, base_dir))
 
 
 def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change in yearly ticket volume against the previous calendar year."""
     return trends.year_over_year(yearly_totals(spark, base_dir))
 
 
 def month_over_month_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change in monthly ticket volume against the previous calendar month."""
     return trends.month_over_month_change(monthly_ticket_counts(spark, base_dir))
 
 
 def monthly_counts_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticket counts for every month of 2020-2023, zero-filled."""
     return trends.monthly_counts_calendar(silver_tickets(spark, base_dir))
 
 
 def rolling_three_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-month rolling ticket totals over 2020-2023."""
     return trends.rolling_three_month_counts(silver_tickets(spark, base_dir))
 
 
 def seasonal_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonal index of each calendar month over 2020-2023."""
     return trends.seasonal_index(silver_tickets(spark, base_dir))
 
 
 def monthly_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months whose count is more than two standard deviations from their year's mean."""
     return trends.monthly_anomalies(monthly_counts_calendar(spark, base_dir))
 
 
 def yearly_trend_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line through the 2020-2023 yearly totals and its 2024 projection."""
     return trends.yearly_trend_fit(silver_tickets(spark, base_dir))
 
 
 def monthly_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """2024 monthly forecast from a linear trend plus month-of-year effects."""
     return trends.monthly_volume_forecast(monthly_counts_calendar(spark, base_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets and fees by day of week and hour of day."""
     return trends.weekday_hour_profile(silver_tickets(spark, base_dir))
 
 
 def zone_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of school-zone and work-zone tickets per month."""
     return trends.zone_mix_by_month(silver_tickets(spark, base_dir))
 
 
 def monthly_fee_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets and fees charged per month, null month included."""
     return trends.monthly_fee_revenue(silver_tickets(spark, base_dir))
 
 
@@ -166,24 +182,29 @@ def monthly_fee_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fee_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fee and ticket count of each combination of zone flags in the data."""
     return silver.fee_schedule(silver_tickets(spark, base_dir))
 
 
 def ticket_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct ticket years present after cleaning."""
     return silver.ticket_years(silver_tickets(spark, base_dir))
 
 
 def officer_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People recognised as police officers after cleaning."""
     return silver.officer_roster(silver_people(spark, base_dir))
 
 
 def silver_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows dropped by silver cleaning, per table and missing-key combination."""
     return silver.silver_rejects(
         tables.read_people(spark, base_dir), tables.read_automobiles(spark, base_dir), tables.read_tickets(spark, base_dir)
     )
 
 
 def profession_normalization_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw profession spelling, its normalised form and officer flag."""
     return silver.profession_normalization_audit(tables.read_people(spark, base_dir))
 
 
@@ -191,44 +212,54 @@ def profession_normalization_audit(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def duplicate_people_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People ids with more than one raw row, exact repeats versus conflicting records."""
     return quality.duplicate_people_ids(tables.read_people(spark, base_dir))
 
 
 def duplicate_ticket_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticket records delivered more than once, within or across files."""
     return quality.duplicate_ticket_rows(tables.read_tickets(spark, base_dir))
 
 
 def repeat_offender_plates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plates with at least five tickets, their fees and first and last ticket."""
     return quality.repeat_offender_plates(silver_tickets(spark, base_dir))
 
 
 def unmatched_ticket_plates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticket plates matching no vehicle, and whether trimming would match them."""
     return quality.unmatched_ticket_plates(silver_tickets(spark, base_dir), silver_automobiles(spark, base_dir))
 
 
 def shared_plates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plates registered to more than one owner."""
     return quality.shared_plates(silver_automobiles(spark, base_dir))
 
 
 def non_officer_issuers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issuer ids that are not recognised officers, and why."""
     return quality.non_officer_issuers(silver_tickets(spark, base_dir), silver_people(spark, base_dir))
 
 
 def late_ticket_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticket month, tickets whose file landed more than 30 days later."""
     return quality.late_ticket_report(
         silver_tickets(spark, base_dir), tables.read_batch_files(spark, base_dir), session_time_zone(spark)
     )
 
 
 def owner_ticket_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per owner: tickets, fees, distinct plates and first and last ticket."""
     return gold.owner_ticket_summary(*_owner_inputs(spark, base_dir))
 
 
 def tickets_by_owner_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets and fees by the owner's age band on the ticket date."""
     return owners.tickets_by_owner_age(*_owner_inputs(spark, base_dir))
 
 
 def vehicle_year_ticket_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets per registered vehicle by model year."""
     return owners.vehicle_year_ticket_rates(silver_tickets(spark, base_dir), silver_automobiles(spark, base_dir))
 
 
@@ -385,6 +416,7 @@ def clean_silver_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_plates_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct ticketed plates per month (HyperLogLog)."""
     return sketches.approx_distinct_plates_by_month(silver_tickets(spark, base_dir))
 
 
@@ -395,6 +427,7 @@ def approx_heavy_hitter_officers(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def approx_tickets_per_plate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of tickets per plate, with the exact maximum."""
     return sketches.tickets_per_plate_quantiles(silver_tickets(spark, base_dir))
 
 
@@ -404,10 +437,12 @@ def audit_sample_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def owner_plate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owners grouped into households or fleets through shared plates."""
     return graph.owner_plate_components(silver_automobiles(spark, base_dir))
 
 
 def person_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People records resolved to identities by id, or name and birth date."""
     return graph.person_identity_clusters(silver_people(spark, base_dir))
 
 
