@@ -224,13 +224,10 @@ def monthly_volume_forecast(calendar_counts: DataFrame, horizon: int = 12) -> Da
     ).scalar()
     n = pts.select(F.count(F.lit(1))).scalar()
     spark = calendar_counts.sparkSession
-    future = spark.range(0, horizon, numPartitions=1).select(
-        (n + F.col("id")).alias("t"),
+    future = spark.range(0, horizon, numPartitions=1).select((n + F.col("id")).alias("t"))
+    future = future.select("t", (F.lit(start) + F.col("t")).alias("_idx")).withColumn(
+        "m", F.pmod("_idx", F.lit(12)) + 1
     )
-    future = future.select(
-        "t",
-        (F.lit(start) + F.col("t")).alias("_idx"),
-    ).select("t", "_idx", (F.pmod("_idx", F.lit(12)) + 1).alias("m"))
     return future.join(by_month, "m").select(
         month_label(F.col("_idx")).alias("ticket_month_str"),
         (F.col("ym") - slope * F.col("tm") + slope * F.col("t")).cast("double").alias("forecast"),

@@ -19,18 +19,14 @@ from citelake.sources.landing import select_landing
 
 
 def _document_stats(parsed: DataFrame) -> DataFrame:
+    """Per XML or JSON file: records its loader reads (none when corrupt) and the corrupt flag."""
+    records = F.when(F.col("corrupt"), F.lit(0)).otherwise(F.coalesce(F.size("records"), F.lit(0)))
     return parsed.select(
         "source_file",
-        F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("records"),
+        F.greatest(records, F.lit(0)).cast("long").alias("records"),
         F.lit(0).cast("long").alias("malformed"),
         F.lit(False).alias("header_reordered"),
         "corrupt",
-    ).select(
-        "source_file",
-        F.when(F.col("corrupt"), F.lit(0)).otherwise(F.greatest(F.col("records"), F.lit(0))).cast("long").alias("records"),
-        "malformed",
-        "header_reordered",
-        "corrupt",
     )
 
 

@@ -12,7 +12,7 @@ from citelake.operators import gold, silver
 from citelake.plans.store import LakeStore
 from citelake.sources import tickets_json
 from citelake.sources.landing import select_landing
-from citelake.sources.tables import BRONZE_SCHEMAS, TICKET_COLUMNS
+from citelake.sources.tables import TICKET_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(writer, checkpoint: str, available_now: bool = True, once_per_file: bool = False):
+def _start(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
