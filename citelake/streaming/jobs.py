@@ -35,15 +35,24 @@ def _root(spark: SparkSession, job: str, base_dir: str) -> str:
     return work_root(spark, "streams", job, jobs.data_key(base_dir))
 
 
+def _table_stream(spark: SparkSession, base_dir: str, table: str, schema) -> DataFrame:
+    """Stream a raw table of the folder, whether it is one Parquet file or a folder of them."""
+    path = tables.table_path(base_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
+        return st.table_stream(spark, base_dir, os.path.basename(path), schema)
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def _ticket_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return st.table_stream(spark, base_dir, "speeding_tickets.parquet", TICKET_SCHEMA)
+    return _table_stream(spark, base_dir, "speeding_tickets", TICKET_SCHEMA)
 
 
 def stream_ingest_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticket JSON files streamed from the landing table into the bronze ticket table."""
     root = _root(spark, "ingest_tickets", base_dir)
     store = LakeStore(spark, root)
-    landing = st.table_stream(spark, base_dir, "landing_files.parquet", st.LANDING_SCHEMA)
+    landing = _table_stream(spark, base_dir, "landing_files", st.LANDING_SCHEMA)
     query = st.run_to_end(st.ingest_ticket_stream(landing, store, os.path.join(root, "_checkpoint")))
     log.info("stream ingest: %s", st.observed_totals(query, "ticket_files"))
     return spark.read.schema(TICKET_SCHEMA).parquet(store.path("bronze", "speeding_tickets")).select(

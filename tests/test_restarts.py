@@ -103,3 +103,15 @@ def test_streaming_counts_and_dedup_survive_restart(spark, sf001):
     assert _multiset(spark.read.parquet(out_counts)) == _multiset(expected_counts.select("ticket_year", "ticket_month_str", "ticket_count"))
     dedup = spark.read.parquet(out_dedup)
     assert _multiset(dedup) == _multiset(raw.select(*tables.TICKET_COLUMNS).distinct())
+
+
+def test_stream_jobs_read_table_folders(spark, sf001):
+    # The same raw tables written as Spark folders of part files instead of single files.
+    folder = tempfile.mkdtemp(prefix="table-folders-")
+    for name in ("people", "automobiles", "speeding_tickets", "batch_files", "landing_files"):
+        tables.read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    from citelake.streaming import jobs as stream_jobs
+
+    got = stream_jobs.stream_monthly_counts(spark, folder)
+    assert _multiset(got) == _multiset(jobs.monthly_ticket_counts(spark, sf001))
+    assert stream_jobs.stream_ingest_tickets(spark, folder).count() == jobs.ingest_bronze_tickets(spark, sf001).count()
