@@ -31,9 +31,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "citelake", **conf: str) -> SparkSession:
-    """Create or get a session with the workload's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "citelake", **conf: str) -> SparkSession:
+    """Create or get a session with the workload's recommended settings.
+
+    ``master=None`` leaves the master to the environment (for example spark-submit).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
