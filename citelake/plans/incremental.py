@@ -45,9 +45,29 @@ def ticket_table(store: LakeStore, base: DataFrame) -> DataFrame:
     return table
 
 
+BASE_FILES = ("bronze", "speeding_tickets_base_files")
+
+
+def loaded_file_names(store: LakeStore, base: DataFrame) -> DataFrame:
+    """Names of the files already in the ticket table (column ``file_name``).
+
+    The base table's names are listed once and kept as a small table, so a
+    run never rescans the base; the increments' names are their partition
+    values. Recompute the list (drop the stored one) when the base changes.
+    """
+    names = store.try_read(*BASE_FILES)
+    if names is None:
+        store.write(base.select(F.col("source_file").alias("file_name")).distinct(), *BASE_FILES)
+        names = store.read(*BASE_FILES)
+    increments = _increments(store)
+    if increments is not None:
+        names = names.unionByName(increments.select(F.col("source_file").alias("file_name")).distinct())
+    return names
+
+
 def new_ticket_files(store: LakeStore, base: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Selected ticket files whose name is not yet a source_file of the ticket table."""
-    loaded = ticket_table(store, base).select(F.col("source_file").alias("file_name")).distinct()
+    loaded = loaded_file_names(store, base)
     return select_landing(landing_files, "speeding_tickets").join(loaded, "file_name", "left_anti")
 
 
