@@ -40,7 +40,8 @@ class LakeStore:
         obs = Observation(f"{layer}.{table}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in (metrics or {}).items()]
         observed = df.observe(obs, *exprs)
-        writer = observed.write.format(self.fmt).mode("overwrite")
+        # A full replacement even when the session defaults to dynamic partition overwrite.
+        writer = observed.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))

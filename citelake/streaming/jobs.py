@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def _table_stream(spark: SparkSession, base_dir: str, table: str, schema) -> Dat
     return spark.readStream.schema(schema).parquet(path)
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` committed (left its _SUCCESS marker)."""
+    try:
+        spark.read.format("binaryFile").load(folder.rstrip("/") + "/_SUCCESS").select("length").collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def _ticket_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _table_stream(spark, base_dir, "speeding_tickets", TICKET_SCHEMA)
 
@@ -122,10 +132,11 @@ def stream_windowed_counts_watermark(spark: SparkSession, base_dir: str) -> Data
     schema = "source_file string, ticket_time timestamp, arrived_at timestamp, arrival_batch string"
 
     def feed(batch: str) -> None:
+        # A batch whose write committed before a restart is not fed again; one
+        # that did not commit is rewritten (its files were never visible).
         target = os.path.join(source, f"arrival_batch={batch}")
-        done = LakeStore(spark, source).try_read("", f"arrival_batch={batch}")
-        if done is None:
-            staged.where(F.col("arrival_batch") == batch).drop("arrival_batch").write.parquet(target)
+        if not _committed(spark, target):
+            staged.where(F.col("arrival_batch") == batch).drop("arrival_batch").write.mode("overwrite").parquet(target)
 
     if not batches:
         return spark.createDataFrame([], "window_start date, tickets bigint")

@@ -115,3 +115,14 @@ def test_stream_jobs_read_table_folders(spark, sf001):
     got = stream_jobs.stream_monthly_counts(spark, folder)
     assert _multiset(got) == _multiset(jobs.monthly_ticket_counts(spark, sf001))
     assert stream_jobs.stream_ingest_tickets(spark, folder).count() == jobs.ingest_bronze_tickets(spark, sf001).count()
+
+
+def test_store_write_replaces_every_partition(spark):
+    store = LakeStore(spark, tempfile.mkdtemp(prefix="replace-"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.write(spark.createDataFrame([(1, "a"), (2, "b")], "k int, p string"), "gold", "t", partition_by=["p"])
+        store.write(spark.createDataFrame([(3, "a")], "k int, p string"), "gold", "t", partition_by=["p"])
+        assert sorted(tuple(r) for r in store.read("gold", "t").collect()) == [(3, "a")]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
