@@ -27,6 +27,30 @@ def table_stream(spark: SparkSession, folder: str, name_glob: str, schema, max_f
     return reader.parquet(folder)
 
 
+def landing_folder_stream(spark: SparkSession, folder: str, entity: str, max_files_per_trigger: int | None = None):
+    """Stream one entity's batch files as they land in a folder on storage: file_name, body.
+
+    Only top-level names matching the entity glob are read (Spark's listing
+    skips hidden names); each file is read once, tracked by the checkpoint of
+    the query that consumes the stream.
+    """
+    from citelake.functions.patterns import ENTITY_PATTERNS
+
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", ENTITY_PATTERNS[entity])
+        .option("recursiveFileLookup", "false")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.load(folder)
+    return raw.select(
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        F.decode("content", "UTF-8").alias("body"),
+    )
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish and surface its error, if any."""
     query.awaitTermination()

@@ -126,3 +126,28 @@ def test_store_write_replaces_every_partition(spark):
         assert sorted(tuple(r) for r in store.read("gold", "t").collect()) == [(3, "a")]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_landing_folder_stream_loads_each_file_once(spark):
+    # Ticket files made up for the test land in a folder between two runs of the query.
+    landing = tempfile.mkdtemp(prefix="landing-stream-")
+    root = tempfile.mkdtemp(prefix="landing-sink-")
+    store = LakeStore(spark, root)
+
+    def land(name, plates):
+        body = '{"speeding_tickets": [' + ", ".join(f'{{"license_plate": "{p}", "officer_id": "1"}}' for p in plates) + "]}"
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(body)
+
+    def run():
+        stream = st.landing_folder_stream(spark, landing, "speeding_tickets")
+        st.run_to_end(st.ingest_ticket_stream(stream, store, os.path.join(root, "_checkpoint")))
+        return sorted(r["license_plate"] for r in spark.read.schema(TICKET_SCHEMA).parquet(store.path("bronze", "speeding_tickets")).collect())
+
+    land("b1_speeding_tickets_1.json", ["A", "B"])
+    land("b1_people_1.csv", ["X"])
+    assert run() == ["A", "B"]
+    land("b2_speeding_tickets_1.json", ["C"])
+    land("._b2_speeding_tickets_2.json", ["HIDDEN"])
+    assert run() == ["A", "B", "C"]
+    assert run() == ["A", "B", "C"]
