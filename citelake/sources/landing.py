@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +43,26 @@ def read_landing_folder(spark: SparkSession, folder: str, entity: str) -> DataFr
     '.' or '_'. Each file is one row, so parallelism comes from the number
     of files.
     """
-    path = folder.rstrip("/") + "/" + ENTITY_PATTERNS[entity]
-    raw = spark.read.format("binaryFile").load(path)
+    raw = _top_level_files(spark, folder, ENTITY_PATTERNS[entity])
     return raw.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.decode("content", "UTF-8").alias("body"),
     )
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _top_level_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """binaryFile rows of the files directly in ``folder`` matching ``glob``; empty when none match."""
+    try:
+        return spark.read.format("binaryFile").load(folder.rstrip("/") + "/" + glob)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], BINARY_FILE_SCHEMA)
+
+
 def file_census(batch_files: DataFrame) -> DataFrame:
     """Per entity: selected files, their bytes and first and last arrival."""
     return (
@@ -145,7 +158,7 @@ def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = Non
     globs = [ENTITY_PATTERNS[entity]] if entity else list(ENTITY_PATTERNS.values())
     # Python's re has no \z; the same whole-name rule is written with \Z.
     regexes = [entity_regex(g).replace("\\z", "\\Z") for g in globs]
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path", "content")
+    raw = _top_level_files(spark, folder, "*.zip").select("path", "content")
     return raw.mapInPandas(
         lambda it: _zip_members(it, regexes), schema="archive string, file_name string, size_bytes bigint, body string"
     )

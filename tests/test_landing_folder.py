@@ -54,3 +54,10 @@ def test_zip_members_feed_the_same_parsers(spark):
     assert got == [("drop_1.zip", "b2_people_1.csv"), ("drop_1.zip", "b2_speeding_tickets_1.json")]
     tickets = tickets_json.ticket_rows(tickets_json.parse_ticket_files(read_zip_archives(spark, folder, "speeding_tickets")))
     assert [(r["license_plate"], r["source_file"]) for r in tickets.collect()] == [("A1", "b2_speeding_tickets_1.json")]
+
+
+def test_no_matching_files_gives_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="landing-empty-")
+    assert read_landing_folder(spark, folder, "people").count() == 0
+    assert read_zip_archives(spark, folder).count() == 0
+    assert tickets_json.ticket_rows(tickets_json.parse_ticket_files(read_landing_folder(spark, folder, "speeding_tickets"))).count() == 0
