@@ -162,3 +162,18 @@ def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = Non
     return raw.mapInPandas(
         lambda it: _zip_members(it, regexes), schema="archive string, file_name string, size_bytes bigint, body string"
     )
+
+
+def read_landing(spark: SparkSession, folder: str, include_archives: bool = True) -> DataFrame:
+    """Every entity batch file of a landing folder, loose or inside zip archives: file_name, body.
+
+    This is the shape the loaders take, so ``refresh_bronze`` and
+    ``refresh_all`` can run straight from a folder on storage.
+    """
+    parts = [read_landing_folder(spark, folder, entity) for entity in ENTITY_PATTERNS]
+    if include_archives:
+        parts.append(read_zip_archives(spark, folder).select("file_name", "body"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -119,3 +119,25 @@ def test_fail_mode_raises_on_corrupt_and_malformed_files(spark):
     csv = spark.createDataFrame([("x_people_1.csv", 'id|first_name\n"1"|"a"|"b"\n')], "file_name string, body string")
     with pytest.raises(PythonException):
         people_csv.parse_people_files(csv, on_error="fail").collect()
+
+
+def test_refresh_all_from_a_landing_folder_with_archives(spark):
+    import zipfile
+
+    from citelake.plans import pipeline
+    from citelake.plans.store import LakeStore
+    from citelake.sources.landing import read_landing
+
+    folder = tempfile.mkdtemp(prefix="golden-zip-")
+    names = sorted(FILES)
+    for name in names[:2]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(FILES[name])
+    with zipfile.ZipFile(os.path.join(folder, "drop_1.zip"), "w") as zf:
+        for name in names[2:]:
+            zf.writestr(name, FILES[name])
+    store = LakeStore(spark, tempfile.mkdtemp(prefix="golden-store-"))
+    report = pipeline.refresh_all(store, read_landing(spark, folder))
+    assert [(r["rank"], r["person_id"], r["total_fees_paid"]) for r in report.collect()] == [
+        (1, "p3", 210), (2, "p4", 120), (3, "p5", 120)]
+    assert report.first()["line"] == "# 1  " + "Cy Lake".ljust(25) + "  $210"
