@@ -131,10 +131,12 @@ def _zip_members(batches, entity_regexes):
     import pandas as pd
 
     patterns = [re.compile(r) for r in entity_regexes]
+    columns = ["archive", "file_name", "size_bytes", "body"]
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            # One output batch per archive, so only one archive's members are held at a time.
             archive = path.rsplit("/", 1)[-1]
+            rows = []
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
                     if info.is_dir():
@@ -143,7 +145,8 @@ def _zip_members(batches, entity_regexes):
                     if any(p.match(name) for p in patterns):
                         body = zf.read(info).decode("utf-8", errors="replace")
                         rows.append((archive, name, info.file_size, body))
-        yield pd.DataFrame.from_records(rows, columns=["archive", "file_name", "size_bytes", "body"])
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=columns)
 
 
 def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = None) -> DataFrame:
