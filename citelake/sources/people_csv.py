@@ -67,7 +67,11 @@ def _records(body: str, sep: str, quote: str):
 
 def parse_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"') -> list[tuple]:
     """Parse one CSV body into output tuples in PARSED_SCHEMA order."""
-    out: list[tuple] = []
+    return list(iter_people_body(file_name, body, sep, quote))
+
+
+def iter_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"'):
+    """Yield output tuples of one CSV body, record by record, in PARSED_SCHEMA order."""
     none_fields = (None,) * len(PEOPLE_COLUMNS)
     if body.startswith("\ufeff"):
         body = body[1:]
@@ -80,25 +84,24 @@ def parse_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"
         header, header_broken = fields, broken
         break
     if header is None:
-        out.append((file_name, 0, "header", 0, False, header_broken, *none_fields))
-        return out
+        yield (file_name, 0, "header", 0, False, header_broken, *none_fields)
+        return
     positions = {name: i for i, name in enumerate(header)}
     index = [positions.get(c) for c in PEOPLE_COLUMNS]
     reordered = sorted(header) == sorted(PEOPLE_COLUMNS) and list(header) != list(PEOPLE_COLUMNS)
-    out.append((file_name, 0, "header", len(header), reordered, None, *none_fields))
+    yield (file_name, 0, "header", len(header), reordered, None, *none_fields)
     n = 0
     for fields, broken in records:
         if fields is not None and len(fields) == 0:
             continue
         n += 1
         if fields is None:
-            out.append((file_name, n, "malformed", None, None, broken, *none_fields))
+            yield (file_name, n, "malformed", None, None, broken, *none_fields)
         elif len(fields) != len(header):
-            out.append((file_name, n, "malformed", len(fields), None, sep.join(fields), *none_fields))
+            yield (file_name, n, "malformed", len(fields), None, sep.join(fields), *none_fields)
         else:
             values = tuple((fields[i] or None) if i is not None else None for i in index)
-            out.append((file_name, n, "ok", len(fields), None, None, *values))
-    return out
+            yield (file_name, n, "ok", len(fields), None, None, *values)
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame], sep: str, quote: str, fail: bool) -> Iterator[pd.DataFrame]:
@@ -106,15 +109,13 @@ def _parse_batches(batches: Iterator[pd.DataFrame], sep: str, quote: str, fail:
     rows: list[tuple] = []
     for pdf in batches:
         for file_name, body in zip(pdf["file_name"], pdf["body"]):
-            parsed = parse_people_body(file_name, body if body is not None else "", sep, quote)
-            if fail:
-                for row in parsed:
-                    if row[2] == "malformed":
-                        raise ValueError(f"malformed CSV record {row[1]} in {file_name}: {row[5]}")
-            rows.extend(parsed)
-            if len(rows) >= _FLUSH_ROWS:
-                yield pd.DataFrame.from_records(rows, columns=names)
-                rows = []
+            for row in iter_people_body(file_name, body if body is not None else "", sep, quote):
+                if fail and row[2] == "malformed":
+                    raise ValueError(f"malformed CSV record {row[1]} in {file_name}: {row[5]}")
+                rows.append(row)
+                if len(rows) >= _FLUSH_ROWS:
+                    yield pd.DataFrame.from_records(rows, columns=names)
+                    rows = []
     if rows:
         yield pd.DataFrame.from_records(rows, columns=names)
 
