@@ -74,3 +74,21 @@ def work_root(spark: SparkSession, *parts: str) -> str:
 def session_time_zone(spark: SparkSession) -> str:
     """The session time zone that wall-clock ticket times are parsed in."""
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    The widest shuffle gets about one partition per ``partition_bytes`` of
+    input (at least two per core), so a shuffle partition fits an executor
+    core's memory even before compression; adaptive execution then coalesces
+    the narrower shuffles and splits skewed ones. Scans read splits of the
+    same size.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
