@@ -9,6 +9,8 @@ the data itself.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _run_together(tasks: list) -> list:
+    """Run independent write jobs concurrently (Spark schedules jobs from several threads).
+
+    Results come back in task order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 # Bronze
 
 
@@ -87,11 +99,13 @@ def refresh_bronze(store: LakeStore, landing_files: DataFrame, loaded: dict[str,
     are kept in front of the newly landed ones.
     """
     loaded = loaded or {}
-    reports = [
-        load_people(store, landing_files, loaded.get("people")),
-        load_automobiles(store, landing_files, loaded.get("automobiles")),
-        load_tickets(store, landing_files, loaded.get("speeding_tickets")),
-    ]
+    reports = _run_together(
+        [
+            lambda: load_people(store, landing_files, loaded.get("people")),
+            lambda: load_automobiles(store, landing_files, loaded.get("automobiles")),
+            lambda: load_tickets(store, landing_files, loaded.get("speeding_tickets")),
+        ]
+    )
     cols = ["entity", "files", "rows", "corrupt_files", "malformed_rows"]
     return _report(store.spark, [tuple(r[c] for c in cols) for r in reports], BRONZE_REPORT_SCHEMA)
 
@@ -124,11 +138,12 @@ def clean_entity(store: LakeStore, entity: str, raw: DataFrame) -> dict:
 
 def refresh_silver(store: LakeStore, bronze: dict[str, DataFrame] | None = None) -> DataFrame:
     """Clean each bronze table into its silver table; report rows in, rows written and officers."""
-    rows = []
-    for entity in ENTITIES:
+    def clean(entity: str):
         raw = bronze[entity] if bronze else store.read(BRONZE, entity)
         report = clean_entity(store, entity, raw)
-        rows.append((entity, report["rows_in"], report["rows"], report.get("officers")))
+        return (entity, report["rows_in"], report["rows"], report.get("officers"))
+
+    rows = _run_together([lambda e=entity: clean(e) for entity in ENTITIES])
     return _report(store.spark, rows, "table_name string, rows_in bigint, rows bigint, officer_count bigint")
 
 
@@ -145,7 +160,7 @@ def refresh_gold(store: LakeStore) -> DataFrame:
         "monthly_ticket_counts": gold.monthly_ticket_counts(tickets),
         "top_spenders": ranking.top_spenders(tickets, autos, people),
     }
-    rows = [(name, store.write(df, GOLD, name)["rows"]) for name, df in outputs.items()]
+    rows = _run_together([lambda n=name, d=df: (n, store.write(d, GOLD, n)["rows"]) for name, df in outputs.items()])
     return _report(store.spark, rows, "table_name string, rows bigint")
 
 
