@@ -182,10 +182,8 @@ def answer_questions(store: LakeStore) -> DataFrame:
         "months_ranked": ranking.top_months(monthly, k=20),
         "yearly_totals": trends.yearly_totals(monthly),
     }
-    for name, df in answers.items():
-        store.write(df, ANSWERS, name)
-    spenders = store.read(GOLD, "top_spenders")
-    store.write(ranking.spender_report(spenders), ANSWERS, "spender_report")
+    answers["spender_report"] = ranking.spender_report(store.read(GOLD, "top_spenders"))
+    _run_together([lambda n=name, d=df: store.write(d, ANSWERS, n) for name, df in answers.items()])
     return store.read(ANSWERS, "spender_report").orderBy("rank")
 
 
