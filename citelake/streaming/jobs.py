@@ -54,6 +54,13 @@ def _committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
+def _read_result(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The stored result of a stream, or an empty table of its schema when no batch wrote one."""
+    if _committed(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _ticket_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _table_stream(spark, base_dir, "speeding_tickets", TICKET_SCHEMA)
 
@@ -85,7 +92,7 @@ def stream_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = os.path.join(root, "result")
     agg = st.monthly_counts_stream(_ticket_stream(spark, base_dir))
     st.run_to_end(st.complete_to_table(agg, out, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(out)
+    return _read_result(spark, out, agg.schema)
 
 
 def stream_officer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +101,7 @@ def stream_officer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = os.path.join(root, "result")
     agg = st.officer_counts_stream(_ticket_stream(spark, base_dir), jobs.silver_people(spark, base_dir))
     st.run_to_end(st.complete_to_table(agg, out, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(out)
+    return _read_result(spark, out, agg.schema)
 
 
 def stream_owner_fees(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -151,3 +151,14 @@ def test_landing_folder_stream_loads_each_file_once(spark):
     land("._b2_speeding_tickets_2.json", ["HIDDEN"])
     assert run() == ["A", "B", "C"]
     assert run() == ["A", "B", "C"]
+
+
+def test_stream_counts_over_an_empty_table(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="empty-tables-")
+    for name in ("people", "automobiles", "speeding_tickets", "batch_files", "landing_files"):
+        tables.read_table(spark, sf001, name).limit(0).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    from citelake.streaming import jobs as stream_jobs
+
+    counts = stream_jobs.stream_monthly_counts(spark, folder)
+    assert counts.count() == 0
+    assert counts.columns == ["ticket_year", "ticket_month_str", "ticket_count"]
