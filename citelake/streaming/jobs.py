@@ -117,7 +117,11 @@ def stream_owner_fees(spark: SparkSession, base_dir: str) -> DataFrame:
         _ticket_stream(spark, base_dir), jobs.silver_automobiles(spark, base_dir), jobs.silver_people(spark, base_dir)
     ).withColumn("owner", F.struct("person_id", "full_name"))
     st.run_to_end(st.updates_to_table(agg, out, os.path.join(root, "_checkpoint")))
-    latest = st.latest_updates(spark, out, "owner")
+    try:
+        latest = st.latest_updates(spark, out, "owner")
+    except AnalysisException:
+        # No micro-batch recorded an update: the ticket stream was empty.
+        return spark.createDataFrame([], agg.drop("owner").schema)
     return latest.select("owner.person_id", "owner.full_name", "tickets", "total_fees_paid")
 
 

@@ -162,3 +162,6 @@ def test_stream_counts_over_an_empty_table(spark, sf001):
     counts = stream_jobs.stream_monthly_counts(spark, folder)
     assert counts.count() == 0
     assert counts.columns == ["ticket_year", "ticket_month_str", "ticket_count"]
+    fees = stream_jobs.stream_owner_fees(spark, folder)
+    assert fees.count() == 0
+    assert fees.columns == ["person_id", "full_name", "tickets", "total_fees_paid"]
