@@ -1,12 +1,13 @@
 """Connected components of link graphs, for households and person identities.
 
-Components are found by iterated minimum-label propagation with pointer
-jumping, all as DataFrame joins and aggregations: every node takes the
-smallest label among itself and its neighbours, then the label of that
-label. Labels only decrease and stay inside the component, so when no label
-changes each node carries the smallest node of its component, however deep
-the component is. Each round's labels are checkpointed to the session's
-checkpoint folder to cut the lineage.
+Components are found by alternating two steps until nothing changes. The
+large-star step links every larger neighbour of a node to the smallest node
+in its neighbourhood; the small-star step does the same for the smaller
+neighbours and the node itself. Both keep the components intact while the
+paths shrink quickly, so long chains need few rounds, and the number of edges
+never grows. At the end every node points to the smallest node of its
+component. Each round is stored and read back, which cuts the lineage and
+keeps the size estimates real.
 
 Node ids carry a one-letter type prefix so that the smallest node of every
 component is one of the wanted kind (a person or an id) in binary order.
@@ -18,39 +19,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions import name_key
-from citelake.session import work_root
+from citelake.scratch import Scratch
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+    return both.where(F.col("dst") > F.col("src")).join(low, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger to the smaller node."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    moved = edges.join(low, "src").where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(low.select("src", F.col("m").alias("dst")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of undirected edges (src, dst); label = smallest node of its component."""
-    work_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    adj = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nbr_labels = labels.select(F.col("node").alias("dst"), F.col("label").alias("nl"))
-        nbr_min = adj.join(nbr_labels, "dst").groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nm"))
-        step = labels.join(nbr_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nm"), F.col("label"))).alias("m")
-        )
-        hop = step.select(F.col("node").alias("m"), F.col("m").alias("mm"))
-        new = (
-            step.join(hop, "m", "left")
-            .select("node", F.least(F.col("m"), F.coalesce(F.col("mm"), F.col("m"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    scratch = Scratch(edges.sparkSession, "components")
+    content = {
+        "edges": F.count(F.lit(1)),
+        "content": F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")),
+    }
+    nodes = scratch.save(edges.select("src", "dst").where("src is not null and dst is not null").distinct(), "input")
+    pairs = nodes.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links, before = scratch.save_observed(pairs.distinct(), "links", content)
+    while before["edges"]:
+        new, after = scratch.save_observed(_small_star(_large_star(links).distinct()).distinct(), "links", content)
+        scratch.drop(links)
+        links = new
+        if after == before:
+            break
+        before = after
+    linked = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    every = nodes.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return every.join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def owner_plate_components(silver_automobiles: DataFrame) -> DataFrame:
