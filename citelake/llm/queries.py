@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.llm import near_duplicates, passages, quality_rules
+from citelake.llm import language_model, near_duplicates, passages, quality_rules
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -36,3 +36,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(docs).select(
         "doc_id", *[f"measures.{c}" for c in counts], "base_failed", "kept", "failed_rules"
     )
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log probability under a model of nine tenths of the corpus, and under word counts alone."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = docs.withColumns({"held_out": held_out, "learn": ~held_out})
+    return language_model.score_documents(docs, learn="learn").drop("learn")
