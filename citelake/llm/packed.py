@@ -155,6 +155,15 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np
     return splitmix(out)
 
 
+def hash_ranges_at(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """The same hashes for ranges of one length that may overlap."""
+    out = np.zeros(len(start), np.uint64)
+    values, steps = byte_values(False), powers(BASE, 1024)
+    for i in range(length):
+        out += values[data[start + i]] * steps[i]
+    return splitmix(out)
+
+
 def hash_words(words: Words, fold_case: bool = False) -> np.ndarray:
     return hash_ranges(words.data, words.start, words.end, byte_values(fold_case))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.llm import language_model, near_duplicates, passages, quality_rules
+from citelake.llm import language_model, main_text, near_duplicates, passages, pieces, quality_rules
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -44,3 +44,17 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = docs.withColumns({"held_out": held_out, "learn": ~held_out})
     return language_model.score_documents(docs, learn="learn").drop("learn")
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: sampled SentencePiece ids of the whole text, and whether decoding gives the text back."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(docs))
+    lossless = F.col("decoded_text").eqNullSafe(F.col("text"))
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: the article's text without what surrounds it."""
+    pages = main_text.extract_pages(table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
