@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.llm import language_model, main_text, near_duplicates, passages, pieces, quality_rules
+from citelake.llm import language_model, main_text, near_duplicates, passages, pieces, quality_rules, vector_graph
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -58,3 +58,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: the article's text without what surrounds it."""
     pages = main_text.extract_pages(table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_graph.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
