@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.llm import language_model, main_text, near_duplicates, passages, pieces, quality_rules, vector_graph
+from citelake.llm import (
+    language_model,
+    licenses,
+    main_text,
+    mixing,
+    near_duplicates,
+    passages,
+    pieces,
+    quality_rules,
+    vector_graph,
+)
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -64,3 +74,22 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = table(spark, data_dir, "embeddings")
     return vector_graph.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the license notices in its text, with their coverage and place."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+#: A crawl whose first source is a third of everything is brought down to a tenth, and other languages up.
+MIX_TARGETS = {
+    "source": {"src0": 0.15},
+    "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15},
+    "topic": {"law": 0.05, "technology": 0.05},
+}
+
+
+def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents sampled to the target mix, with their categories and sampling probabilities."""
+    docs = table(spark, data_dir, "documents").withColumn("topic", mixing.topic_of(F.col("text")))
+    return mixing.sample_to_targets(docs, MIX_TARGETS).select("doc_id", "source", "lang", "topic", "sampling_probability")
