@@ -81,11 +81,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
-#: A crawl whose first source is a third of everything is brought down to a tenth, and other languages up.
+#: No source above 15 % of the tokens, a little less English, and topics about as they are.
 MIX_TARGETS = {
     "source": {"src0": 0.15},
-    "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15},
-    "topic": {"law": 0.05, "technology": 0.05},
+    "lang": {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12},
+    "topic": {"law": 0.03, "technology": 0.02},
 }
 
 
