@@ -76,8 +76,9 @@ def _find_repeats(table: pa.Table) -> pa.Table:
     at = np.concatenate([a if n else a[:0] for a, n in zip(ats, sizes)])
     hashes, keys = np.concatenate(hashes), np.concatenate(keys)
     order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
-    shared = order[np.r_[same, False] | np.r_[False, same]]
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+    shared = order[same[1:] | same[:-1]]
     shared = shared[np.lexsort((at[shared], blocks[source[shared]], keys[shared], hashes[shared]))]
     later = shared[1:][hashes[shared][1:] == hashes[shared][:-1]]
     later.sort()

@@ -137,7 +137,8 @@ def _lattice(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, alpha
     source = starts + unit[starts]
     target = source + lengths
     depth = starts + lengths - bounds[:-1][unit[starts]]
-    order = np.argsort(target + depth * np.int64(size + len(bounds)))
+    # Level by level, node by node, longest piece first: one order only, so that sums and draws repeat exactly.
+    order = np.argsort((target + depth * np.int64(size + len(bounds))) * (int(vocabulary.lengths[0]) + 1) - lengths)
     source, target, pieces, depth = source[order], target[order], pieces[order], depth[order]
     weight = alpha * vocabulary.log_weight[pieces]
     runs = np.flatnonzero(np.r_[True, target[1:] != target[:-1]]) if len(target) else np.zeros(0, np.int64)
