@@ -288,7 +288,8 @@ def validate_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def data_key(base_dir: str) -> str:
     """Short stable key of a data folder, so jobs over different folders never share tables."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    place = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    return hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
 
 
 def _store(spark: SparkSession, job: str, base_dir: str) -> LakeStore:
@@ -367,7 +368,8 @@ def upsert_silver_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current people merged with newly landed people batches, latest record per id, cleaned."""
     store = _store(spark, "upsert_silver_people", base_dir)
     batch_files = tables.read_batch_files(spark, base_dir)
-    incremental.seed_people(store, incremental.with_arrival(tables.read_people(spark, base_dir), batch_files))
+    if store.try_read(*incremental.PEOPLE_TABLE) is None:
+        incremental.seed_people(store, incremental.with_arrival(tables.read_people(spark, base_dir), batch_files))
     landed = incremental.landed_people(tables.read_landing_files(spark, base_dir))
     incremental.upsert_people(store, incremental.with_arrival(landed, batch_files))
     return incremental.silver_people_latest(store)
@@ -433,7 +435,8 @@ def approx_tickets_per_plate_quantiles(spark: SparkSession, base_dir: str) -> Da
 
 def audit_sample_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """A reproducible one-percent sample of dated silver tickets for manual audit."""
-    return sketches.sample_by_month(silver_tickets(spark, base_dir))
+    drawn = sketches.sampled_rows(tables.read_tickets(spark, base_dir))
+    return silver.clean_tickets(drawn).where("ticket_month_str is not null")
 
 
 def owner_plate_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -449,6 +452,11 @@ def person_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 # Further enforcement views
 
 
+def owner_repeat_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from each offence of a plate to its next one, to see how fast drivers re-offend."""
+    return owners.repeat_intervals(silver_tickets(spark, base_dir))
+
+
 def officer_zone_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per officer: how many of their tickets were in school or work zones."""
     return gold.officer_zone_mix(silver_tickets(spark, base_dir), silver_people(spark, base_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.operators.silver import SILVER_SQL
@@ -69,6 +69,19 @@ SELECT a.year, count(DISTINCT a.license_plate) AS vehicles, CAST(coalesce(sum(p.
 FROM silver_automobiles a LEFT JOIN per_plate p ON a.license_plate = p.license_plate
 GROUP BY a.year
 """
+OWNER_REPEAT_INTERVALS_SQL = SILVER_SQL + """,
+offences AS (
+  SELECT DISTINCT license_plate, ticket_time FROM silver_tickets WHERE license_plate IS NOT NULL AND ticket_time IS NOT NULL
+),
+ordered AS (
+  SELECT license_plate, ticket_time,
+         lag(ticket_time) OVER (PARTITION BY license_plate ORDER BY ticket_time) AS previous_ticket_time
+  FROM offences
+)
+SELECT license_plate, ticket_time, previous_ticket_time,
+       date_diff('microsecond', previous_ticket_time, ticket_time) / 1e6 / 86400 AS days
+FROM ordered WHERE previous_ticket_time IS NOT NULL
+"""
 TICKETS_BY_OWNER_AGE_SQL = SILVER_SQL + """,
 aged AS (
   SELECT t.ticket_fee,
@@ -86,3 +99,19 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age >= 65 THEN '65+' WHEN age >
        count(*) AS tickets, CAST(sum(ticket_fee) AS BIGINT) AS total_fees
 FROM aged GROUP BY 1
 """
+
+
+def repeat_intervals(silver_tickets: DataFrame) -> DataFrame:
+    """Per offence that follows another of the same plate: both times and the days between.
+
+    Tickets of a plate with one time are one offence, so repeated rows are merged, partly before the
+    shuffle, and each plate's window sorts distinct times only.
+    """
+    offences = silver_tickets.where("license_plate is not null").groupBy("license_plate", "ticket_time").agg(F.count(F.lit(1)).alias("n"))
+    before = F.lag("ticket_time").over(Window.partitionBy("license_plate").orderBy("ticket_time"))
+    pairs = offences.where("ticket_time is not null").withColumn("previous_ticket_time", before)
+    seconds = (F.unix_micros("ticket_time") - F.unix_micros("previous_ticket_time")) / 1e6
+    return pairs.where("previous_ticket_time is not null").select(
+        "license_plate", "ticket_time", "previous_ticket_time", (seconds / 86400).alias("days")
+    )
+

@@ -101,12 +101,11 @@ def tickets_per_plate_quantiles(
     )
 
 
-def sample_by_month(silver_tickets: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Bernoulli sample of dated tickets: each row kept independently with probability ``fraction``.
+def sampled_rows(stored: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """Bernoulli sample of a table read from files: each row is drawn independently with probability ``fraction``.
 
-    The seed reproduces the sample for the same input and partitioning.
+    A row's draw depends on the seed, its file and its place there, so the sample is the same however the
+    scan is partitioned, and equal rows are drawn apart.
     """
-    # Sampling first keeps the month filter above the sample, so the scan parses each time once.
-    return silver_tickets.sample(withReplacement=False, fraction=fraction, seed=seed).where(
-        F.col("ticket_month_str").isNotNull()
-    )
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return stored.where(F.shiftrightunsigned(place, 11) * F.lit(2.0**-53) < fraction)

@@ -63,10 +63,12 @@ def peak_month_by_year(monthly: DataFrame) -> DataFrame:
 
 def year_over_year(yearly: DataFrame) -> DataFrame:
     """Change against the previous calendar year, absolute and in percent (2 decimals)."""
-    cur = yearly.where(F.col("ticket_year").isNotNull())
-    prev = cur.select((F.col("ticket_year") + 1).alias("ticket_year"), F.col("total_tickets").alias("_prev"))
+    # A window over the few years; the row before counts only if it is the year before.
+    years = Window.orderBy("ticket_year")
+    adjacent = F.lag("ticket_year").over(years) == F.col("ticket_year") - 1
+    cur = yearly.where(F.col("ticket_year").isNotNull()).withColumn("_prev", F.when(adjacent, F.lag("total_tickets").over(years)))
     change = F.col("total_tickets") - F.col("_prev")
-    return cur.join(prev, "ticket_year", "left").select(
+    return cur.select(
         "ticket_year",
         "total_tickets",
         change.alias("change"),
@@ -79,9 +81,11 @@ def month_over_month_change(monthly: DataFrame) -> DataFrame:
     cur = monthly.where(F.col("ticket_month_str").isNotNull()).select(
         "ticket_month_str", "ticket_count", month_index(F.col("ticket_month_str")).alias("_idx")
     )
-    prev = cur.select((F.col("_idx") + 1).alias("_idx"), F.col("ticket_count").alias("prev_count"))
+    months = Window.orderBy("_idx")
+    adjacent = F.lag("_idx").over(months) == F.col("_idx") - 1
+    cur = cur.withColumn("prev_count", F.when(adjacent, F.lag("ticket_count").over(months)))
     change = F.col("ticket_count") - F.col("prev_count")
-    return cur.join(prev, "_idx", "left").select(
+    return cur.select(
         "ticket_month_str",
         "ticket_count",
         "prev_count",

@@ -41,24 +41,19 @@ def ticket_table(store: LakeStore, base: DataFrame) -> DataFrame:
     table = base.select(*_TICKET_COLUMNS)
     increments = _increments(store)
     if increments is not None:
-        table = table.unionByName(increments.select(*_TICKET_COLUMNS))
+        # A file that the base has taken over since counts once.
+        extra = increments.join(base.select("source_file").distinct(), "source_file", "left_anti")
+        table = table.unionByName(extra.select(*_TICKET_COLUMNS))
     return table
 
 
-BASE_FILES = ("bronze", "speeding_tickets_base_files")
-
-
 def loaded_file_names(store: LakeStore, base: DataFrame) -> DataFrame:
     """Names of the files already in the ticket table (column ``file_name``).
 
-    The base table's names are listed once and kept as a small table, so a
-    run never rescans the base; the increments' names are their partition
-    values. Recompute the list (drop the stored one) when the base changes.
+    The names are read from the tables on every run, because the base may change between runs. The scan
+    reads one dictionary-encoded column; the increments' names are their partition values.
     """
-    names = store.try_read(*BASE_FILES)
-    if names is None:
-        store.write(base.select(F.col("source_file").alias("file_name")).distinct(), *BASE_FILES)
-        names = store.read(*BASE_FILES)
+    names = base.select(F.col("source_file").alias("file_name")).distinct()
     increments = _increments(store)
     if increments is not None:
         names = names.unionByName(increments.select(F.col("source_file").alias("file_name")).distinct())
@@ -150,8 +145,13 @@ def upsert_people(store: LakeStore, updates: DataFrame, buckets: int = ID_BUCKET
         touched = updates.select("bucket").distinct()
         affected = current.join(touched, "bucket", "left_semi").drop("bucket")
         merged = latest_per_id(affected.unionByName(updates.drop("bucket")))
+        # Buckets whose records all stay as they are keep their files.
+        changed = merged.exceptAll(affected.select(merged.columns)).select(_bucket(F.col("id"), buckets).alias("_changed")).distinct()
+        merged = merged.join(changed, _bucket(F.col("id"), buckets) == F.col("_changed"), "left_semi")
     staged = merged.withColumn("bucket", _bucket(F.col("id"), buckets)).checkpoint(eager=True)
     written = staged.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
+    if not written:
+        return {"ids_written": 0}
     (
         staged.write.format(store.fmt)
         .mode("overwrite")

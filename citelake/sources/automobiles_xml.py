@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from citelake.sources.tables import AUTOMOBILE_COLUMNS
 
+ROOT_TAG = "automobiles"
 RECORD_TAG = "automobile"
+PROLOG = r"^\ufeff?\s*(<\?xml(?s:.*?)\?>\s*)?((<!--(?s:.*?)-->|<!DOCTYPE[^>]*>)\s*)*"
 CORRUPT_COLUMN = "_corrupt_record"
 
 FILE_SCHEMA = T.StructType(
@@ -40,13 +42,17 @@ def parse_automobile_files(files: DataFrame, on_error: str = "null") -> DataFram
 
     ``on_error='fail'`` stops the job on the first body that is not well-formed.
     """
-    options = dict(XML_OPTIONS, mode="FAILFAST") if on_error == "fail" else XML_OPTIONS
-    doc = F.from_xml(F.col("body"), FILE_SCHEMA, options)
-    return files.select(F.col("file_name").alias("source_file"), doc.alias("doc")).select(
-        "source_file",
-        F.col(f"doc.{RECORD_TAG}").alias("records"),
-        F.col(f"doc.{CORRUPT_COLUMN}").isNotNull().alias("corrupt"),
-    )
+    doc = F.from_xml(F.col("body"), FILE_SCHEMA, XML_OPTIONS)
+    # from_xml takes any root and stops reading at its end tag, so both ends of the body are checked as well.
+    starts = F.col("body").rlike(PROLOG + f"<{ROOT_TAG}[\\s/>]")
+    ends = F.col("body").rlike(rf"(</{ROOT_TAG}\s*>|<{ROOT_TAG}[^<>]*/>)(\s|<!--(?s:.*?)-->)*\z")
+    single = F.size(F.split("body", rf"</{ROOT_TAG}\s*>")) <= 2
+    parsed = files.select(F.col("file_name").alias("source_file"), doc.alias("doc"), starts.alias("starts"), (ends & single).alias("ends"))
+    corrupt = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull() | ~F.col("starts") | ~F.col("ends")
+    if on_error == "fail":
+        message = F.concat(F.lit("not well-formed XML: "), F.col("source_file"))
+        corrupt = F.when(corrupt, F.raise_error(message).cast("boolean")).otherwise(False)
+    return parsed.select("source_file", F.col(f"doc.{RECORD_TAG}").alias("records"), corrupt.alias("corrupt"))
 
 
 def automobile_rows(parsed_files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ file), so quarantine and file validation come from the same single pass.
 from __future__ import annotations
 
 import csv
-import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -44,25 +44,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _records(body: str, sep: str, quote: str):
-    """Yield (fields, broken) per record; broken records are None with a reason.
+    """Yield (fields, raw text) per record; fields are None where the quoting is broken.
 
-    A quote left open at the end of the body ends parsing; any other quoting
-    error spoils only the record it occurs in.
+    Records end at LF or CRLF only. A quote left open at the end of the body makes one broken record of
+    the rest; any other quoting error spoils only the record it occurs in. Fields have no length limit.
     """
-    reader = csv.reader(io.StringIO(body, newline=""), delimiter=sep, quotechar=quote, doublequote=True, strict=True)
+    csv.field_size_limit(sys.maxsize)
+    # The reader takes a lone carriage return for a line end, so a character that the body lacks stands in.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body) if "\r" in body else ""
+    lines = re.sub("\r(?!\n)", stand_in, body) if stand_in else body
+    taken: list[str] = []
+
+    def feed():
+        for match in re.finditer(r"[^\n]*\n|[^\n]+\Z", lines):
+            taken.append(match[0])
+            yield match[0]
+
+    restore = (lambda text: text.replace(stand_in, "\r")) if stand_in else (lambda text: text)
+    reader = csv.reader(feed(), delimiter=sep, quotechar=quote, doublequote=True, strict=True)
     while True:
+        taken.clear()
         try:
-            row = next(reader)
+            fields = [restore(f) for f in next(reader)]
         except StopIteration:
             return
-        except csv.Error as err:
-            message = str(err)
-            if "unexpected end of data" in message:
-                yield None, "unterminated quote"
-                return
-            yield None, message
-            continue
-        yield row, None
+        except csv.Error:
+            fields = None
+        yield fields, restore("".join(taken)).removesuffix("\n").removesuffix("\r")
 
 
 def parse_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"') -> list[tuple]:
@@ -75,30 +83,22 @@ def iter_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"'
     none_fields = (None,) * len(PEOPLE_COLUMNS)
     if body.startswith("\ufeff"):
         body = body[1:]
-    records = _records(body, sep, quote)
-    header = None
-    header_broken = None
-    for fields, broken in records:
-        if fields is not None and len(fields) == 0:
-            continue
-        header, header_broken = fields, broken
-        break
-    if header is None:
-        yield (file_name, 0, "header", 0, False, header_broken, *none_fields)
+    records = ((fields, raw) for fields, raw in _records(body, sep, quote) if fields is None or fields)
+    header, header_raw = next(records, ([], None))
+    if not header:
+        # Without column names no record can be read: the whole file goes to quarantine.
+        yield (file_name, 0, "header", 0, False, None, *none_fields)
+        if header is None:
+            for n, (fields, raw) in enumerate([(None, header_raw), *records]):
+                yield (file_name, n, "malformed", None if fields is None else len(fields), None, raw, *none_fields)
         return
     positions = {name: i for i, name in enumerate(header)}
     index = [positions.get(c) for c in PEOPLE_COLUMNS]
     reordered = sorted(header) == sorted(PEOPLE_COLUMNS) and list(header) != list(PEOPLE_COLUMNS)
     yield (file_name, 0, "header", len(header), reordered, None, *none_fields)
-    n = 0
-    for fields, broken in records:
-        if fields is not None and len(fields) == 0:
-            continue
-        n += 1
-        if fields is None:
-            yield (file_name, n, "malformed", None, None, broken, *none_fields)
-        elif len(fields) != len(header):
-            yield (file_name, n, "malformed", len(fields), None, sep.join(fields), *none_fields)
+    for n, (fields, raw) in enumerate(records, 1):
+        if fields is None or len(fields) != len(header):
+            yield (file_name, n, "malformed", None if fields is None else len(fields), None, raw, *none_fields)
         else:
             values = tuple((fields[i] or None) if i is not None else None for i in index)
             yield (file_name, n, "ok", len(fields), None, None, *values)

@@ -2,8 +2,11 @@
 
 Each body is one document whose ``speeding_tickets`` array holds the records.
 Fields are declared as strings, so a string value is kept verbatim, a number
-or boolean as its JSON text, and a null or missing key as null. A body that
-is not well-formed JSON fills the corrupt-record column and adds no rows.
+or boolean as its JSON text, and a null or missing key as null. The body is
+parsed as the only element of an array: text after the document, a second
+document or a stray brace then breaks the array, and the file is corrupt.
+Elements are parsed one by one, so one that is no object gives a row of nulls
+and the rest of its file still loads.
 """
 
 from __future__ import annotations
@@ -19,12 +22,19 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 FILE_SCHEMA = T.StructType(
     [
-        T.StructField(ARRAY_KEY, T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in TICKET_COLUMNS]))),
+        T.StructField("d", T.ArrayType(T.StructType([T.StructField(ARRAY_KEY, T.ArrayType(T.StringType()))]))),
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
+RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TICKET_COLUMNS])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def parse_ticket_files(files: DataFrame, on_error: str = "null") -> DataFrame:
@@ -32,13 +42,14 @@ def parse_ticket_files(files: DataFrame, on_error: str = "null") -> DataFrame:
 
     ``on_error='fail'`` stops the job on the first body that is not well-formed.
     """
-    options = dict(JSON_OPTIONS, mode="FAILFAST") if on_error == "fail" else JSON_OPTIONS
-    doc = F.from_json(F.col("body"), FILE_SCHEMA, options)
-    return files.select(F.col("file_name").alias("source_file"), doc.alias("doc")).select(
-        "source_file",
-        F.col(f"doc.{ARRAY_KEY}").alias("records"),
-        (F.col(f"doc.{CORRUPT_COLUMN}").isNotNull() | F.col("doc").isNull()).alias("corrupt"),
-    )
+    wrapped = F.concat(F.lit('{"d":['), F.regexp_replace("body", "^\ufeff", ""), F.lit("]}"))
+    parsed = files.select(F.col("file_name").alias("source_file"), F.from_json(wrapped, FILE_SCHEMA, JSON_OPTIONS).alias("doc"))
+    corrupt = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull() | F.col("doc.d").isNull() | (F.size("doc.d") != 1)
+    if on_error == "fail":
+        message = F.concat(F.lit("not well-formed JSON: "), F.col("source_file"))
+        corrupt = F.when(corrupt, F.raise_error(message).cast("boolean")).otherwise(False)
+    records = F.transform(F.get(F.col("doc.d"), 0)[ARRAY_KEY], lambda r: F.from_json(r, RECORD_SCHEMA, JSON_OPTIONS))
+    return parsed.select("source_file", records.alias("records"), corrupt.alias("corrupt"))
 
 
 def ticket_rows(parsed_files: DataFrame) -> DataFrame:

@@ -134,14 +134,18 @@ def monthly_counts_stream(tickets: DataFrame) -> DataFrame:
 
 
 def officer_counts_stream(tickets: DataFrame, silver_people: DataFrame) -> DataFrame:
-    """Running tickets per officer: the cleaned stream joined to the static officer roster."""
-    roster = silver.officers(silver_people).select(F.col("id").alias("officer_id"), "full_name")
+    """Running tickets per officer.
+
+    The state holds one count per issuer id, summed before the shuffle; the static officer roster joins the
+    counts, not the tickets, and a person listed twice counts twice, as in the batch query.
+    """
+    roster = silver.officers(silver_people).groupBy(F.col("id").alias("officer_id"), "full_name").agg(F.count(F.lit(1)).alias("rows"))
     return (
         silver.clean_tickets(tickets)
-        .select("officer_id")
+        .groupBy("officer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(roster, "officer_id", "inner")
-        .groupBy("officer_id", "full_name")
-        .agg(F.count(F.lit(1)).alias("tickets_issued"))
+        .select("officer_id", "full_name", (F.col("n") * F.col("rows")).alias("tickets_issued"))
     )
 
 

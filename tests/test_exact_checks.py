@@ -105,8 +105,8 @@ def test_distinct_plates_and_quantiles_within_bounds(spark, sf001):
 
 def test_audit_sample_is_a_reproducible_subset(spark, sf001):
     tickets = jobs.silver_tickets(spark, sf001)
-    a = sketches.sample_by_month(tickets, seed=7)
-    b = sketches.sample_by_month(tickets, seed=7)
+    a = jobs.audit_sample_by_month(spark, sf001)
+    b = jobs.audit_sample_by_month(spark, sf001)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.exceptAll(tickets).count() == 0
     per_month = {r[0]: r[1] for r in tickets.where("ticket_month_str is not null").groupBy("ticket_month_str").count().collect()}

@@ -55,6 +55,7 @@ CASES = {
     "late_ticket_report": (jobs.late_ticket_report, quality.LATE_TICKET_REPORT_SQL),
     "vehicle_year_ticket_rates": (jobs.vehicle_year_ticket_rates, owners.VEHICLE_YEAR_TICKET_RATES_SQL),
     "tickets_by_owner_age": (jobs.tickets_by_owner_age, owners.TICKETS_BY_OWNER_AGE_SQL),
+    "owner_repeat_intervals": (jobs.owner_repeat_intervals, owners.OWNER_REPEAT_INTERVALS_SQL),
     "select_batch_files": (jobs.select_batch_files, landing.SELECT_BATCH_FILES_SQL),
     "file_census": (jobs.file_census, landing.FILE_CENSUS_SQL),
     "archive_members": (jobs.archive_members, landing.ARCHIVE_MEMBERS_SQL),
