@@ -96,22 +96,22 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     def per(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    return rows.select(
-        "row.*",
-        F.struct(
-            "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            _repeated_words("windows").alias("n_repeat_words"),
-            per("word_chars", "n_words").alias("chars_per_word"),
-            per("n_symbols", "n_words").alias("symbols_per_word"),
-            per("n_stop_words", "n_words").alias("stop_word_share"),
-            per("n_dup_lines", "n_lines").alias("repeated_line_share"),
-            per("n_ellipsis_lines", "n_lines").alias("ellipsis_line_share"),
-            per("n_bullet_lines", "n_lines").alias("bullet_line_share"),
-        ).alias("measures"),
+    measures = F.struct(
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        _repeated_words("windows").alias("n_repeat_words"),
+        per("word_chars", "n_words").alias("chars_per_word"),
+        per("n_symbols", "n_words").alias("symbols_per_word"),
+        per("n_stop_words", "n_words").alias("stop_word_share"),
+        per("n_dup_lines", "n_lines").alias("repeated_line_share"),
+        per("n_ellipsis_lines", "n_lines").alias("ellipsis_line_share"),
+        per("n_bullet_lines", "n_lines").alias("bullet_line_share"),
     )
+    # Exploding the one struct keeps the optimizer from moving a later filter, and with it a copy of all
+    # these expressions, below the columns that they share.
+    return rows.select("row", F.explode(F.array(measures)).alias("measures")).select("row.*", "measures")
 
 
 def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
