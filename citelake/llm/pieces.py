@@ -27,6 +27,7 @@ from citelake.llm import packed
 
 SPACE_MARK = "▁"
 SLOT_BITS = 22
+BLOCK_BYTES = 3_000_000  # the lattice of a block takes about a hundred times its size
 
 
 class Vocabulary(NamedTuple):
@@ -219,7 +220,7 @@ def encode_pieces(
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)  # as large as the model file, whatever the corpus
     marked = docs.withColumn("_row_key", F.xxhash64(F.col(f"`{key}`")))
-    blocks = packed.pack_documents(marked, text, "_row_key", 2 * packed.BLOCK_BYTES)
+    blocks = packed.pack_documents(marked, text, "_row_key", BLOCK_BYTES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
