@@ -10,6 +10,7 @@ costs one question per block. A text is its words and one end mark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from citelake.llm import packed
 from citelake.scratch import Scratch
 
-PAIRS_PER_SHARD = 1_500_000
+PAIRS_PER_SHARD = 750_000
+BLOCK_BYTES = 3_000_000
 START, END = np.uint64(1), np.uint64(2)
 WORD, PAIR = 1, 2
+TURNS = 2  # questions and shards pass through the shuffle in so many turns, each freed before the next
 #: Per word: occurrences, distinct words before it, occurrences as a context, and distinct words after it that occur once, twice and more often.
 STATS = 6
 
@@ -130,24 +133,22 @@ def _merge_pairs(bits: int):
     def merge(table: pa.Table) -> pa.Table:
         read = lambda name, dtype: np.concatenate([packed.decode_plain(x, dtype) for x in table[name].to_pylist()])
         before, tokens = np.repeat(read("before", "uint64"), read("repeat", "uint32")), read("token", "uint64")
+        counts = read("count", "uint32").astype(np.int64)
         pairs = _pair_hash(before, tokens)
-        hashes, counts = _total(pairs, read("count", "uint32").astype(np.int64)[None, :])
-        counts = counts[0]
-        rows = [(PAIR, table["shard"][0].as_py(), hashes.tobytes(), counts.astype(np.int64).tobytes(), len(hashes), _count_of_counts(counts))]
         order = np.argsort(pairs)
-        first = order[_runs(pairs[order])[:-1]]
-        before, tokens, one = before[first], tokens[first], np.ones(len(first), np.int64)
-        none = np.zeros_like(one)
-        kinds = [counts == 1, counts == 2, counts >= 3]
-        as_token = np.stack([counts, one, none, none, none, none])
-        as_context = np.stack([none, none, counts, *(k.astype(np.int64) for k in kinds)])
-        words, stats = _total(np.r_[tokens, before], np.concatenate([as_token, as_context], axis=1))
-        shard = _word_shard(words, bits)
-        order = np.argsort(shard, kind="stable")
-        words, stats, shard = words[order], stats[:, order], shard[order]
-        cuts = _runs(shard)
-        for a, b in zip(cuts, cuts[1:]):
-            rows.append((WORD, int(shard[a]), words[a:b].tobytes(), packed.encode_plain(stats[:, a:b].ravel()), b - a, None))
+        starts = _runs(pairs[order])[:-1]
+        counts, first = np.add.reduceat(counts[order], starts), order[starts]
+        rows = [(PAIR, table["shard"][0].as_py(), pairs[first].tobytes(), counts.tobytes(), len(first), _count_of_counts(counts))]
+        as_token = tokens[first], np.stack([counts, np.ones_like(counts)])
+        as_context = before[first], np.stack([counts, counts == 1, counts == 2, counts >= 3])
+        for keys, stats in (as_token, as_context):
+            words, stats = _total(keys, stats)
+            shard = _word_shard(words, bits)
+            order = np.argsort(shard, kind="stable")
+            words, stats, shard = words[order], stats[:, order], shard[order]
+            cuts = _runs(shard)
+            for a, b in zip(cuts, cuts[1:]):
+                rows.append((WORD, int(shard[a]), words[a:b].tobytes(), packed.encode_plain(stats[:, a:b].ravel()), b - a, None))
         kind, shard, hashes, counts, size, spread = zip(*rows)
         return pa.table(
             {
@@ -165,9 +166,13 @@ def _merge_pairs(bits: int):
 
 def _merge_words(table: pa.Table) -> pa.Table:
     """Of one shard: the statistics of its words."""
-    words = np.concatenate([np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()])
-    stats = np.concatenate([packed.decode_plain(x, "int64").reshape(STATS, -1) for x in table["counts"].to_pylist()], axis=1)
-    words, stats = _total(words, stats)
+    parts = [(np.frombuffer(h, np.uint64), c) for h, c in zip(table["hashes"].to_pylist(), table["counts"].to_pylist())]
+    words = np.unique(np.concatenate([h for h, _ in parts]))
+    stats = np.zeros((STATS, len(words)), np.int64)
+    for part, counts in parts:  # two rows of counts for words as tokens, four for words as contexts
+        counts = packed.decode_plain(counts, "int64").reshape(-1, len(part))
+        first = 0 if len(counts) == 2 else 2
+        stats[first : first + len(counts), np.searchsorted(words, part)] += counts
     return pa.table(
         {
             "kind": pa.array([WORD], pa.int32()),
@@ -188,7 +193,7 @@ def learn_model(docs: DataFrame, scratch: Scratch, text: str = "text", learn: st
     rows = docs.select(F.col(f"`{text}`").alias("text"), (F.col(f"`{learn}`").cast("long") if learn else F.lit(1)).alias("learn"))
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = packed.shard_bits(size // 6, PAIRS_PER_SHARD)
-    pairs = packed.pack_documents(rows, "text", "learn").select("text", "key")
+    pairs = packed.pack_documents(rows, "text", "learn", BLOCK_BYTES).select("text", "key")
     pairs = pairs.mapInArrow(_count_pairs(bits), "shard int, before binary, repeat binary, token binary, count binary")
     counted = scratch.save(pairs.groupBy("shard").applyInArrow(_merge_pairs(bits), SHARD), "pairs")
     words = counted.where(F.col("kind") == WORD).groupBy("shard").applyInArrow(_merge_words, SHARD)
@@ -204,8 +209,8 @@ def learn_model(docs: DataFrame, scratch: Scratch, text: str = "text", learn: st
     return Model(shards, bits, tokens, types, n_pairs, Discounts.of(*pair_spread[:4]), discounts, backoff)
 
 
-def _ask(bits: int):
-    """The distinct words and pairs of each block, by shard."""
+def _ask(bits: int, turn: int):
+    """The distinct words and pairs of each block, by shard, for the shards of one turn."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,6 +227,8 @@ def _ask(bits: int):
                     hashes, shard = hashes[order], shard[order]
                     cuts = _runs(shard)
                     for a, b in zip(cuts, cuts[1:]):
+                        if shard[a] % TURNS != turn:
+                            continue
                         out["kind"].append(kind)
                         out["shard"].append(int(shard[a]))
                         out["hashes"].append(packed.encode_plain(hashes[a:b]))
@@ -313,14 +320,17 @@ def score_documents(docs: DataFrame, text: str = "text", learn: str | None = Non
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     model = learn_model(docs, scratch, text, learn)
-    blocks = scratch.save(packed.pack_documents(docs, text), "blocks")
-    asked = blocks.select("block", "text").mapInArrow(_ask(model.bits), "kind int, shard int, block long, hashes binary")
-    answers = (
-        asked.groupBy("kind", "shard")
-        .cogroup(model.shards.groupBy("kind", "shard"))
-        .applyInArrow(_answer, "block long, kind int, shard int, counts binary")
-    )
-    answers = scratch.save(answers, "answers").groupBy("block").agg(F.collect_list(F.struct("kind", "shard", "counts")).alias("answers"))
+    blocks = scratch.save(packed.pack_documents(docs, text, block_bytes=BLOCK_BYTES), "blocks")
+    turns = []
+    for turn in range(TURNS):
+        asked = blocks.select("block", "text").mapInArrow(_ask(model.bits, turn), "kind int, shard int, block long, hashes binary")
+        found = (
+            asked.groupBy("kind", "shard")
+            .cogroup(model.shards.where(F.col("shard") % TURNS == turn).groupBy("kind", "shard"))
+            .applyInArrow(_answer, "block long, kind int, shard int, counts binary")
+        )
+        turns.append(scratch.save(found, "answers"))
+    answers = reduce(DataFrame.unionByName, turns).groupBy("block").agg(F.collect_list(F.struct("kind", "shard", "counts")).alias("answers"))
     added = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = blocks.select("block", "text", "rest").join(answers, "block").select("text", "rest", "answers")
     scored = scored.mapInArrow(_score(model), packed.row_schema(blocks, added))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 4_000_000
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 BASE = 0x9E3779B97F4A7C15  # an odd multiplier, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
