@@ -50,12 +50,14 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url", f
     Equal URLs fetched at one time are checked once. A capture without a host or a time is in no list. Input
     columns named like the added ones are replaced.
     """
-    captures = captures.drop(*[c for c in ("categories", "blocked") if c not in (url, fetched_at)])
-    visits = captures.select(F.col(f"`{url}`").alias("u"), F.col(f"`{fetched_at}`").alias("t")).where("u is not null and t is not null")
-    keyed = visits.distinct().select("u", "t", F.explode(url_keys(F.col("u"))).alias("pattern"))
+    kept = [f"`{c}`" for c in captures.columns if c not in ("categories", "blocked")]
+    rows = captures.select(F.struct(*kept).alias("capture"), F.col(f"`{url}`").alias("u"), F.col(f"`{fetched_at}`").alias("t"))
+    keyed = rows.where("u is not null and t is not null").select("u", "t").distinct()
+    keyed = keyed.select("u", "t", F.explode(url_keys(F.col("u"))).alias("pattern"))
     active = (F.col("t") >= F.col("listed_from")) & (F.col("listed_until").isNull() | (F.col("t") < F.col("listed_until")))
     found = keyed.join(list_intervals(changes), "pattern").where(active)
     found = found.groupBy("u", "t").agg(F.sort_array(F.collect_set("category")).alias("categories"))
-    joined = captures.join(found, (F.col(f"`{url}`") == F.col("u")) & (F.col(f"`{fetched_at}`") == F.col("t")), "left").drop("u", "t")
     categories = F.coalesce("categories", F.array().cast("array<string>"))
-    return joined.withColumns({"categories": categories, "blocked": F.col("categories").isNotNull()})
+    return rows.join(found, ["u", "t"], "left").select(
+        "capture.*", categories.alias("categories"), F.col("categories").isNotNull().alias("blocked")
+    )

@@ -257,6 +257,9 @@ def test_url_lists_apply_as_of_the_fetch_time(spark):
     assert len(rows) == len(captures)
     assert {r.page_id: r.categories for r in rows if r.blocked} == {2: ["spam"], 4: ["spam"], 6: ["phishing"]}
     assert url_lists.filter_captures(table.limit(0), listed).collect() == []
+    clashing = table.withColumns({c: F.lit("mine") for c in ("u", "t", "pattern", "categories")})
+    rows = url_lists.filter_captures(clashing, listed).collect()
+    assert {r.page_id for r in rows if r.blocked} == {2, 4, 6} and {(r.u, r.t, r.pattern) for r in rows} == {("mine",) * 3}
 
 
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
