@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.operators import gold, graph, owners, quality, ranking, silver, sketches, trends
+from citelake.operators import dated, gold, graph, owners, quality, ranking, silver, sketches, trends
 from citelake.plans import incremental, pipeline
 from citelake.plans.store import LakeStore
 from citelake.session import session_time_zone, work_root
@@ -449,6 +449,37 @@ def person_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.person_identity_clusters(silver_people(spark, base_dir))
 
 
+# Views by the arrival time of batch files
+
+
+def people_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each person's record with its period of validity."""
+    return dated.people_history(silver_people(spark, base_dir), tables.read_batch_files(spark, base_dir))
+
+
+def ticket_bills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticket billed once, to the owner registered at the time."""
+    return dated.ticket_bills(
+        tables.read_tickets(spark, base_dir),
+        silver_automobiles(spark, base_dir),
+        tables.read_batch_files(spark, base_dir),
+        session_time_zone(spark),
+    )
+
+
+def late_file_watermark_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets that each watermark delay would drop, to choose the delay of the ticket streams."""
+    return dated.watermark_loss(
+        silver_tickets(spark, base_dir), tables.read_batch_files(spark, base_dir), session_time_zone(spark)
+    )
+
+
+def load_zipped_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zipped deliveries unpacked and loaded into the bronze tables; one report row per archive member."""
+    archives = tables.read_table(spark, base_dir, "archives").select("archive", "content")
+    return pipeline.load_archives(_store(spark, "load_zipped_batches", base_dir), archives)
+
+
 # Further enforcement views
 
 

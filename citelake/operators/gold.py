@@ -85,13 +85,14 @@ def owner_plate_totals(
     trim_ticket_plates: bool = False,
 ) -> DataFrame:
     """Plate totals attributed to each (vehicle row, person row) pair of the owner join."""
+    return with_owners(plate_totals(silver_tickets, trim_ticket_plates), silver_automobiles, silver_people)
+
+
+def with_owners(totals: DataFrame, silver_automobiles: DataFrame, silver_people: DataFrame) -> DataFrame:
+    """Rows per plate joined to every owner registered for it."""
     vehicles = silver_automobiles.select("license_plate", "person_id")
     people = silver_people.select(F.col("id").alias("person_id"), "full_name")
-    return (
-        plate_totals(silver_tickets, trim_ticket_plates)
-        .join(vehicles, "license_plate", "inner")
-        .join(people, "person_id", "inner")
-    )
+    return totals.join(vehicles, "license_plate", "inner").join(people, "person_id", "inner")
 
 
 def owner_fees(

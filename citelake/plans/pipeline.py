@@ -14,11 +14,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.patterns import entity_of
 from citelake.operators import gold, ranking, silver, trends
 from citelake.plans.store import LakeStore
 from citelake.sources import automobiles_xml, people_csv, tickets_json
-from citelake.sources.landing import select_landing
+from citelake.sources.landing import select_landing, unpack_archives
 from citelake.sources.tables import BRONZE_SCHEMAS
+from citelake.sources.validate import validate_landing_files
 
 BRONZE, SILVER, GOLD, ANSWERS, QUARANTINE = "bronze", "silver", "gold", "answers", "quarantine"
 ENTITIES = ("people", "automobiles", "speeding_tickets")
@@ -110,6 +112,24 @@ def refresh_bronze(store: LakeStore, landing_files: DataFrame, loaded: dict[str,
     return _report(store.spark, [tuple(r[c] for c in cols) for r in reports], BRONZE_REPORT_SCHEMA)
 
 
+def load_archives(store: LakeStore, archives: DataFrame) -> DataFrame:
+    """Unpack zipped deliveries into a landing table and rebuild the bronze tables from it.
+
+    One row per archive member: archive, member, entity, status (loaded, skipped or corrupt) and records loaded.
+    """
+    store.write(unpack_archives(archives), "landing", "members")
+    members = store.read("landing", "members")
+    files = members.where("file_name is not null").select("file_name", "body")
+    refresh_bronze(store, files)
+    checked = validate_landing_files(files).withColumnRenamed("status", "found")
+    status = F.coalesce("problem", F.when(F.col("found") == "corrupt", F.lit("corrupt")).otherwise("loaded"))
+    named = entity_of(F.substring_index("member", "/", -1))
+    entity = F.when(F.col("problem").isNull() | (F.col("problem") == "corrupt"), named)
+    return members.drop("body").join(checked.drop("entity"), "file_name", "left").select(
+        "archive", "member", entity.alias("entity"), status.alias("status"), F.coalesce("records", F.lit(0)).cast("long").alias("records")
+    )
+
+
 # Silver
 
 _CLEANERS = {

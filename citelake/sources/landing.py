@@ -180,3 +180,51 @@ def read_landing(spark: SparkSession, folder: str, include_archives: bool = True
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+ARCHIVE_FOLDER = "citation_data/"
+MEMBER_SCHEMA = "archive string, member string, file_name string, body string, problem string"
+
+
+def unpack_archives(archives: DataFrame, folder: str = ARCHIVE_FOLDER) -> DataFrame:
+    """The members of zip archives given as (archive, content): archive, member, file_name, body, problem.
+
+    Batch files lying directly in ``folder`` get a file_name, unique over all archives, and their text as
+    body. Other members have the problem 'skipped', and members that cannot be read as UTF-8 text 'corrupt'.
+    An archive that is no complete zip gives one corrupt row without a member. If a path occurs twice in an
+    archive, its last copy counts. Each member is handed on before the next one is read.
+    """
+    regexes = [entity_regex(glob).replace("\\z", "\\Z") for glob in ENTITY_PATTERNS.values()]
+
+    def unpack(batches):
+        import io
+        import re
+        import zipfile
+        import zlib
+
+        import pandas as pd
+
+        def members(archive, content):
+            try:
+                opened = zipfile.ZipFile(io.BytesIO(content))
+            except zipfile.BadZipFile:
+                yield archive, None, None, None, "corrupt"
+                return
+            for path, info in {i.filename: i for i in opened.infolist() if not i.is_dir()}.items():
+                name = path.removeprefix(folder)
+                if not path.startswith(folder) or not any(re.match(r, name) for r in regexes):
+                    yield archive, path, None, None, "skipped"
+                    continue
+                try:
+                    body = opened.read(info).decode("utf-8")
+                except (UnicodeDecodeError, zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                    yield archive, path, None, None, "corrupt"
+                    continue
+                yield archive, path, f"zip:{archive.replace('/', ':')}:{name}", body, None
+
+        for pdf in batches:
+            for archive, content in zip(pdf["archive"], pdf["content"]):
+                for row in members(archive, content):
+                    yield pd.DataFrame([row], columns=["archive", "member", "file_name", "body", "problem"])
+
+    return archives.select("archive", "content").mapInPandas(unpack, MEMBER_SCHEMA)

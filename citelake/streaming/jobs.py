@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import jobs
+from citelake.operators import gold
 from citelake.plans.store import LakeStore
 from citelake.session import work_root
 from citelake.sources import tables
@@ -107,22 +108,22 @@ def stream_officer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_owner_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-owner tickets and total fees kept current over the ticket stream and static vehicles and people.
 
-    The number of owners grows with the data, so each micro-batch writes only
-    the owners it changed (update mode); the current totals are the latest
-    values recorded per owner.
+    The stream keeps totals per plate and writes those that a micro-batch changed (update mode). Vehicles
+    and people join the latest totals when the result is read, so no join sees single tickets.
     """
-    root = _root(spark, "owner_fees_updates", base_dir)
+    root = _root(spark, "plate_fees_updates", base_dir)
     out = os.path.join(root, "updates")
-    agg = st.owner_fees_stream(
-        _ticket_stream(spark, base_dir), jobs.silver_automobiles(spark, base_dir), jobs.silver_people(spark, base_dir)
-    ).withColumn("owner", F.struct("person_id", "full_name"))
+    agg = st.plate_fees_stream(_ticket_stream(spark, base_dir))
     st.run_to_end(st.updates_to_table(agg, out, os.path.join(root, "_checkpoint")))
     try:
-        latest = st.latest_updates(spark, out, "owner")
+        latest = st.latest_updates(spark, out, "license_plate")
     except AnalysisException:
         # No micro-batch recorded an update: the ticket stream was empty.
-        return spark.createDataFrame([], agg.drop("owner").schema)
-    return latest.select("owner.person_id", "owner.full_name", "tickets", "total_fees_paid")
+        latest = spark.createDataFrame([], agg.schema)
+    owned = gold.with_owners(latest, jobs.silver_automobiles(spark, base_dir), jobs.silver_people(spark, base_dir))
+    return owned.groupBy("person_id", "full_name").agg(
+        F.sum("tickets").alias("tickets"), F.sum("total_fees").alias("total_fees_paid")
+    )
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -149,11 +149,10 @@ def officer_counts_stream(tickets: DataFrame, silver_people: DataFrame) -> DataF
     )
 
 
-def owner_fees_stream(tickets: DataFrame, silver_automobiles: DataFrame, silver_people: DataFrame) -> DataFrame:
-    """Running tickets and fees per owner: the cleaned stream joined to static vehicles and people."""
-    owners = gold.ticket_owners(silver.clean_tickets(tickets), silver_automobiles, silver_people)
-    return owners.groupBy("person_id", "full_name").agg(
-        F.count(F.lit(1)).alias("tickets"), F.sum("ticket_fee").cast("long").alias("total_fees_paid")
+def plate_fees_stream(tickets: DataFrame) -> DataFrame:
+    """Running tickets and fees per plate: summed before the shuffle, so a hot plate is one row per task."""
+    return silver.clean_tickets(tickets).groupBy("license_plate").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("ticket_fee").cast("long").alias("total_fees")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from citelake import jobs
-from citelake.operators import gold, owners, quality, ranking, silver, trends
+from citelake.operators import dated, gold, owners, quality, ranking, silver, trends
 from citelake.sources import landing
 from compare import assert_same_rows
 
@@ -59,6 +59,8 @@ CASES = {
     "select_batch_files": (jobs.select_batch_files, landing.SELECT_BATCH_FILES_SQL),
     "file_census": (jobs.file_census, landing.FILE_CENSUS_SQL),
     "archive_members": (jobs.archive_members, landing.ARCHIVE_MEMBERS_SQL),
+    "people_history": (jobs.people_history, dated.PEOPLE_HISTORY_SQL),
+    "late_file_watermark_loss": (jobs.late_file_watermark_loss, dated.WATERMARK_LOSS_SQL),
     "officer_zone_mix": (jobs.officer_zone_mix, gold.OFFICER_ZONE_MIX_SQL),
     "active_officers_by_month": (jobs.active_officers_by_month, gold.ACTIVE_OFFICERS_BY_MONTH_SQL),
     "owner_fee_histogram": (jobs.owner_fee_histogram, gold.OWNER_FEE_HISTOGRAM_SQL),
