@@ -27,7 +27,7 @@ from citelake.llm import packed
 
 SPACE_MARK = "▁"
 SLOT_BITS = 22
-BLOCK_BYTES = 3_000_000  # the lattice of a block takes about a hundred times its size
+BLOCK_BYTES = 500_000  # the lattice of a block takes some two hundred times its size
 
 
 class Vocabulary(NamedTuple):
