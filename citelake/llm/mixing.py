@@ -1,7 +1,7 @@
 """Sampling a corpus to a target mix of sources, languages and topics.
 
-Tokens are summed for every combination of the categories that the targets name; all other categories of
-a column count as one. Iterative proportional fitting then scales the table of sums until each column has
+Tokens are summed for every combination of the categories that the targets name or that exceed a column's
+cap; all other categories of a column count as one. Iterative proportional fitting then scales the table of sums until each column has
 its target shares. The ratio of fitted to present tokens is a document's weight, and documents are kept
 with a probability proportional to it, so the expected tokens of the sample have all target shares at once.
 """
@@ -66,42 +66,70 @@ def rake(present: np.ndarray, shares: list[np.ndarray], tolerance: float = 1e-9,
     return fitted
 
 
+def _cell(value: Column, named: Mapping[str, float]) -> Column:
+    """The place of a value among the named ones; all others, null among them, share the place after these."""
+    return F.coalesce(*[F.when(value == name, F.lit(i)) for i, name in enumerate(named)], F.lit(len(named)))
+
+
+def _chances(sums: DataFrame, targets: Mapping[str, Mapping[str, float]], marks: list[str]) -> tuple[np.ndarray, float]:
+    """The sampling probability of every combination of categories, and the tokens to expect in the sample."""
+    present = np.zeros([len(named) + 1 for named in targets.values()])
+    cells = [_cell(F.col(m), named).alias(m) for m, named in zip(marks, targets.values())]
+    for row in sums.select(*cells, "n").groupBy(*marks).agg(F.sum("n")).collect():  # at most one row for each combination
+        present[tuple(row[:-1])] = row[-1] or 0
+    shares = [np.array([*named.values(), max(0.0, 1 - sum(named.values()))]) for named in targets.values()]
+    weight = np.divide(rake(present, shares), present, out=np.zeros_like(present), where=present > 0)
+    chance = weight / max(weight.max(initial=0), 1e-300)
+    return chance, float((chance * present).sum())
+
+
 def sample_to_targets(
     docs: DataFrame,
     targets: Mapping[str, Mapping[str, float]],
     key: str = "doc_id",
     text: str = "text",
     seed: int = 0,
+    caps: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """A sample of ``docs`` whose tokens have the target shares of every column in ``targets``, plus sampling_probability.
 
-    Shares that a column's targets leave open go to its other categories together, null among them. The
-    combination in shortest supply is kept whole and the rest thinned to match. A document's draw depends on
-    its key, its text and the seed, so equal rows share their fate. Texts without words weigh nothing and are
-    kept like the rest of their combination; one without any tokens is left out. An input column named
-    sampling_probability is replaced.
+    Shares that a column's targets leave open go to its other categories together, null among them. ``caps``
+    gives columns the largest share that any one category may have: those that would exceed it in the sample
+    get it as their target, and the others keep their proportions. Where a column has too few categories for
+    its cap, they get equal shares; null has no cap. The combination in shortest supply is kept whole and the
+    rest thinned to match. A document's draw depends on its key, its text and the seed, so equal rows share
+    their fate. Texts without words weigh nothing and are kept like the rest of their combination; one without
+    any tokens is left out. An input column named sampling_probability is replaced.
     """
-    names = list(targets)
-    levels = [[*targets[c], OTHER] for c in names]
-    cells = [F.when(F.col(f"`{c}`").isin(*targets[c]), F.col(f"`{c}`")).otherwise(OTHER).alias(f"_mix_{i}") for i, c in enumerate(names)]
-    marks = [f"_mix_{i}" for i in range(len(names))]
+    caps = caps or {}
+    targets = {c: dict(targets.get(c, {})) for c in [*targets, *(c for c in caps if c not in targets)]}
+    marks = [f"_mix_{i}" for i in range(len(targets))]
     tokens = F.size(F.filter(F.split(F.col(f"`{text}`"), WORDS), lambda w: w != ""))
-    sums = docs.select(*cells, F.greatest(tokens, F.lit(0)).alias("n")).groupBy(*marks).agg(F.sum("n").alias("n"))
-
-    present = np.zeros([len(level) for level in levels])
-    for row in sums.collect():  # at most one row for each combination of named categories
-        present[tuple(level.index(v) for level, v in zip(levels, row))] = row["n"] or 0
-    shares = []
-    for level, column in zip(levels, names):
-        named = np.array([targets[column].get(c, 0.0) for c in level])
-        named[-1] += max(0.0, 1 - named.sum())
-        shares.append(named)
-    weight = np.divide(rake(present, shares), present, out=np.zeros_like(present), where=present > 0)
-    chance = weight / max(weight.max(initial=0), 1e-300)
-    rows = [(*(level[i] for level, i in zip(levels, place)), float(chance[place])) for place in np.ndindex(*chance.shape)]
-    schema = ", ".join([*(f"{m} string" for m in marks), "sampling_probability double"])
-    table = docs.sparkSession.createDataFrame(rows, schema)
+    values = [F.col(f"`{c}`") if c in caps else F.when(F.col(f"`{c}`").isin(*named), F.col(f"`{c}`")) for c, named in targets.items()]
+    values = [v.alias(m) for v, m in zip(values, marks)]
+    sums = docs.select(*values, F.greatest(tokens, F.lit(0)).alias("n")).groupBy(*marks).agg(F.sum("n").alias("n")).persist()
+
+    def with_chance(rows: DataFrame, columns: list[Column]) -> DataFrame:
+        """``rows`` with the sampling probability of the categories in ``columns``."""
+        table = [(*map(int, place), float(chance[place])) for place in np.ndindex(*chance.shape)]
+        cells = [f"_cell_{i}" for i in range(len(marks))]
+        schema = ", ".join([*(f"{c} int" for c in cells), "sampling_probability double"])
+        placed = rows.select("*", *[_cell(v, named).alias(c) for v, named, c in zip(columns, targets.values(), cells)])
+        return placed.join(F.broadcast(docs.sparkSession.createDataFrame(table, schema)), cells).drop(*cells)
+
+    above = True
+    while above:
+        chance, expected = _chances(sums, targets, marks)
+        above = []
+        for column, mark in zip(targets, marks):
+            if column in caps and not above:
+                share = F.sum(F.col("n") * F.col("sampling_probability")) / F.lit(max(expected, 1e-300))
+                shares = with_chance(sums, [F.col(m) for m in marks]).where(F.col(mark).isNotNull()).groupBy(mark).agg(share.alias("share"))
+                large = shares.where(F.col("share") > caps[column] + 1e-6).collect()  # fewer than 1 / cap
+                above = sorted(row[0] for row in large if row[0] not in targets[column])
+                targets[column].update(dict.fromkeys(above, caps[column]))
+    sums.unpersist()
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`")), 11) * F.lit(2.0**-53)
     docs = docs.drop("sampling_probability")
-    return docs.select("*", *cells).join(F.broadcast(table), marks).where(draw < F.col("sampling_probability")).drop(*marks)
+    return with_chance(docs, [F.col(f"`{c}`") for c in targets]).where(draw < F.col("sampling_probability"))

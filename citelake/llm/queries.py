@@ -81,15 +81,20 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
-#: No source above 15 % of the tokens, a little less English, and topics about as they are.
+#: A little less English, and topics about as they are.
 MIX_TARGETS = {
-    "source": {"src0": 0.15},
     "lang": {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12},
     "topic": {"law": 0.03, "technology": 0.02},
 }
+#: No source above 15 % of the tokens.
+MIX_CAPS = {"source": 0.15}
+
+
+def sample_mix(docs: DataFrame) -> DataFrame:
+    """Documents sampled to the target mix, with their topic and sampling probability."""
+    return mixing.sample_to_targets(docs.withColumn("topic", mixing.topic_of(F.col("text"))), MIX_TARGETS, caps=MIX_CAPS)
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents sampled to the target mix, with their categories and sampling probabilities."""
-    docs = table(spark, data_dir, "documents").withColumn("topic", mixing.topic_of(F.col("text")))
-    return mixing.sample_to_targets(docs, MIX_TARGETS).select("doc_id", "source", "lang", "topic", "sampling_probability")
+    return sample_mix(table(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "sampling_probability")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.llm import mixing, near_duplicates, passages, pieces, quality_rules
-from citelake.llm.queries import MIX_TARGETS, table
+from citelake.llm import near_duplicates, passages, pieces, quality_rules
+from citelake.llm.queries import sample_mix, table
 from citelake.scratch import Scratch
 
 
@@ -29,8 +29,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def sample_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    with_topic = docs.withColumn("topic", mixing.topic_of(F.col("text")))
-    return mixing.sample_to_targets(with_topic, MIX_TARGETS).select(docs.columns)
+    return sample_mix(docs).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
