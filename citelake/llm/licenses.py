@@ -38,6 +38,7 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("All-Rights-Reserved", "All rights reserved."),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -45,8 +46,6 @@ TEMPLATES = (
         "conditions and the following disclaimer.",
     ),
 )
-#: A notice holds one of these; texts without them are not aligned.
-LICENSE_WORD = r"(?i)licen[sc]|permission|redistribut"
 WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
 COMMON = set("a above and any are as by for in is it of or that the this to under with you work".split())
 
@@ -104,6 +103,12 @@ def patience_align(text: list[str], template: list[str]) -> list[tuple[int, int]
 
 def find_licenses(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = 0.8) -> list[tuple]:
     """(license, coverage, first_char, end_char) of every notice; of overlapping ones the best covered, then longest."""
+    lower = text.lower()
+    models = [(name, template, WORD.findall(template.lower())) for name, template in templates]
+    # Only templates of which the text holds enough words anywhere can reach the coverage.
+    templates = tuple((name, template) for name, template, model in models if sum(w in lower for w in model) >= coverage * len(model))
+    if not templates:
+        return []
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
     wanted = {w for _, t in templates for w in WORD.findall(t.lower())} - COMMON
@@ -146,5 +151,4 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Rows are scanned one by one. An input column named licenses is replaced.
     """
-    body = F.col(f"`{text}`")
-    return docs.withColumn("licenses", licenses_in(F.when(body.rlike(LICENSE_WORD), body)))
+    return docs.withColumn("licenses", licenses_in(F.col(f"`{text}`")))
