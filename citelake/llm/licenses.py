@@ -2,7 +2,8 @@
 
 A text and a template are anchored on the words that each holds exactly once; the longest run of anchors
 in the same order is kept, and the gaps between them are aligned the same way. Coverage is the share of
-the template's words that get aligned. Long texts are first narrowed down: each distinctive template word
+the template's words that get aligned; the words that identify a license, its name and version, must all be
+among them. Long texts are first narrowed down: each distinctive template word
 in the text implies where the notice would start, and only stretches that several words agree on are aligned.
 """
 
@@ -11,15 +12,18 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-# Notices as authors write them, and the opening paragraphs of full licenses.
+# Notices as authors write them, and the opening paragraphs of full licenses: name, text, and the phrases that tell
+# the license from others.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the MIT License.", "MIT"),
+    ("BSD", "Released under the BSD License.", "BSD"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -27,17 +31,21 @@ TEMPLATES = (
         "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
         "permit persons to whom the Software is furnished to do so, subject to the following conditions",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache", "2.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "GNU General Public", "3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "GNU General Public", "2"),
     (
         "GPL",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation",
+        "GNU General Public",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0.", "CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", "CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0.", "CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0.", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0.", "CC BY-NC-ND 4.0"),
     ("All-Rights-Reserved", "All rights reserved."),
     (
         "BSD",
@@ -46,7 +54,10 @@ TEMPLATES = (
         "conditions and the following disclaimer.",
     ),
 )
-WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
+WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+VERSION = re.compile(r"v?(\d+)(?:\.0)*")
+#: Words that may stand inside an identifying phrase.
+BETWEEN = {"license", "licence", "version", "v"}
 COMMON = set("a above and any are as by for in is it of or that the this to under with you work".split())
 
 FOUND = ArrayType(
@@ -101,24 +112,49 @@ def patience_align(text: list[str], template: list[str]) -> list[tuple[int, int]
     return sorted(pairs)
 
 
-def find_licenses(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = 0.8) -> list[tuple]:
+def _word(word: str) -> str:
+    """Lower case, and versions like 3, v3 and 3.0 alike."""
+    word = word.lower()
+    version = VERSION.fullmatch(word)
+    return version[1] if version else word
+
+
+@lru_cache
+def _models(templates: tuple[tuple[str, ...], ...]) -> list[tuple[str, list[str], list[list[str]]]]:
+    """Name, words and identifying phrases of each template."""
+    split = lambda text: [_word(w) for w in WORD.findall(text)]
+    return [(name, split(template), [split(p) for p in phrases]) for name, template, *phrases in templates]
+
+
+def _identified(words: list[str], model: list[str], phrases: list[list[str]], pairs: list[tuple[int, int]]) -> bool:
+    """Whether every phrase is aligned as a whole, without words in it that would name another license."""
+    at = {j: i for i, j in pairs}
+    for phrase in phrases:
+        first = next(j for j in range(len(model)) if model[j : j + len(phrase)] == phrase)
+        places = [at.get(j) for j in range(first, first + len(phrase))]
+        if None in places or not BETWEEN.issuperset(words[i] for i in range(places[0], places[-1]) if i not in places):
+            return False
+    return True
+
+
+def find_licenses(text: str, templates: tuple[tuple[str, ...], ...] = TEMPLATES, coverage: float = 0.8) -> list[tuple]:
     """(license, coverage, first_char, end_char) of every notice; of overlapping ones the best covered, then longest."""
+    models = _models(templates)
     lower = text.lower()
-    models = [(name, template, WORD.findall(template.lower())) for name, template in templates]
+    held = {w for w in {w for _, model, _ in models for w in model} if w in lower}
     # Only templates of which the text holds enough words anywhere can reach the coverage.
-    templates = tuple((name, template) for name, template, model in models if sum(w in lower for w in model) >= coverage * len(model))
-    if not templates:
+    models = [m for m in models if sum(w in held for w in m[1]) >= coverage * len(m[1]) and all(held.issuperset(p) for p in m[2])]
+    if not models:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
-    words = [text[a:b].lower() for a, b in spans]
-    wanted = {w for _, t in templates for w in WORD.findall(t.lower())} - COMMON
+    words = [_word(text[a:b]) for a, b in spans]
+    wanted = {w for _, model, _ in models for w in model} - COMMON
     places = defaultdict(list)
     for i, word in enumerate(words):
         if word in wanted:
             places[word].append(i)
     hits = []
-    for name, template in templates:
-        model = WORD.findall(template.lower())
+    for name, model, phrases in models:
         starts = sorted(i - j for j, w in enumerate(model) if w in places for i in places[w])
         slack = 2 + len(model) // 4
         needed = (len(set(model) - COMMON) + 2) // 3
@@ -129,8 +165,9 @@ def find_licenses(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                 b += 1
             if b - a >= needed:
                 low = max(0, starts[a] - slack)
-                pairs = patience_align(words[low : starts[b - 1] + len(model) + slack], model)
-                if pairs and len(pairs) >= coverage * len(model):
+                near = words[low : max(0, starts[b - 1] + len(model) + slack)]
+                pairs = patience_align(near, model)
+                if pairs and len(pairs) >= coverage * len(model) and _identified(near, model, phrases, pairs):
                     hits.append((len(pairs) / len(model), len(pairs), low + pairs[0][0], low + pairs[-1][0], name))
             a = b
     taken, out = set(), []

@@ -9,6 +9,15 @@ from citelake.llm import licenses
 NOTICES = [
     ("All rights reserved.", ["All-Rights-Reserved"]),
     ("It is available under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Released under the BSD License.", ["BSD"]),
+    ("Released under the ISC License.", []),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY 3.0.", []),
+    ("Licensed under the Apache License, Version 1.1.", []),
+    ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.0.", ["GPL-3.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", []),
 ]
 
 
