@@ -3,7 +3,9 @@
 Every element gets its characters per tag, lowered where the characters stand in links. The element
 whose children's densities sum highest holds the article. The smallest density on the way from it up to
 the body is the threshold that neighbouring parts must reach to belong to the article as well. Elements
-that never hold article text (scripts, forms, menus, adverts, comments and so on) are left out first.
+that never hold article text (scripts, forms, menus and so on) are left out first. Names such as "comments"
+only lower the density of an element: an article marked as such keeps all its parts, and where its bounds
+are found by density, named parts stay if they are dense enough even so.
 """
 
 from __future__ import annotations
@@ -24,16 +26,18 @@ BLOCKS = set(
 )
 INLINE_FORMAT = set("a b big code em font i s small span strong sub sup u".split())
 SKIPPED = set(
-    "aside audio button canvas dialog embed footer form head iframe input math menu nav noscript object script select style "
+    "aside audio button canvas dialog embed footer form head iframe input menu nav noscript object script select style "
     "svg template textarea title video".split()
 )
-#: Words in class, id or role that mark parts around an article.
+#: Whole names in class, id or role that mark parts around an article.
 SKIPPED_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo promoted recommended related reply replies respond search share sharing sidebar signup social "
+    "contentinfo cookie cookie-banner cookie-consent cookie-notice cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo promoted recommended related related-articles related-posts reply replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+NAMED_WEIGHT = 0.1
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An open element of the first kind ends where one of the second kind starts.
 ENDS = {
     "p": BLOCKS - {"body", "html"},
@@ -49,13 +53,14 @@ SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "named", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "spread")
+    __slots__ = ("tag", "parent", "parts", "named", "skipped", "weight", "chars", "tags", "link_chars", "link_tags", "density", "spread")
 
     def __init__(self, tag: str, parent: Element | None, named: bool = False, skipped: bool = False):
         self.tag, self.parent, self.named, self.skipped = tag, parent, named, skipped
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.spread = 0.0
+        self.weight = 1.0
 
 
 class TreeBuilder(HTMLParser):
@@ -77,8 +82,8 @@ class TreeBuilder(HTMLParser):
         named = hidden = False
         if attributes and tag != "a":
             values = dict(attributes)
-            names = re.split(r"[^a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
-            named = not SKIPPED_NAMES.isdisjoint(names)
+            names = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split()
+            named = tag not in HEADINGS and not SKIPPED_NAMES.isdisjoint(names)
             hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style") or "") is not None
         element = Element(tag, self.at, named, hidden or tag in SKIPPED)
         self.at.parts.append(element)
@@ -119,14 +124,15 @@ def _measure(elements: list[Element]) -> None:
             e.named = False  # a name like "with-sidebar" on what surrounds the article says nothing
     for e in elements:
         inside = e.parent is not None and e.parent.tag in ("article", "main", "section")
-        e.skipped = e.skipped or e.named or (e.tag == "header" and not inside) or (e.parent is not None and e.parent.skipped)
+        e.skipped = e.skipped or (e.tag == "header" and not inside) or (e.parent is not None and e.parent.skipped)
+        e.weight = NAMED_WEIGHT if e.named else e.parent.weight if e.parent else 1.0
     for e in reversed(elements):
         if e.skipped:
             continue
         e.chars += sum(len(p.strip()) for p in e.parts if isinstance(p, str))
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.tags + 1
-        if e.parent:
+        if e.parent and not e.named:
             e.parent.chars += e.chars
             e.parent.tags += e.tags + 1
             e.parent.link_chars += e.link_chars
@@ -138,8 +144,8 @@ def _measure(elements: list[Element]) -> None:
             continue
         tags, link_chars, link_tags = max(1, e.tags), max(1, e.link_chars), max(1, e.link_tags)
         base = math.log(e.chars / max(1, e.chars - e.link_chars) * e.link_chars + linked * e.chars + math.e)
-        e.density = e.chars / tags * max(0.0, math.log(e.chars / link_chars * tags / link_tags + 1) / math.log(base + 1))
-        if e.parent:
+        e.density = e.weight * e.chars / tags * max(0.0, math.log(e.chars / link_chars * tags / link_tags + 1) / math.log(base + 1))
+        if e.parent and not e.named:
             e.parent.spread += e.density
 
 
@@ -173,7 +179,9 @@ def extract_main_text(html: str | None) -> str:
             blocks.append(text)
         words.clear()
 
-    todo: list[Element | str | None] = [_choose(builder.elements)]
+    article = _choose(builder.elements)
+    marked = article.tag in ("article", "main")
+    todo: list[Element | str | None] = [article]
     while todo:
         part = todo.pop()
         if part is None:
@@ -182,7 +190,7 @@ def extract_main_text(html: str | None) -> str:
             words.append(part)
         elif part.tag == "br":
             words.append(" ")
-        elif not part.skipped:
+        elif not part.skipped and (marked or not part.named or part.density >= article.density):
             if part.tag in BLOCKS:
                 finish()
                 todo.append(None)
