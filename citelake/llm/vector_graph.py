@@ -77,6 +77,28 @@ def prune(unit: np.ndarray, node: np.ndarray, candidates: np.ndarray, degree: in
     return kept
 
 
+def add_back_edges(unit: np.ndarray, graph: np.ndarray, batch: np.ndarray, slack: float) -> None:
+    """Give each neighbour of the batch's nodes an edge back, and prune it again.
+
+    Nodes with many new edges take them in several rounds, so that all are considered in bounded memory.
+    """
+    degree = graph.shape[1]
+    source, target = np.repeat(batch, degree), graph[batch].ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    sort = np.argsort(target, kind="stable")
+    source, target = source[sort], target[sort]
+    ends, starts, counts = np.unique(target, return_index=True, return_counts=True)
+    place = np.arange(len(target)) - np.repeat(starts, counts)
+    most = int(counts.max(initial=0))
+    for first in range(0, most, 4 * degree):
+        open_ends = counts > first
+        back = np.full((int(open_ends.sum()), min(most - first, 4 * degree)), -1)
+        now = (place >= first) & (place < first + back.shape[1])
+        back[np.repeat(np.cumsum(open_ends) - 1, counts)[now], place[now] - first] = source[now]
+        nodes = ends[open_ends]
+        graph[nodes] = prune(unit, nodes, _unique_rows(np.concatenate([graph[nodes], back], axis=1)), degree, slack)
+
+
 def build_graph(unit: np.ndarray, degree: int = 24, width: int = 48, slack: float = 1.2) -> tuple[np.ndarray, int]:
     """The pruned graph over unit vectors and its entry node; two passes, the second with the relaxed pruning."""
     n = len(unit)
@@ -89,17 +111,7 @@ def build_graph(unit: np.ndarray, degree: int = 24, width: int = 48, slack: floa
             batch = order[a : a + BATCH]
             seen, _ = beam_search(unit, graph, entry, unit[batch], width)
             graph[batch] = prune(unit, batch, np.concatenate([seen, graph[batch]], axis=1), degree, relaxed)
-            # Each new neighbour gets an edge back, and is pruned again if that is one too many.
-            source, target = np.repeat(batch, degree), graph[batch].ravel()
-            source, target = source[target >= 0], target[target >= 0]
-            sort = np.argsort(target, kind="stable")
-            source, target = source[sort], target[sort]
-            ends, starts, counts = np.unique(target, return_index=True, return_counts=True)
-            place = np.arange(len(target)) - np.repeat(starts, counts)
-            back = np.full((len(ends), min(int(counts.max(initial=0)), 4 * degree)), -1)
-            fits = place < back.shape[1]
-            back[np.repeat(np.arange(len(ends)), counts)[fits], place[fits]] = source[fits]
-            graph[ends] = prune(unit, ends, _unique_rows(np.concatenate([graph[ends], back], axis=1)), degree, relaxed)
+            add_back_edges(unit, graph, batch, relaxed)
     return graph, entry
 
 
