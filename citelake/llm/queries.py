@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.llm import (
+    fill_middle,
     language_model,
     licenses,
     main_text,
@@ -14,6 +15,7 @@ from citelake.llm import (
     passages,
     pieces,
     quality_rules,
+    secret_scan,
     vector_graph,
 )
 
@@ -98,3 +100,29 @@ def sample_mix(docs: DataFrame) -> DataFrame:
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents sampled to the target mix, with their categories and sampling probabilities."""
     return sample_mix(table(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "sampling_probability")
+
+
+def gap_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its lines are cut and ordered for gap filling, with digests of the new and the restored text."""
+    rows = fill_middle.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_middle.original_text(F.col("fim_text"), F.col("form"))
+    return rows.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the secrets in its text, those of known formats counted, with a digest of their places."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = secret_scan.learn_model(secret_scan.labelled_strings(docs))
+    rows = secret_scan.scan_secrets(docs, model)
+    kinds = [f.kind for f in secret_scan.FORMATS]
+    counts = [F.size(secret_scan.of_kinds(F.col("secrets"), (kind,))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    known = secret_scan.spans_text(secret_scan.of_kinds(F.col("secrets"), tuple(kinds)))
+    return rows.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), secret_scan.spans_text(F.col("secrets")).alias("spans"))

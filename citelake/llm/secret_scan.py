@@ -62,7 +62,7 @@ def labelled_strings(docs: DataFrame, text: str = "text", sample_documents: int
     words = F.regexp_extract_all(body, F.lit(r"\b[A-Za-z]{2,}\b"), F.lit(0))
     pairs = docs.where(F.pmod(F.xxhash64(body), F.lit(every)) == 0).select(words.alias("words"))
     pairs = pairs.select(F.explode(F.arrays_zip("words", F.expr("slice(words, 2, size(words))").alias("next"))).alias("pair"))
-    pairs = pairs.select(F.col("pair.words").alias("a"), F.coalesce("pair.next", F.lit("id")).alias("b")).distinct()
+    pairs = pairs.groupBy(F.col("pair.words").alias("a")).agg(F.min(F.coalesce("pair.next", F.lit("id"))).alias("b"))
     digest = F.unhex(F.sha2(F.concat("a", "b"), 256))
     base64 = F.base64(digest)
     number = F.pmod(F.xxhash64("a", "b"), F.lit(100)).cast("string")
@@ -180,7 +180,10 @@ def _named(spans: Column, place: int, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
-def spans_text(secrets: Column, kinds: tuple[str, ...] | None = None) -> Column:
-    """Secrets as kind:start:end, joined by commas; ``kinds`` narrows them."""
-    chosen = F.filter(secrets, lambda s: s["kind"].isin(*kinds)) if kinds else secrets
-    return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def of_kinds(secrets: Column, kinds: tuple[str, ...]) -> Column:
+    return F.filter(secrets, lambda s: s["kind"].isin(*kinds))
+
+
+def spans_text(secrets: Column) -> Column:
+    """Secrets as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
