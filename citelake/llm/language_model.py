@@ -88,27 +88,23 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 def _count_pairs(bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                learn = packed.unpack_column(batch.column("key"), row).to_numpy(zero_copy_only=False) == 1
-                before, tokens, _ = _tokens(packed.unpack_column(batch.column("text"), row).filter(pa.array(learn)))
-                _, at, counts = np.unique(_pair_hash(before, tokens), return_index=True, return_counts=True)
-                before, tokens = before[at], tokens[at]
-                shard = _pair_shard(before, tokens, bits)
-                order = np.lexsort((before, shard))
-                before, tokens, counts, shard = before[order], tokens[order], counts[order], shard[order]
-                out = {"shard": [], "before": [], "repeat": [], "token": [], "count": []}
-                cuts = _runs(shard)
-                for a, b in zip(cuts, cuts[1:]):
-                    runs = _runs(before[a:b])
-                    out["shard"].append(int(shard[a]))
-                    out["before"].append(packed.encode_plain(before[a:b][runs[:-1]]))
-                    out["repeat"].append(packed.encode_plain(np.diff(runs).astype(np.uint32)))
-                    out["token"].append(packed.encode_plain(tokens[a:b]))
-                    out["count"].append(packed.encode_plain(counts[a:b].astype(np.uint32)))
-                yield pa.RecordBatch.from_pydict(
-                    {k: pa.array(v, pa.int32() if k == "shard" else pa.binary()) for k, v in out.items()}
-                )
+        for part in packed.slices(batches, BLOCK_BYTES):
+            before, tokens, _ = _tokens(part.column("text"))
+            _, at, counts = np.unique(_pair_hash(before, tokens), return_index=True, return_counts=True)
+            before, tokens = before[at], tokens[at]
+            shard = _pair_shard(before, tokens, bits)
+            order = np.lexsort((before, shard))
+            before, tokens, counts, shard = before[order], tokens[order], counts[order], shard[order]
+            out = {"shard": [], "before": [], "repeat": [], "token": [], "count": []}
+            cuts = _runs(shard)
+            for a, b in zip(cuts, cuts[1:]):
+                runs = _runs(before[a:b])
+                out["shard"].append(int(shard[a]))
+                out["before"].append(packed.encode_plain(before[a:b][runs[:-1]]))
+                out["repeat"].append(packed.encode_plain(np.diff(runs).astype(np.uint32)))
+                out["token"].append(packed.encode_plain(tokens[a:b]))
+                out["count"].append(packed.encode_plain(counts[a:b].astype(np.uint32)))
+            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int32() if k == "shard" else pa.binary()) for k, v in out.items()})
 
     return count
 
@@ -190,11 +186,10 @@ SHARD = "kind int, shard int, hashes binary, counts binary, size long, spread ar
 
 def learn_model(docs: DataFrame, scratch: Scratch, text: str = "text", learn: str | None = None) -> Model:
     """Count the model over all texts, or over those whose column ``learn`` is true."""
-    rows = docs.select(F.col(f"`{text}`").alias("text"), (F.col(f"`{learn}`").cast("long") if learn else F.lit(1)).alias("learn"))
+    rows = (docs.where(F.col(f"`{learn}`")) if learn else docs).select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = packed.shard_bits(size // 6, PAIRS_PER_SHARD)
-    pairs = packed.pack_documents(rows, "text", "learn", BLOCK_BYTES).select("text", "key")
-    pairs = pairs.mapInArrow(_count_pairs(bits), "shard int, before binary, repeat binary, token binary, count binary")
+    pairs = rows.mapInArrow(_count_pairs(bits), "shard int, before binary, repeat binary, token binary, count binary")
     counted = scratch.save(pairs.groupBy("shard").applyInArrow(_merge_pairs(bits), SHARD), "pairs")
     words = counted.where(F.col("kind") == WORD).groupBy("shard").applyInArrow(_merge_words, SHARD)
     words = scratch.save(words, "words")

@@ -26,6 +26,16 @@ INVERSE = pow(BASE, -1, 1 << 64)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def slices(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``block_bytes`` of text, which is their first column."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(0)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(size // block_bytes, prepend=0, append=-1))
+        for lo, hi in zip(np.r_[0, cuts[:-1]], cuts):
+            if hi > lo:
+                yield batch.slice(lo, hi - lo)
+
+
 def pack_documents(docs: DataFrame, text: str, key: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Blocks ``(block, text array<string>, key array<bigint>, rest array<struct>)`` of a table.
 
@@ -42,15 +52,10 @@ def pack_documents(docs: DataFrame, text: str, key: str | None = None, block_byt
     schema = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in rows.schema])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64))
-            cuts = np.flatnonzero(np.diff(size // block_bytes, prepend=0, append=-1))
-            for lo, hi in zip(np.r_[0, cuts[:-1]], cuts):
-                if hi > lo:
-                    part = batch.slice(lo, hi - lo)
-                    part = part.take(pc.sort_indices(part.column(1), null_placement="at_start"))
-                    bounds = pa.array([0, part.num_rows], pa.int32())
-                    yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(bounds, c) for c in part.columns], names=part.schema.names)
+        for part in slices(batches, block_bytes):
+            part = part.take(pc.sort_indices(part.column(1), null_placement="at_start"))
+            bounds = pa.array([0, part.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(bounds, c) for c in part.columns], names=part.schema.names)
 
     return rows.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
 

@@ -208,50 +208,69 @@ def segment(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, alpha: fl
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(pieces))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, alpha: float, seed: int) -> Iterator[pa.RecordBatch]:
+    """Batches of (text, key, others), a small part at a time, with the piece ids of each text."""
+    for part in packed.slices(batches, BLOCK_BYTES):
+        texts = part.column("text")
+        ids = segment(vocabulary, texts.fill_null(""), part.column("key").to_numpy(), alpha, seed)
+        ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        yield part.append_column("piece_ids", ids)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, ids: str) -> Iterator[pa.RecordBatch]:
+    """Batches with the text that the pieces of each row spell."""
+    for batch in batches:
+        lists = batch.column(ids)
+        numbers = lists.flatten().to_numpy(zero_copy_only=False)
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        bounds = np.r_[0, np.cumsum(sizes)]
+        texts = []
+        for a, b, given in zip(bounds, bounds[1:], lists.is_valid().to_pylist()):
+            own = numbers[a:b]
+            data, _ = _gather(vocabulary.data, vocabulary.offsets[own], np.diff(vocabulary.offsets)[own])
+            texts.append(data[1:].tobytes().decode() if given else None)  # without the space put before the text
+        yield batch.append_column("decoded_text", pa.array(texts, pa.string()))
+
+
 def encode_pieces(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", model_file: str | None = None, alpha: float = 1.0, seed: int = 0
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    model_file: str | None = None,
+    alpha: float = 1.0,
+    seed: int = 0,
+    decode: bool = False,
 ) -> DataFrame:
     """``docs`` plus piece_ids, a sampled segmentation of the whole text; null for a null text.
 
     A large ``alpha`` prefers likely segmentations, a small one varies more. Equal rows get equal pieces;
-    null keys are a key like any other. An input column named piece_ids is replaced.
+    null keys are a key like any other. With ``decode`` the text that the pieces spell is added as
+    decoded_text, by the same Python worker, which saves the memory of a second one. Input columns named like
+    the added ones are replaced.
     """
-    vocabulary = read_vocabulary(model_file or default_model())
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)  # as large as the model file, whatever the corpus
-    marked = docs.withColumn("_row_key", F.xxhash64(F.col(f"`{key}`")))
-    blocks = packed.pack_documents(marked, text, "_row_key", BLOCK_BYTES)
+    added = ["piece_ids", "decoded_text"] if decode else ["piece_ids"]
+    # As large as the model file, whatever the corpus.
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file or default_model()))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in added]
+    rows = docs.select(
+        F.col(f"`{text}`").cast("string").alias("text"),
+        F.xxhash64(F.col(f"`{key}`")).alias("key"),
+        F.struct(*(others or [F.lit(0)])).alias("row"),
+    )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                texts, keys, rest = (packed.unpack_column(batch.column(c), row) for c in ("text", "key", "rest"))
-                ids = segment(shared.value, texts, keys.to_numpy(), alpha, seed)
-                yield pa.RecordBatch.from_arrays([rest, texts, ids], names=["rest", "text", "ids"])
+        encoded = _encoded(batches, shared.value, alpha, seed)
+        return _decoded(encoded, shared.value, "piece_ids") if decode else encoded
 
-    rows = blocks.select("text", "key", "rest").mapInArrow(encode, packed.row_schema(blocks, "text string, ids array<int>"))
-    rows = rows.withColumn("piece_ids", F.when(~F.col("rest.no_text"), F.col("ids")))
-    return packed.unpack(rows, docs, text, ["piece_ids"], F.col("text"))
+    types = {"piece_ids": T.ArrayType(T.IntegerType()), "decoded_text": T.StringType()}
+    rows = rows.mapInArrow(encode, T.StructType([*rows.schema.fields, *[T.StructField(c, types[c]) for c in added]]))
+    kept = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c == text or c not in added]
+    return rows.select(*kept, *added)
 
 
 def decode_pieces(rows: DataFrame, ids: str = "piece_ids", model_file: str | None = None) -> DataFrame:
     """``rows`` plus decoded_text, the text that the pieces spell; null for null ids."""
     shared = rows.sparkSession.sparkContext.broadcast(read_vocabulary(model_file or default_model()))
     rows = rows.drop("decoded_text")
-    place = rows.columns.index(ids)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        for batch in batches:
-            lists = batch.column(place)
-            numbers = lists.flatten().to_numpy(zero_copy_only=False)
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            bounds = np.r_[0, np.cumsum(sizes)]
-            texts = []
-            for a, b, given in zip(bounds, bounds[1:], lists.is_valid().to_pylist()):
-                own = numbers[a:b]
-                data, _ = _gather(vocabulary.data, vocabulary.offsets[own], np.diff(vocabulary.offsets)[own])
-                texts.append(data[1:].tobytes().decode() if given else None)  # without the space put before the text
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded_text"])
-
-    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded_text", T.StringType())]))
+    schema = T.StructType([*rows.schema.fields, T.StructField("decoded_text", T.StringType())])
+    return rows.mapInArrow(lambda batches: _decoded(batches, shared.value, ids), schema)

@@ -61,7 +61,7 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: sampled SentencePiece ids of the whole text, and whether decoding gives the text back."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = pieces.decode_pieces(pieces.encode_pieces(docs))
+    decoded = pieces.encode_pieces(docs, decode=True)
     lossless = F.col("decoded_text").eqNullSafe(F.col("text"))
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"))
 
