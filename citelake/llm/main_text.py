@@ -3,15 +3,16 @@
 Every element gets its characters per tag, lowered where the characters stand in links. The element
 whose children's densities sum highest holds the article. The smallest density on the way from it up to
 the body is the threshold that neighbouring parts must reach to belong to the article as well. Elements
-that never hold article text (scripts, forms, menus and so on) are left out first. Names such as "comments"
-only lower the density of an element: an article marked as such keeps all its parts, and where its bounds
-are found by density, named parts stay if they are dense enough even so.
+that never hold article text (scripts, forms, menus and so on) are left out first, and so are parts inside
+the article that carry the name of an advert, a notice, comments or the like. Names that may as well be a
+topic, such as "related", only lower an element's density.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,6 +37,8 @@ SKIPPED_NAMES = set(
     "pagination popup promo promoted recommended related related-articles related-posts reply replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that a section of the article may carry as well.
+UNSURE_NAMES = {"related", "search"}
 NAMED_WEIGHT = 0.1
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An open element of the first kind ends where one of the second kind starts.
@@ -49,14 +52,18 @@ ENDS = {
     "th": {"td", "th", "tr", "tbody", "tfoot"},
     "head": {"body"},
 }
+#: Which open elements a start tag may end.
+ENDED_BY = {tag: {open_tag for open_tag, ends in ENDS.items() if tag in ends} for tag in BLOCKS}
+MAX_DEPTH = 512  # as in browsers; deeper elements become neighbours
 SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "named", "skipped", "weight", "chars", "tags", "link_chars", "link_tags", "density", "spread")
+    __slots__ = ("tag", "parent", "parts", "named", "unsure", "skipped", "weight", "chars", "tags", "link_chars", "link_tags", "density", "spread")
 
-    def __init__(self, tag: str, parent: Element | None, named: bool = False, skipped: bool = False):
-        self.tag, self.parent, self.named, self.skipped = tag, parent, named, skipped
+    def __init__(self, tag: str, parent: Element | None, names: set[str] | frozenset[str] = frozenset(), skipped: bool = False):
+        self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.named, self.unsure = bool(names), names <= UNSURE_NAMES
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.spread = 0.0
@@ -70,26 +77,28 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
         self.elements = [self.root]
+        self.open = Counter(["html"])
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag == "html" or tag == "body" and any(e.tag == "body" for e in self._open()):
+        if tag == "html" or tag == "body" and self.open["body"]:
             return
-        for element in self._open():
+        for element in self._open() if any(self.open[t] for t in ENDED_BY.get(tag, ())) else ():
             if tag in ENDS.get(element.tag, ()):
-                self.at = element.parent
+                self._close(element)
             elif tag in SCOPES.get(tag, ()) or element.tag in SCOPES.get(tag, ("body",)) or element.tag in ("div", "article", "section"):
                 break
-        named = hidden = False
+        names, hidden = set(), False
         if attributes and tag != "a":
             values = dict(attributes)
-            names = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split()
-            named = tag not in HEADINGS and not SKIPPED_NAMES.isdisjoint(names)
+            if tag not in HEADINGS:
+                names = SKIPPED_NAMES.intersection(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split())
             hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style") or "") is not None
-        element = Element(tag, self.at, named, hidden or tag in SKIPPED)
+        element = Element(tag, self.at, names, hidden or tag in SKIPPED)
         self.at.parts.append(element)
         self.elements.append(element)
-        if tag not in VOID:
+        if tag not in VOID and (self.open.total() < MAX_DEPTH or element.named or element.skipped):
             self.at = element
+            self.open[tag] += 1
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed, and counting them takes time
@@ -98,9 +107,9 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attributes)  # browsers ignore the slash, but for void elements
 
     def handle_endtag(self, tag: str) -> None:
-        for element in self._open():
+        for element in self._open() if self.open[tag] else ():
             if element.tag == tag and element.parent:
-                self.at = element.parent
+                self._close(element)
                 return
             if tag in INLINE_FORMAT and element.tag in BLOCKS:
                 return
@@ -108,6 +117,12 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
+    def _close(self, element: Element) -> None:
+        """Close an open element and all that are open inside it."""
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
     def _open(self):
         element = self.at
         while element:
@@ -155,6 +170,8 @@ def _choose(elements: list[Element]) -> Element:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
+    for element in path:
+        element.named = False  # whatever its name, it holds the article
     for element in reversed(path):
         if element.tag in ("article", "main"):
             return element
@@ -190,7 +207,7 @@ def extract_main_text(html: str | None) -> str:
             words.append(part)
         elif part.tag == "br":
             words.append(" ")
-        elif not part.skipped and (marked or not part.named or part.density >= article.density):
+        elif not part.skipped and (not part.named or part.unsure and (marked or part.density >= article.density)):
             if part.tag in BLOCKS:
                 finish()
                 todo.append(None)
