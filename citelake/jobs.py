@@ -299,27 +299,27 @@ def _store(spark: SparkSession, job: str, base_dir: str) -> LakeStore:
 def ingest_bronze_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed people CSV batches into the bronze people table and read it back."""
     store = _store(spark, "ingest_bronze_people", base_dir)
-    pipeline.load_people(store, tables.read_landing_files(spark, base_dir))
+    pipeline.load_bronze(store, tables.read_landing_files(spark, base_dir), entities=("people",))
     return store.read(pipeline.BRONZE, "people")
 
 
 def ingest_bronze_automobiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed vehicle XML batches into the bronze automobiles table and read it back."""
     store = _store(spark, "ingest_bronze_automobiles", base_dir)
-    pipeline.load_automobiles(store, tables.read_landing_files(spark, base_dir))
+    pipeline.load_bronze(store, tables.read_landing_files(spark, base_dir), entities=("automobiles",))
     return store.read(pipeline.BRONZE, "automobiles")
 
 
 def ingest_bronze_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed ticket JSON envelopes into the bronze ticket table and read it back."""
     store = _store(spark, "ingest_bronze_tickets", base_dir)
-    pipeline.load_tickets(store, tables.read_landing_files(spark, base_dir))
+    pipeline.load_bronze(store, tables.read_landing_files(spark, base_dir), entities=("speeding_tickets",))
     return store.read(pipeline.BRONZE, "speeding_tickets")
 
 
 def refresh_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the three bronze tables from the landing files; one report row per entity."""
-    return pipeline.refresh_bronze(_store(spark, "refresh_bronze", base_dir), tables.read_landing_files(spark, base_dir))
+    return pipeline.load_bronze(_store(spark, "refresh_bronze", base_dir), tables.read_landing_files(spark, base_dir))
 
 
 def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

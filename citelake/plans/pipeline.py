@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from citelake.functions.patterns import entity_of
 from citelake.operators import gold, ranking, silver, trends
 from citelake.plans.store import LakeStore
-from citelake.sources import automobiles_xml, people_csv, tickets_json
-from citelake.sources.landing import select_landing, unpack_archives
+from citelake.sources.bodies import CORRUPT, FILE, MALFORMED, RECORD
+from citelake.sources.landing import parse_landing_files, unpack_archives
 from citelake.sources.tables import BRONZE_SCHEMAS
-from citelake.sources.validate import validate_landing_files
+from citelake.sources.validate import file_results
 
 BRONZE, SILVER, GOLD, ANSWERS, QUARANTINE = "bronze", "silver", "gold", "answers", "quarantine"
 ENTITIES = ("people", "automobiles", "speeding_tickets")
@@ -43,89 +43,50 @@ def _run_together(tasks: list) -> list:
 # Bronze
 
 
-def load_people(store: LakeStore, landing_files: DataFrame, extra: DataFrame | None = None) -> dict:
-    """Write bronze people from the landed CSV batches (plus ``extra`` rows); quarantine malformed rows."""
-    files = select_landing(landing_files, "people")
-    parsed = people_csv.parse_people_files(files).persist()
-    try:
-        stats = parsed.agg(
-            F.count_if(F.col("status") == "header").alias("files"),
-            F.count_if(F.col("status") == "malformed").alias("malformed_rows"),
-        ).first()
-        rows = people_csv.people_rows(parsed)
-        if extra is not None:
-            rows = extra.select(*BRONZE_SCHEMAS["people"].fieldNames()).unionByName(rows)
-        written = store.write(rows, BRONZE, "people")
-        store.write(people_csv.quarantined_rows(parsed), QUARANTINE, "people")
-    finally:
-        parsed.unpersist()
-    return {"entity": "people", "files": stats["files"], "rows": written["rows"], "corrupt_files": 0,
-            "malformed_rows": stats["malformed_rows"]}
-
-
-def _load_documents(store, landing_files, entity, parse, explode, extra) -> dict:
-    files = parse(select_landing(landing_files, entity))
-    obs = Observation(f"files.{entity}")
-    files = files.observe(obs, F.count(F.lit(1)).alias("files"), F.count_if("corrupt").alias("corrupt_files"))
-    rows = explode(files)
-    if extra is not None:
-        rows = extra.select(*BRONZE_SCHEMAS[entity].fieldNames()).unionByName(rows)
-    written = store.write(rows, BRONZE, entity)
-    seen = obs.get
-    return {"entity": entity, "files": seen.get("files", 0), "rows": written["rows"],
-            "corrupt_files": seen.get("corrupt_files", 0), "malformed_rows": 0}
-
-
-def load_automobiles(store: LakeStore, landing_files: DataFrame, extra: DataFrame | None = None) -> dict:
-    """Write bronze automobiles from the landed XML batches; corrupt files are counted before unnesting."""
-    return _load_documents(
-        store, landing_files, "automobiles", automobiles_xml.parse_automobile_files, automobiles_xml.automobile_rows,
-        extra,
-    )
-
+def load_bronze(
+    store: LakeStore, landing_files: DataFrame, loaded: dict[str, DataFrame] | None = None, entities: tuple[str, ...] = ENTITIES
+) -> DataFrame:
+    """Replace the bronze tables of ``entities`` with the landed files' records; one report row per entity.
 
-def load_tickets(store: LakeStore, landing_files: DataFrame, extra: DataFrame | None = None) -> dict:
-    """Write bronze tickets from the landed JSON envelopes; corrupt files are counted before unnesting."""
-    return _load_documents(
-        store, landing_files, "speeding_tickets", tickets_json.parse_ticket_files, tickets_json.ticket_rows, extra
-    )
+    One pass reads all bodies, and one write deals their rows out by entity and status: the bronze tables and the
+    quarantine are parts of it. ``loaded`` optionally maps an entity to rows loaded earlier, which are kept.
+    """
+    rows = parse_landing_files(landing_files.where(entity_of(F.col("file_name")).isin(*entities)))
+    for entity, earlier in (loaded or {}).items():
+        if entity in entities:
+            kept = earlier.select(F.lit(entity).alias("entity"), F.lit(RECORD).alias("status"), *BRONZE_SCHEMAS[entity].fieldNames())
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+    tables = {(BRONZE, e): (f"entity = '{e}' and status = '{RECORD}'", BRONZE_SCHEMAS[e].fieldNames()) for e in entities}
+    if "people" in entities:
+        rejected = ["source_file", "record_no", "n_fields", "raw_record"]
+        tables[QUARANTINE, "people"] = f"entity = 'people' and status = '{MALFORMED}'", rejected
+    store.write(rows, "landing", "rows", partition_by=["entity", "status"], parts=tables)
+    # Counts by partition values, which Parquet's footers answer.
+    counts = {(r["entity"], r["status"]): r["count"] for r in store.read("landing", "rows").groupBy("entity", "status").count().collect()}
+    report = [
+        (e, counts.get((e, FILE), 0) + counts.get((e, CORRUPT), 0), *[counts.get((e, s), 0) for s in (RECORD, CORRUPT, MALFORMED)])
+        for e in entities
+    ]
+    return _report(store.spark, report, BRONZE_REPORT_SCHEMA)
 
 
 BRONZE_REPORT_SCHEMA = "entity string, files bigint, rows bigint, corrupt_files bigint, malformed_rows bigint"
 
 
-def refresh_bronze(store: LakeStore, landing_files: DataFrame, loaded: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rebuild the three bronze tables from the landing files; one report row per entity.
-
-    ``loaded`` optionally maps an entity to rows already loaded earlier, which
-    are kept in front of the newly landed ones.
-    """
-    loaded = loaded or {}
-    reports = _run_together(
-        [
-            lambda: load_people(store, landing_files, loaded.get("people")),
-            lambda: load_automobiles(store, landing_files, loaded.get("automobiles")),
-            lambda: load_tickets(store, landing_files, loaded.get("speeding_tickets")),
-        ]
-    )
-    cols = ["entity", "files", "rows", "corrupt_files", "malformed_rows"]
-    return _report(store.spark, [tuple(r[c] for c in cols) for r in reports], BRONZE_REPORT_SCHEMA)
-
-
 def load_archives(store: LakeStore, archives: DataFrame) -> DataFrame:
     """Unpack zipped deliveries into a landing table and rebuild the bronze tables from it.
 
     One row per archive member: archive, member, entity, status (loaded, skipped or corrupt) and records loaded.
     """
-    store.write(unpack_archives(archives), "landing", "members")
-    members = store.read("landing", "members")
-    files = members.where("file_name is not null").select("file_name", "body")
-    refresh_bronze(store, files)
-    checked = validate_landing_files(files).withColumnRenamed("status", "found")
-    status = F.coalesce("problem", F.when(F.col("found") == "corrupt", F.lit("corrupt")).otherwise("loaded"))
+    with store.load():
+        store.write(unpack_archives(archives), "landing", "members")
+        members = store.read("landing", "members")
+        load_bronze(store, members.where("file_name is not null").select("file_name", "body"))
+        read = file_results(store.read("landing", "rows"))
+    status = F.coalesce("problem", F.when(F.col("corrupt"), F.lit("corrupt")).otherwise("loaded"))
     named = entity_of(F.substring_index("member", "/", -1))
     entity = F.when(F.col("problem").isNull() | (F.col("problem") == "corrupt"), named)
-    return members.drop("body").join(checked.drop("entity"), "file_name", "left").select(
+    return members.drop("body").join(read, "file_name", "left").select(
         "archive", "member", entity.alias("entity"), status.alias("status"), F.coalesce("records", F.lit(0)).cast("long").alias("records")
     )
 
@@ -208,11 +169,12 @@ def answer_questions(store: LakeStore) -> DataFrame:
 
 
 def refresh_all(store: LakeStore, landing_files: DataFrame, loaded: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Landing batches to bronze, silver, gold and the answers; returns the spender report."""
-    refresh_bronze(store, landing_files, loaded)
-    refresh_silver(store)
-    refresh_gold(store)
-    return answer_questions(store)
+    """Landing batches to bronze, silver, gold and the answers, as one version; returns the spender report."""
+    with store.load():
+        load_bronze(store, landing_files, loaded)
+        refresh_silver(store)
+        refresh_gold(store)
+        return answer_questions(store)
 
 
 # Audit

@@ -1,61 +1,84 @@
-"""Vehicle batches: XML bodies parsed in the JVM with ``from_xml``.
+"""Vehicle batches: XML bodies read event by event, so that no tree of a file is ever built.
 
-The root element of a body is the row; its direct ``<automobile>`` children
-become an array of records. Each field is read as an array of strings so a
-repeated element keeps its first occurrence, surrounding spaces are kept, a
-missing element is null and an empty one is ''. A body that is not
-well-formed XML fills the corrupt-record column instead.
+Each ``<automobile>`` directly below the ``<automobiles>`` root is a record. Element names count exactly as
+written, a repeated element keeps its first occurrence, surrounding spaces are kept, a missing element is
+null and an empty one is ''. A body that is not one well-formed document with this root is corrupt.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from xml.parsers import expat
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from citelake.sources import bodies
 from citelake.sources.tables import AUTOMOBILE_COLUMNS
 
 ROOT_TAG = "automobiles"
 RECORD_TAG = "automobile"
-PROLOG = r"^\ufeff?\s*(<\?xml(?s:.*?)\?>\s*)?((<!--(?s:.*?)-->|<!DOCTYPE[^>]*>)\s*)*"
-CORRUPT_COLUMN = "_corrupt_record"
-
-FILE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            RECORD_TAG,
-            T.ArrayType(T.StructType([T.StructField(c, T.ArrayType(T.StringType())) for c in AUTOMOBILE_COLUMNS])),
-        ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
-
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    "ignoreSurroundingSpaces": "false",
-}
+CHUNK = 1 << 16
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _Records:
+    """Collects the records that end while the parser is fed."""
+
+    def __init__(self):
+        self.depth, self.done, self.record, self.field = 0, [], None, None
+
+    def start(self, tag: str, _attributes: dict) -> None:
+        if self.depth == 0 and tag != ROOT_TAG:
+            raise ValueError(f"the root is <{tag}>")
+        if self.depth == 1 and tag == RECORD_TAG:
+            self.record = {}
+        elif self.depth == 2 and self.record is not None and tag in AUTOMOBILE_COLUMNS and tag not in self.record:
+            self.field = self.record[tag] = []
+        else:
+            self.field = None  # a field's text ends where an element begins inside it
+        self.depth += 1
+
+    def text(self, data: str) -> None:
+        if self.field is not None:
+            self.field.append(data)
+
+    def end(self, _tag: str) -> None:
+        self.depth -= 1
+        self.field = None
+        if self.depth == 1 and self.record is not None:
+            self.done.append(tuple("".join(self.record[c]) if c in self.record else None for c in AUTOMOBILE_COLUMNS))
+            self.record = None
+
+
+def iter_records(body: str) -> Iterator[tuple]:
+    """The records of one body; raises where the body stops being well-formed."""
+    parser, records = expat.ParserCreate(), _Records()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = records.start, records.end, records.text
+    for i in range(0, len(body), CHUNK):
+        parser.Parse(body[i : i + CHUNK])
+        yield from records.done
+        records.done.clear()
+    parser.Parse("", True)
+
+
+def read_body(file_name: str, body: str) -> Iterator[tuple]:
+    """The rows of one file."""
+    return bodies.document_rows(file_name, partial(iter_records, body), len(AUTOMOBILE_COLUMNS), (expat.ExpatError, ValueError))
+
+
+READERS = {"automobiles": (read_body, AUTOMOBILE_COLUMNS)}
 
 
 def parse_automobile_files(files: DataFrame, on_error: str = "null") -> DataFrame:
-    """One row per file: source_file, records (array) and corrupt (boolean).
-
-    ``on_error='fail'`` stops the job on the first body that is not well-formed.
-    """
-    doc = F.from_xml(F.col("body"), FILE_SCHEMA, XML_OPTIONS)
-    # from_xml takes any root and stops reading at its end tag, so both ends of the body are checked as well.
-    starts = F.col("body").rlike(PROLOG + f"<{ROOT_TAG}[\\s/>]")
-    ends = F.col("body").rlike(rf"(</{ROOT_TAG}\s*>|<{ROOT_TAG}[^<>]*/>)(\s|<!--(?s:.*?)-->)*\z")
-    single = F.size(F.split("body", rf"</{ROOT_TAG}\s*>")) <= 2
-    parsed = files.select(F.col("file_name").alias("source_file"), doc.alias("doc"), starts.alias("starts"), (ends & single).alias("ends"))
-    corrupt = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull() | ~F.col("starts") | ~F.col("ends")
-    if on_error == "fail":
-        message = F.concat(F.lit("not well-formed XML: "), F.col("source_file"))
-        corrupt = F.when(corrupt, F.raise_error(message).cast("boolean")).otherwise(False)
-    return parsed.select("source_file", F.col(f"doc.{RECORD_TAG}").alias("records"), corrupt.alias("corrupt"))
-
-
-def automobile_rows(parsed_files: DataFrame) -> DataFrame:
+    """Rows of the files (file_name, body): one per file, with status 'corrupt' if need be, and one per record."""
+    return bodies.parse_bodies(files.withColumn("entity", F.lit("automobiles")), READERS, on_error)
+
+
+def automobile_rows(parsed: DataFrame) -> DataFrame:
     """Bronze vehicle rows: one per <automobile> record of a well-formed file."""
-    rec = parsed_files.where(~F.col("corrupt")).select("source_file", F.explode("records").alias("r"))
-    return rec.select(*[F.get(F.col(f"r.{c}"), 0).alias(c) for c in AUTOMOBILE_COLUMNS], "source_file")
+    return parsed.where(F.col("status") == bodies.RECORD).select(*AUTOMOBILE_COLUMNS, "source_file")

@@ -8,14 +8,24 @@ is how ``read_landing_folder`` reads real files.
 
 from __future__ import annotations
 
+import bz2
+import io
+import lzma
+import re
+import struct
 import sys
+import zipfile
+import zlib
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.patterns import ENTITY_PATTERNS, entity_of, entity_regex
+from citelake.sources import automobiles_xml, bodies, people_csv, tickets_json
 
 # The archive expander runs in Python workers; ship it by value with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,6 +60,16 @@ def read_landing_folder(spark: SparkSession, folder: str, entity: str) -> DataFr
     )
 
 
+def parse_landing_files(landing_files: DataFrame, on_error: str = "null") -> DataFrame:
+    """The rows of all entities' batch files, from one pass over the bodies; files of no entity are left out.
+
+    The columns are entity, those of ``bodies.ABOUT_FIELDS``, and the text columns of the three raw tables.
+    """
+    files = landing_files.select("file_name", "body", entity_of(F.col("file_name")).alias("entity"))
+    readers = {**people_csv.READERS, **automobiles_xml.READERS, **tickets_json.READERS}
+    return bodies.parse_bodies(files.where(F.col("entity").isNotNull()), readers, on_error)
+
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -123,50 +143,106 @@ FROM (SELECT {_ENTITY_CASE_SQL} AS entity, * FROM batch_files) WHERE archive IS
 """
 
 
-def _zip_members(batches, entity_regexes):
-    import io
-    import re
-    import zipfile
-
-    import pandas as pd
-
-    patterns = [re.compile(r) for r in entity_regexes]
-    columns = ["archive", "file_name", "size_bytes", "body"]
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            # One output batch per archive, so only one archive's members are held at a time.
-            archive = path.rsplit("/", 1)[-1]
-            rows = []
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    name = info.filename
-                    if any(p.match(name) for p in patterns):
-                        body = zf.read(info).decode("utf-8", errors="replace")
-                        rows.append((archive, name, info.file_size, body))
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=columns)
+ARCHIVE_FOLDER = "citation_data/"
 
 
-def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = None) -> DataFrame:
-    """Members of the zip archives delivered to a landing folder: archive, file_name, size_bytes, body.
+def _archive_directory(folder: str):
+    """One row per member of an archive, its bytes still packed, so that other tasks can unpack them."""
+    patterns = [entity_regex(glob).replace("\\z", "\\Z") for glob in ENTITY_PATTERNS.values()]  # as Python writes them
+
+    def members(archive: str, content: bytes) -> Iterator[tuple]:
+        try:
+            entries = zipfile.ZipFile(io.BytesIO(content)).infolist()
+        except zipfile.BadZipFile:
+            yield archive, None, None, "corrupt", None, None, None, None
+            return
+        for path, info in {i.filename: i for i in entries if not i.is_dir()}.items():
+            name = path.removeprefix(folder)
+            if not path.startswith(folder) or not any(re.match(p, name) for p in patterns):
+                yield archive, path, None, "skipped", None, None, None, None
+                continue
+            # The member's own header repeats its name and extra fields, whose lengths stand at bytes 26 to 29.
+            name_length, extra_length = struct.unpack_from("<HH", content[info.header_offset : info.header_offset + 30].ljust(30), 26)
+            start = info.header_offset + 30 + name_length + extra_length
+            method = -1 if info.flag_bits & 1 else info.compress_type  # encrypted members cannot be read
+            yield archive, path, name, None, method, info.file_size, info.CRC, content[start : start + info.compress_size]
+
+    def list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive, content in zip(batch["archive"], batch["content"]):
+                for row in members(archive, content):
+                    yield pd.DataFrame([row], columns=["archive", "member", "name", "problem", "method", "size", "crc", "packed"])
+
+    return list_members
+
+
+def _unpack_member(method: int, size: int, crc: int, packed: bytes) -> str:
+    """The text of one packed member; raises if it is damaged."""
+    if method == zipfile.ZIP_STORED:
+        data = packed
+    elif method == zipfile.ZIP_DEFLATED:
+        data = zlib.decompress(packed, -15)
+    elif method == zipfile.ZIP_BZIP2:
+        data = bz2.decompress(packed)
+    elif method == zipfile.ZIP_LZMA:
+        # Four bytes of version and length, five of settings, then the stream; the plain format has the size between.
+        data = lzma.decompress(packed[4:9] + struct.pack("<q", size) + packed[9:], lzma.FORMAT_ALONE)
+    else:
+        raise ValueError(f"compression method {method}")
+    if len(data) != size or zlib.crc32(data) != crc:
+        raise ValueError("the content is not what the archive's directory says")
+    return data.decode("utf-8")
+
 
-    Each archive is one row of a ``binaryFile`` scan and is expanded by one
-    task, so archives are spread over the executors (an archive must fit in a
-    task's memory, and ``binaryFile`` reads files up to 2 GB). Only members
-    selected by an entity pattern are decompressed; ``entity`` narrows that
-    to one entity. Member names are never used as output paths.
+DAMAGE = (ValueError, OSError, EOFError, zlib.error, lzma.LZMAError)
+
+
+def _unpack_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            body, problem = None, row.problem
+            if problem is None:
+                try:
+                    body = _unpack_member(int(row.method), int(row.size), int(row.crc), row.packed)
+                except DAMAGE:
+                    problem = "corrupt"
+            file_name = f"zip:{row.archive.replace('/', ':')}:{row.name}" if body is not None else None
+            yield pd.DataFrame([(row.archive, row.member, file_name, body, problem)], columns=["archive", "member", "file_name", "body", "problem"])
+
+
+def unpack_archives(archives: DataFrame, folder: str = ARCHIVE_FOLDER) -> DataFrame:
+    """The members of zip archives given as (archive, content): archive, member, file_name, body, problem.
+
+    Batch files lying directly in ``folder`` get a file_name, unique over all archives, and their text as
+    body. Other members have the problem 'skipped', and members that cannot be unpacked to UTF-8 text
+    'corrupt'. An archive that is no complete zip gives one corrupt row without a member. If a path occurs
+    twice in an archive, its last copy counts. One task lists an archive's members; they are then dealt out,
+    still packed, so that the members of a large archive are unpacked by many tasks.
     """
-    globs = [ENTITY_PATTERNS[entity]] if entity else list(ENTITY_PATTERNS.values())
-    # Python's re has no \z; the same whole-name rule is written with \Z.
-    regexes = [entity_regex(g).replace("\\z", "\\Z") for g in globs]
-    raw = _top_level_files(spark, folder, "*.zip").select("path", "content")
-    return raw.mapInPandas(
-        lambda it: _zip_members(it, regexes), schema="archive string, file_name string, size_bytes bigint, body string"
+    listed = archives.select("archive", "content").mapInPandas(
+        _archive_directory(folder),
+        "archive string, member string, name string, problem string, method int, size bigint, crc bigint, packed binary",
+    )
+    return listed.repartition("archive", "member").mapInPandas(
+        _unpack_members, "archive string, member string, file_name string, body string, problem string"
     )
 
 
+def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = None) -> DataFrame:
+    """Batch files at the top level of the zip archives in a landing folder: archive, file_name, body.
+
+    ``binaryFile`` reads archives of up to 2 GB. Damaged archives and members are left out;
+    ``unpack_archives`` reports them. Member names are never used as output paths.
+    """
+    members = unpack_archives(_zip_files(spark, folder), "").where("problem is null")
+    members = members.select("archive", F.col("member").alias("file_name"), "body")
+    return members.where(F.col("file_name").rlike(entity_regex(ENTITY_PATTERNS[entity]))) if entity else members
+
+
+def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _top_level_files(spark, folder, "*.zip").select(F.regexp_extract("path", r"([^/]*)$", 1).alias("archive"), "content")
+
+
 def read_landing(spark: SparkSession, folder: str, include_archives: bool = True) -> DataFrame:
     """Every entity batch file of a landing folder, loose or inside zip archives: file_name, body.
 
@@ -180,51 +256,3 @@ def read_landing(spark: SparkSession, folder: str, include_archives: bool = True
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-ARCHIVE_FOLDER = "citation_data/"
-MEMBER_SCHEMA = "archive string, member string, file_name string, body string, problem string"
-
-
-def unpack_archives(archives: DataFrame, folder: str = ARCHIVE_FOLDER) -> DataFrame:
-    """The members of zip archives given as (archive, content): archive, member, file_name, body, problem.
-
-    Batch files lying directly in ``folder`` get a file_name, unique over all archives, and their text as
-    body. Other members have the problem 'skipped', and members that cannot be read as UTF-8 text 'corrupt'.
-    An archive that is no complete zip gives one corrupt row without a member. If a path occurs twice in an
-    archive, its last copy counts. Each member is handed on before the next one is read.
-    """
-    regexes = [entity_regex(glob).replace("\\z", "\\Z") for glob in ENTITY_PATTERNS.values()]
-
-    def unpack(batches):
-        import io
-        import re
-        import zipfile
-        import zlib
-
-        import pandas as pd
-
-        def members(archive, content):
-            try:
-                opened = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile:
-                yield archive, None, None, None, "corrupt"
-                return
-            for path, info in {i.filename: i for i in opened.infolist() if not i.is_dir()}.items():
-                name = path.removeprefix(folder)
-                if not path.startswith(folder) or not any(re.match(r, name) for r in regexes):
-                    yield archive, path, None, None, "skipped"
-                    continue
-                try:
-                    body = opened.read(info).decode("utf-8")
-                except (UnicodeDecodeError, zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
-                    yield archive, path, None, None, "corrupt"
-                    continue
-                yield archive, path, f"zip:{archive.replace('/', ':')}:{name}", body, None
-
-        for pdf in batches:
-            for archive, content in zip(pdf["archive"], pdf["content"]):
-                for row in members(archive, content):
-                    yield pd.DataFrame([row], columns=["archive", "member", "file_name", "body", "problem"])
-
-    return archives.select("archive", "content").mapInPandas(unpack, MEMBER_SCHEMA)

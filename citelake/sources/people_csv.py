@@ -2,9 +2,9 @@
 
 Spark's CSV reader works on files, not on text held in a column, and it
 cannot match columns by header name per file. The bodies are therefore
-parsed with Python's ``csv`` module inside ``mapInPandas``: Spark spreads the
-files over the executors and each task parses whole files, emitting one row
-per record. Besides data rows the parser emits one 'header' row per file and
+parsed with Python's ``csv`` module: Spark spreads the files over the
+executors and each task reads them record by record. Besides data rows the
+reader emits one 'file' row per file and
 'malformed' rows (wrong field count, or a quote left open at the end of the
 file), so quarantine and file validation come from the same single pass.
 """
@@ -14,30 +14,15 @@ from __future__ import annotations
 import csv
 import re
 import sys
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from citelake.sources.bodies import FILE, MALFORMED, RECORD, parse_bodies
 from citelake.sources.tables import PEOPLE_COLUMNS
 
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("record_no", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("n_fields", T.IntegerType()),
-        T.StructField("header_reordered", T.BooleanType()),
-        T.StructField("raw_record", T.StringType()),
-        *[T.StructField(c, T.StringType()) for c in PEOPLE_COLUMNS],
-    ]
-)
-
-_FLUSH_ROWS = 50_000
-
 # The parser runs in Python workers, which may not have this package on their
 # path; its functions travel with the task by value instead.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,12 +59,12 @@ def _records(body: str, sep: str, quote: str):
 
 
 def parse_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"') -> list[tuple]:
-    """Parse one CSV body into output tuples in PARSED_SCHEMA order."""
+    """Parse one CSV body into output tuples with ABOUT_FIELDS and the people columns."""
     return list(iter_people_body(file_name, body, sep, quote))
 
 
 def iter_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"'):
-    """Yield output tuples of one CSV body, record by record, in PARSED_SCHEMA order."""
+    """Yield output tuples of one CSV body, record by record, with ABOUT_FIELDS and the people columns."""
     none_fields = (None,) * len(PEOPLE_COLUMNS)
     if body.startswith("\ufeff"):
         body = body[1:]
@@ -87,64 +72,40 @@ def iter_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"'
     header, header_raw = next(records, ([], None))
     if not header:
         # Without column names no record can be read: the whole file goes to quarantine.
-        yield (file_name, 0, "header", 0, False, None, *none_fields)
+        yield (file_name, 0, FILE, 0, False, None, *none_fields)
         if header is None:
             for n, (fields, raw) in enumerate([(None, header_raw), *records]):
-                yield (file_name, n, "malformed", None if fields is None else len(fields), None, raw, *none_fields)
+                yield (file_name, n, MALFORMED, None if fields is None else len(fields), None, raw, *none_fields)
         return
     positions = {name: i for i, name in enumerate(header)}
     index = [positions.get(c) for c in PEOPLE_COLUMNS]
     reordered = sorted(header) == sorted(PEOPLE_COLUMNS) and list(header) != list(PEOPLE_COLUMNS)
-    yield (file_name, 0, "header", len(header), reordered, None, *none_fields)
+    yield (file_name, 0, FILE, len(header), reordered, None, *none_fields)
     for n, (fields, raw) in enumerate(records, 1):
         if fields is None or len(fields) != len(header):
-            yield (file_name, n, "malformed", None if fields is None else len(fields), None, raw, *none_fields)
+            yield (file_name, n, MALFORMED, None if fields is None else len(fields), None, raw, *none_fields)
         else:
             values = tuple((fields[i] or None) if i is not None else None for i in index)
-            yield (file_name, n, "ok", len(fields), None, None, *values)
+            yield (file_name, n, RECORD, len(fields), None, None, *values)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame], sep: str, quote: str, fail: bool) -> Iterator[pd.DataFrame]:
-    names = PARSED_SCHEMA.fieldNames()
-    rows: list[tuple] = []
-    for pdf in batches:
-        for file_name, body in zip(pdf["file_name"], pdf["body"]):
-            for row in iter_people_body(file_name, body if body is not None else "", sep, quote):
-                if fail and row[2] == "malformed":
-                    raise ValueError(f"malformed CSV record {row[1]} in {file_name}: {row[5]}")
-                rows.append(row)
-                if len(rows) >= _FLUSH_ROWS:
-                    yield pd.DataFrame.from_records(rows, columns=names)
-                    rows = []
-    if rows:
-        yield pd.DataFrame.from_records(rows, columns=names)
+READERS = {"people": (iter_people_body, PEOPLE_COLUMNS)}
 
 
 def parse_people_files(files: DataFrame, sep: str = "|", quote: str = '"', on_error: str = "null") -> DataFrame:
-    """Parse (file_name, body) rows into header, data ('ok') and 'malformed' rows.
+    """Parse (file_name, body) rows into file, data ('ok') and 'malformed' rows.
 
     ``on_error='fail'`` stops the job on the first malformed record instead of quarantining it.
     """
-    fail = on_error == "fail"
-    return files.select("file_name", "body").mapInPandas(
-        lambda it: _parse_batches(it, sep, quote, fail), schema=PARSED_SCHEMA
-    )
+    reader = partial(iter_people_body, sep=sep, quote=quote)
+    return parse_bodies(files.withColumn("entity", F.lit("people")), {"people": (reader, PEOPLE_COLUMNS)}, on_error)
 
 
 def people_rows(parsed: DataFrame) -> DataFrame:
     """Bronze people rows: the parsed data rows with their source file."""
-    return parsed.where(F.col("status") == "ok").select(*PEOPLE_COLUMNS, "source_file")
+    return parsed.where(F.col("status") == RECORD).select(*PEOPLE_COLUMNS, "source_file")
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """Malformed records with their file name, record number and raw text."""
-    return parsed.where(F.col("status") == "malformed").select("source_file", "record_no", "n_fields", "raw_record")
-
-
-def people_file_stats(parsed: DataFrame) -> DataFrame:
-    """Per parsed file: data rows, malformed rows and whether its header was reordered."""
-    return parsed.groupBy("source_file").agg(
-        F.count_if(F.col("status") == "ok").alias("records"),
-        F.count_if(F.col("status") == "malformed").alias("malformed"),
-        F.max(F.col("header_reordered")).alias("header_reordered"),
-    )
+    return parsed.where(F.col("status") == MALFORMED).select("source_file", "record_no", "n_fields", "raw_record")

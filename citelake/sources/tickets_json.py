@@ -1,58 +1,124 @@
-"""Ticket batches: JSON envelope bodies parsed in the JVM with ``from_json``.
-
-Each body is one document whose ``speeding_tickets`` array holds the records.
-Fields are declared as strings, so a string value is kept verbatim, a number
-or boolean as its JSON text, and a null or missing key as null. The body is
-parsed as the only element of an array: text after the document, a second
-document or a stray brace then breaks the array, and the file is corrupt.
-Elements are parsed one by one, so one that is no object gives a row of nulls
-and the rest of its file still loads.
+"""Ticket batches: JSON envelopes whose ``speeding_tickets`` array is decoded element by element.
+
+Values become text as written: strings with their escapes decoded, numbers digit by digit, true and false
+as such, nested values as JSON; null and missing keys are null. An element that is no object gives a row of
+nulls. A body that is not exactly one well-formed document is corrupt.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from citelake.sources import bodies
 from citelake.sources.tables import TICKET_COLUMNS
 
 ARRAY_KEY = "speeding_tickets"
-CORRUPT_COLUMN = "_corrupt_record"
 
-FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("d", T.ArrayType(T.StructType([T.StructField(ARRAY_KEY, T.ArrayType(T.StringType()))]))),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
-RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TICKET_COLUMNS])
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-}
 
+class Number(str):
+    """A JSON number as it was written."""
 
-def parse_ticket_files(files: DataFrame, on_error: str = "null") -> DataFrame:
-    """One row per file: source_file, records (array) and corrupt (boolean).
 
-    ``on_error='fail'`` stops the job on the first body that is not well-formed.
-    """
-    wrapped = F.concat(F.lit('{"d":['), F.regexp_replace("body", "^\ufeff", ""), F.lit("]}"))
-    parsed = files.select(F.col("file_name").alias("source_file"), F.from_json(wrapped, FILE_SCHEMA, JSON_OPTIONS).alias("doc"))
-    corrupt = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull() | F.col("doc.d").isNull() | (F.size("doc.d") != 1)
-    if on_error == "fail":
-        message = F.concat(F.lit("not well-formed JSON: "), F.col("source_file"))
-        corrupt = F.when(corrupt, F.raise_error(message).cast("boolean")).otherwise(False)
-    records = F.transform(F.get(F.col("doc.d"), 0)[ARRAY_KEY], lambda r: F.from_json(r, RECORD_SCHEMA, JSON_OPTIONS))
-    return parsed.select("source_file", records.alias("records"), corrupt.alias("corrupt"))
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
+def _as_json(value) -> str:
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_as_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _text(value) -> str | None:
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else _as_json(value)
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()  # half a surrogate pair is no character
+
+
+class _Scanner:
+    """A place in a JSON text, moved on by reading values and signs."""
+
+    def __init__(self, text: str):
+        self.text, self.space = text, re.compile(r"[ \t\n\r]*")
+        self.decode = json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=_refuse).raw_decode
+        self.at = self.space.match(text).end()
+
+    def sees(self, sign: str) -> bool:
+        return self.text.startswith(sign, self.at)
+
+    def take(self, signs: str) -> str:
+        """Read one of ``signs`` and the white space after it."""
+        sign = self.text[self.at : self.at + 1]
+        if not sign or sign not in signs:
+            raise ValueError(f"expected one of {signs} at character {self.at}")
+        self.at = self.space.match(self.text, self.at + 1).end()
+        return sign
+
+    def value(self):
+        value, self.at = self.decode(self.text, self.at)
+        self.at = self.space.match(self.text, self.at).end()
+        return value
+
+    def items(self, brackets: str) -> Iterator[None]:
+        """Stop at each item of an object or array; the caller reads it before going on."""
+        self.take(brackets[0])
+        if self.sees(brackets[1]):
+            self.take(brackets[1])
+            return
+        yield
+        while self.take("," + brackets[1]) == ",":
+            yield
+
+
+def iter_records(body: str) -> Iterator[tuple]:
+    """The records of one body; raises where the body stops being well-formed."""
+    scan = _Scanner(body.removeprefix("\ufeff"))
+    if not scan.sees("{"):
+        scan.value()  # a document of another kind holds no tickets
+    else:
+        for _ in scan.items("{}"):
+            if not scan.sees('"'):
+                raise ValueError(f"expected a key at character {scan.at}")
+            key = scan.value()
+            scan.take(":")
+            if key != ARRAY_KEY or not scan.sees("["):
+                scan.value()
+                continue
+            for _ in scan.items("[]"):
+                element = scan.value()
+                yield tuple(_text(element.get(c)) if isinstance(element, dict) else None for c in TICKET_COLUMNS)
+    if scan.at != len(scan.text):
+        raise ValueError(f"more text after the document, at character {scan.at}")
+
+
+def read_body(file_name: str, body: str) -> Iterator[tuple]:
+    """The rows of one file."""
+    return bodies.document_rows(file_name, partial(iter_records, body), len(TICKET_COLUMNS), (ValueError, RecursionError))
+
+
+READERS = {"speeding_tickets": (read_body, TICKET_COLUMNS)}
+
+
+def parse_ticket_files(files: DataFrame, on_error: str = "null") -> DataFrame:
+    """Rows of the files (file_name, body): one per file, with status 'corrupt' if need be, and one per record."""
+    return bodies.parse_bodies(files.withColumn("entity", F.lit("speeding_tickets")), READERS, on_error)
 
 
-def ticket_rows(parsed_files: DataFrame) -> DataFrame:
+def ticket_rows(parsed: DataFrame) -> DataFrame:
     """Bronze ticket rows: one per element of each well-formed file's array."""
-    rec = parsed_files.where(~F.col("corrupt")).select("source_file", F.inline("records"))
-    return rec.select(*TICKET_COLUMNS, "source_file")
+    return parsed.where(F.col("status") == bodies.RECORD).select(*TICKET_COLUMNS, "source_file")

@@ -4,8 +4,7 @@ Every landing file gets an entity (or none) and a status, the first that
 applies of: skipped (no entity), corrupt (XML or JSON not well-formed), empty
 (no record its loader would read), malformed_rows (a CSV row with the wrong field count),
 header_reordered (CSV header with the expected names in another order), ok.
-The three parsers run once each over their own files and the per-file
-results are unioned back onto the file list.
+One pass reads all bodies, and its rows are counted per file.
 """
 
 from __future__ import annotations
@@ -14,35 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.patterns import entity_of
-from citelake.sources import automobiles_xml, people_csv, tickets_json
-from citelake.sources.landing import select_landing
-
-
-def _document_stats(parsed: DataFrame) -> DataFrame:
-    """Per XML or JSON file: records its loader reads (none when corrupt) and the corrupt flag."""
-    records = F.when(F.col("corrupt"), F.lit(0)).otherwise(F.coalesce(F.size("records"), F.lit(0)))
-    return parsed.select(
-        "source_file",
-        F.greatest(records, F.lit(0)).cast("long").alias("records"),
-        F.lit(0).cast("long").alias("malformed"),
-        F.lit(False).alias("header_reordered"),
-        "corrupt",
+from citelake.sources.bodies import CORRUPT, MALFORMED, RECORD
+from citelake.sources.landing import parse_landing_files
+
+
+def file_results(parsed: DataFrame) -> DataFrame:
+    """Per parsed file: records read, malformed records, and whether it is corrupt or its header reordered."""
+    return parsed.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count_if(F.col("status") == RECORD).alias("records"),
+        F.count_if(F.col("status") == MALFORMED).alias("malformed"),
+        F.bool_or(F.col("status") == CORRUPT).alias("corrupt"),
+        F.coalesce(F.bool_or("header_reordered"), F.lit(False)).alias("header_reordered"),
     )
 
 
 def validate_landing_files(landing_files: DataFrame) -> DataFrame:
     """One row per landing file: file_name, entity, status and records its loader would read."""
-    people = people_csv.people_file_stats(people_csv.parse_people_files(select_landing(landing_files, "people")))
-    people = people.select(
-        "source_file",
-        F.col("records").cast("long"),
-        F.col("malformed").cast("long"),
-        F.coalesce("header_reordered", F.lit(False)).alias("header_reordered"),
-        F.lit(False).alias("corrupt"),
-    )
-    autos = _document_stats(automobiles_xml.parse_automobile_files(select_landing(landing_files, "automobiles")))
-    tickets = _document_stats(tickets_json.parse_ticket_files(select_landing(landing_files, "speeding_tickets")))
-    stats = people.unionByName(autos).unionByName(tickets).withColumnRenamed("source_file", "file_name")
+    stats = file_results(parse_landing_files(landing_files))
     files = landing_files.select("file_name", entity_of(F.col("file_name")).alias("entity"))
     joined = files.join(stats, "file_name", "left")
     status = (

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citelake.operators import gold, silver
 from citelake.plans.store import LakeStore
 from citelake.sources import tickets_json
+from citelake.sources.bodies import CORRUPT, FILE
 from citelake.sources.landing import select_landing
 from citelake.sources.tables import TICKET_COLUMNS
 
@@ -77,7 +78,8 @@ def ingest_ticket_stream(
     in the query progress) before the records are unnested.
     """
     files = tickets_json.parse_ticket_files(select_landing(landing, "speeding_tickets"))
-    files = files.observe("ticket_files", F.count(F.lit(1)).alias("files"), F.count_if("corrupt").alias("corrupt_files"))
+    status = F.col("status")
+    files = files.observe("ticket_files", F.count_if(status.isin(FILE, CORRUPT)).alias("files"), F.count_if(status == CORRUPT).alias("corrupt_files"))
     rows = tickets_json.ticket_rows(files)
     writer = rows.writeStream.format(store.fmt).outputMode("append").option("path", store.path("bronze", "speeding_tickets"))
     return _start(writer, checkpoint, available_now)

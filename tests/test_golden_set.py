@@ -119,7 +119,7 @@ def test_fail_mode_raises_on_corrupt_and_malformed_files(spark):
     xml = spark.createDataFrame([("x_automobiles_1.xml", "<automobiles><automobile><vin>V")], "file_name string, body string")
     with pytest.raises(Exception):
         automobiles_xml.parse_automobile_files(xml, on_error="fail").collect()
-    assert automobiles_xml.parse_automobile_files(xml).first()["corrupt"] is True
+    assert automobiles_xml.parse_automobile_files(xml).first()["status"] == "corrupt"
     csv = spark.createDataFrame([("x_people_1.csv", 'id|first_name\n"1"|"a"|"b"\n')], "file_name string, body string")
     with pytest.raises(PythonException):
         people_csv.parse_people_files(csv, on_error="fail").collect()

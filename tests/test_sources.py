@@ -72,7 +72,7 @@ def test_people_csv_rows_by_header_name(spark):
 
 def test_xml_records_first_occurrence_and_corrupt(spark):
     parsed = automobiles_xml.parse_automobile_files(select_landing(landing_df(spark), "automobiles"))
-    corrupt = {r["source_file"]: r["corrupt"] for r in parsed.collect()}
+    corrupt = {r["source_file"]: r["status"] == "corrupt" for r in parsed.where("record_no = 0").collect()}
     assert corrupt == {"b1_automobiles_1.xml": False, "b1_automobiles_2.xml": False, "b1_automobiles_3.xml": True}
     rows = automobiles_xml.automobile_rows(parsed).collect()
     assert len(rows) == 2
@@ -84,7 +84,7 @@ def test_xml_records_first_occurrence_and_corrupt(spark):
 
 def test_json_records_as_text(spark):
     parsed = tickets_json.parse_ticket_files(select_landing(landing_df(spark), "speeding_tickets"))
-    corrupt = {r["source_file"]: r["corrupt"] for r in parsed.collect()}
+    corrupt = {r["source_file"]: r["status"] == "corrupt" for r in parsed.where("record_no = 0").collect()}
     assert corrupt == {
         "b1_speeding_tickets_1.json": False,
         "b1_speeding_tickets_2.json": False,
@@ -114,8 +114,8 @@ def test_validate_landing_files(spark):
 
 def test_refresh_bronze_report_and_rerun(spark):
     store = LakeStore(spark, work_root(spark, "test_refresh_bronze"))
-    first = {r["entity"]: tuple(r)[1:] for r in pipeline.refresh_bronze(store, landing_df(spark)).collect()}
+    first = {r["entity"]: tuple(r)[1:] for r in pipeline.load_bronze(store, landing_df(spark)).collect()}
     assert first == {"people": (5, 4, 0, 3), "automobiles": (3, 2, 1, 0), "speeding_tickets": (3, 2, 1, 0)}
-    pipeline.refresh_bronze(store, landing_df(spark))
+    pipeline.load_bronze(store, landing_df(spark))
     assert store.read("bronze", "people").count() == 4
     assert store.read("quarantine", "people").count() == 3

@@ -61,14 +61,41 @@ ENVELOPE = '{"speeding_tickets": [{"license_plate": "A", "officer_id": 7}%s]}'
         ((ENVELOPE % "").replace('"', "'"), None),
         (ENVELOPE % ', {"officer_id": NaN}', None),
         ('{"speeding_tickets": []}', []),
+        ('\ufeff {"other": [1, {"speeding_tickets": [{}]}], "speeding_tickets" : [ {"license_plate": "A"} ] } ', ["A"]),
+        ('{"speeding_tickets": [{"license_plate": "A"},]}', None),
+        ('{"speeding_tickets": [{"license_plate": "A"}],}', None),
+        ('{"speeding_tickets": null}', []),
+        ("[" * 200_000, None),
+        ("{}", []),
+        ("[]", []),
+        ("", None),
     ],
 )
 def test_json_must_be_one_document(spark, body, plates):
     parsed = tickets_json.parse_ticket_files(spark.createDataFrame([("f.json", body)], "file_name string, body string"))
-    assert parsed.first()["corrupt"] == (plates is None)
+    assert (parsed.first()["status"] == "corrupt") == (plates is None)
     assert [r.license_plate for r in tickets_json.ticket_rows(parsed).collect()] == (plates or [])
 
 
+@pytest.mark.parametrize(
+    "value, text",
+    [
+        ("1.50", "1.50"),
+        ("1e3", "1e3"),
+        ("-0", "-0"),
+        ("12345678901234567890123", "12345678901234567890123"),
+        ('"costs 1.50, or 1e3"', "costs 1.50, or 1e3"),
+        (r'"a\"b\u00e9\n"', 'a"bé\n'),
+        ("true", "true"),
+        ("null", None),
+        ('{"a": [1.0, "x"]}', '{"a":[1.0,"x"]}'),
+        ('"' + "\\\\x" * 300_000 + '"', "\\x" * 300_000),
+    ],
+)
+def test_json_values_are_text_as_written(value, text):
+    assert list(tickets_json.iter_records('{"speeding_tickets": [{"officer_id": %s}]}' % value)) == [(None, text, None, None, None)]
+
+
 CAR = "<automobile><vin>V</vin></automobile>"
 
 
@@ -80,11 +107,16 @@ CAR = "<automobile><vin>V</vin></automobile>"
         (f"<automobiles>{CAR}</automobiles> text", False),
         (f"<automobiles>{CAR}</automobiles><automobiles>{CAR}</automobiles>", False),
         (f"<automobiles>{CAR}", False),
+        (f"<automobiles>{CAR}</automobiles>" + "\n" * 200_000, True),
+        (f"<!DOCTYPE automobiles [<!ELEMENT vin (#PCDATA)> <!ENTITY v 'V'>]><automobiles>{CAR}</automobiles>", True),
+        (f"<automobiles><!-- </automobiles> -->{CAR}<![CDATA[</automobiles>]]></automobiles>", True),
+        ("<automobiles><automobile><VIN>W</VIN><vin>V</vin></automobile></automobiles>", True),
+        (f"<automobiles><part>{CAR}</part>{CAR}</automobiles>", True),
     ],
 )
 def test_xml_must_be_one_document(spark, body, good):
     parsed = automobiles_xml.parse_automobile_files(spark.createDataFrame([("f.xml", body)], "file_name string, body string"))
-    assert parsed.first()["corrupt"] != good
+    assert (parsed.first()["status"] == "corrupt") != good
     assert [r.vin for r in automobiles_xml.automobile_rows(parsed).collect()] == ["V"] * good
 
 
