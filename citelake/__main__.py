@@ -2,6 +2,7 @@
 
     python -m citelake top_spenders /data/citations
     python -m citelake refresh_all /data/citations --output /lake/reports/spenders
+    python -m citelake load_folder /landing --lake /lake/citations
     python -m citelake --list
 """
 
@@ -23,7 +24,7 @@ def available_jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "base_dir"]:
+            if params[:2] == ["spark", "base_dir"]:
                 found[name] = fn
     return found
 
@@ -31,8 +32,9 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="citelake", description="Run a citelake job over a data folder.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
-    parser.add_argument("data_dir", nargs="?", help="folder holding the raw tables")
+    parser.add_argument("data_dir", nargs="?", help="folder holding the raw tables, or for load_folder the batch files")
     parser.add_argument("--output", help="write the result as Parquet to this path (replacing it)")
+    parser.add_argument("--lake", help="where load_folder keeps its tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -48,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     from citelake.session import build_session
 
     spark = build_session(args.master)
-    result = catalogue[args.job](spark, args.data_dir)
+    options = {"lake": args.lake} if args.lake else {}
+    result = catalogue[args.job](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

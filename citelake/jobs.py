@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -344,6 +345,28 @@ def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.refresh_all(store, tables.read_landing_files(spark, base_dir), _raw_tables(spark, base_dir))
 
 
+def load_folder(spark: SparkSession, base_dir: str, lake: str | None = None) -> DataFrame:
+    """Batch files of a folder, loose and zipped, through all layers to the answers; ``lake`` is where the tables go."""
+    store = LakeStore(spark, lake) if lake else _store(spark, "load_folder", base_dir)
+    return pipeline.load_folder(store, base_dir)
+
+
+def rollback_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load newly landed batches, undo the load, and show what each of the three versions changed in every table."""
+    store = _store(spark, "rollback_load", base_dir)
+    raw, landed = _raw_tables(spark, base_dir), tables.read_landing_files(spark, base_dir)
+    pipeline.rebuild(store, landed.limit(0), raw)
+    first = store.versions()[-1]
+    pipeline.rebuild(store, landed, raw)
+    second = store.versions()[-1]
+    steps = [(first, None), (second, first), (store.restore(first), second)]
+    changes = [
+        pipeline.version_changes(store, version, before).select(F.lit(n).alias("version"), "*")
+        for n, (version, before) in enumerate(steps, 1)
+    ]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def layer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of every layer's tables and the officers found."""
     raw = _raw_tables(spark, base_dir)

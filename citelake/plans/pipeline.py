@@ -10,15 +10,16 @@ the data itself.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.patterns import entity_of
 from citelake.operators import gold, ranking, silver, trends
 from citelake.plans.store import LakeStore
 from citelake.sources.bodies import CORRUPT, FILE, MALFORMED, RECORD
-from citelake.sources.landing import parse_landing_files, unpack_archives
+from citelake.sources.landing import parse_landing_files, read_landing, unpack_archives, zip_archives
 from citelake.sources.tables import BRONZE_SCHEMAS
 from citelake.sources.validate import file_results
 
@@ -56,7 +57,8 @@ def load_bronze(
         if entity in entities:
             kept = earlier.select(F.lit(entity).alias("entity"), F.lit(RECORD).alias("status"), *BRONZE_SCHEMAS[entity].fieldNames())
             rows = rows.unionByName(kept, allowMissingColumns=True)
-    tables = {(BRONZE, e): (f"entity = '{e}' and status = '{RECORD}'", BRONZE_SCHEMAS[e].fieldNames()) for e in entities}
+    tables: dict = {(QUARANTINE, "files"): (f"status = '{CORRUPT}'", ["entity", "source_file", "raw_record"])}
+    tables |= {(BRONZE, e): (f"entity = '{e}' and status = '{RECORD}'", BRONZE_SCHEMAS[e].fieldNames()) for e in entities}
     if "people" in entities:
         rejected = ["source_file", "record_no", "n_fields", "raw_record"]
         tables[QUARANTINE, "people"] = f"entity = 'people' and status = '{MALFORMED}'", rejected
@@ -171,9 +173,7 @@ def answer_questions(store: LakeStore) -> DataFrame:
 def refresh_all(store: LakeStore, landing_files: DataFrame, loaded: dict[str, DataFrame] | None = None) -> DataFrame:
     """Landing batches to bronze, silver, gold and the answers, as one version; returns the spender report."""
     with store.load():
-        load_bronze(store, landing_files, loaded)
-        refresh_silver(store)
-        refresh_gold(store)
+        rebuild(store, landing_files, loaded)
         return answer_questions(store)
 
 
@@ -183,30 +183,107 @@ def refresh_all(store: LakeStore, landing_files: DataFrame, loaded: dict[str, Da
 def layer_audit(people: DataFrame, automobiles: DataFrame, tickets: DataFrame) -> DataFrame:
     """Row counts of every bronze, silver and gold table, and the officers in silver people.
 
-    Each count is a one-row aggregate; the nine are unioned into one table.
+    One aggregate per raw table counts its bronze rows, those that silver keeps, and the officers among them.
+    """
+    raw = {"people": people, "automobiles": automobiles, "speeding_tickets": tickets}
+    cleaned = {entity: _CLEANERS[entity](rows) for entity, rows in raw.items()}
+    built = {
+        "officer_ticket_counts": gold.officer_ticket_counts(cleaned["speeding_tickets"], cleaned["people"]),
+        "monthly_ticket_counts": gold.monthly_ticket_counts(cleaned["speeding_tickets"]),
+        "top_spenders": ranking.top_spenders(cleaned["speeding_tickets"], cleaned["automobiles"], cleaned["people"]),
+    }
+
+    def line(layer: str, table: str, rows: Column, officers: Column | None = None) -> Column:
+        found = F.lit(None) if officers is None else officers
+        return F.struct(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), rows.alias("row_count"), found.cast("long").alias("officer_count"))
+
+    counts = []
+    for entity, rows in raw.items():
+        kept = reduce(Column.__and__, [F.col(c).isNotNull() for c in silver.REQUIRED_KEYS[entity]])
+        officer = silver.is_officer_expr(silver.normalize_profession(F.col("profession")), silver.OFFICER_PROFESSION) if entity == "people" else None
+        total = rows.agg(
+            F.count(F.lit(1)).alias("bronze"),
+            F.count_if(kept).alias("silver"),
+            (F.lit(None) if officer is None else F.count_if(kept & officer)).alias("officers"),
+        )
+        officers = None if officer is None else F.col("officers")
+        counts.append(total.select(F.inline(F.array(line(BRONZE, entity, F.col("bronze")), line(SILVER, entity, F.col("silver"), officers)))))
+    for table, rows in built.items():
+        counts.append(rows.agg(F.count(F.lit(1)).alias("gold")).select(F.inline(F.array(line(GOLD, table, F.col("gold"))))))
+    return reduce(DataFrame.unionByName, counts)
+
+
+# Versions
+
+#: The tables of the three layers.
+LAYER_TABLES = [
+    *[(layer, entity) for layer in (BRONZE, SILVER) for entity in ENTITIES],
+    *[(GOLD, table) for table in ("officer_ticket_counts", "monthly_ticket_counts", "top_spenders")],
+]
+
+
+def version_changes(store: LakeStore, version: int, before: int | None = None) -> DataFrame:
+    """Per table of the three layers: its rows in a version, and how many it has gained and lost since another one.
+
+    Columns: layer, table_name, row_count, added, removed. Rows are compared in all columns, null equal to
+    null, and copies count. Without ``before`` every row is new.
+    """
+    changes = []
+    for layer, table in LAYER_TABLES:
+        rows = store.at(version).read(layer, table).withColumn("_sign", F.lit(1))
+        if before is not None:
+            earlier = store.at(before).read(layer, table).withColumn("_sign", F.lit(-1))
+            rows = rows.unionByName(earlier)
+        gained = rows.groupBy([c for c in rows.columns if c != "_sign"]).agg(
+            F.count_if(F.col("_sign") > 0).alias("_rows"), F.sum("_sign").alias("_more")
+        )
+        total = gained.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.greatest("_more", F.lit(0))), F.lit(0)).alias("added"),
+            F.coalesce(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.lit(0)).alias("removed"),
+        )
+        changes.append(total.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", "added", "removed"))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def rebuild(store: LakeStore, landing_files: DataFrame, loaded: dict[str, DataFrame] | None = None) -> None:
+    """Replace the tables of all three layers, as one version."""
+    with store.load():
+        load_bronze(store, landing_files, loaded)
+        refresh_silver(store)
+        refresh_gold(store)
+
+
+# Delivery folders
+
+
+def load_folder(store: LakeStore, folder: str) -> DataFrame:
+    """Load a folder of batch files, loose and zipped, rebuild all layers from it and answer the three questions.
+
+    Returns question, rank, id, name and amount: 1 the officer with the most tickets, 2 the three busiest months,
+    3 the ten owners charged most. Damaged files stay out of the tables: quarantine/files and landing/members
+    list them, quarantine/people the malformed records.
     """
-    s_people = silver.clean_people(people)
-    s_autos = silver.clean_automobiles(automobiles)
-    s_tickets = silver.clean_tickets(tickets)
-    parts = [
-        ("bronze", "people", people, None),
-        ("bronze", "automobiles", automobiles, None),
-        ("bronze", "speeding_tickets", tickets, None),
-        ("silver", "people", s_people, F.count_if(F.col("is_officer"))),
-        ("silver", "automobiles", s_autos, None),
-        ("silver", "speeding_tickets", s_tickets, None),
-        ("gold", "officer_ticket_counts", gold.officer_ticket_counts(s_tickets, s_people), None),
-        ("gold", "monthly_ticket_counts", gold.monthly_ticket_counts(s_tickets), None),
-        ("gold", "top_spenders", ranking.top_spenders(s_tickets, s_autos, s_people), None),
+    with store.load():
+        store.write(unpack_archives(zip_archives(store.spark, folder)), "landing", "members")
+        members = store.read("landing", "members").where("file_name is not null")
+        rebuild(store, read_landing(store.spark, folder, include_archives=False).unionByName(members.select("file_name", "body")))
+        answers = [
+            (ranking.top_officers(store.read(GOLD, "officer_ticket_counts"), 1), "officer_id", "full_name", "tickets_issued"),
+            (ranking.top_months(store.read(GOLD, "monthly_ticket_counts"), 3), None, "ticket_month_str", "ticket_count"),
+            (store.read(GOLD, "top_spenders"), "person_id", "full_name", "total_fees_paid"),
+        ]
+    rows = [
+        answer.select(
+            F.lit(question).alias("question"),
+            "rank",
+            (F.col(key) if key else F.lit(None).cast("string")).alias("id"),
+            F.col(name).alias("name"),
+            F.col(amount).alias("amount"),
+        )
+        for question, (answer, key, name, amount) in enumerate(answers, 1)
     ]
-    out = None
-    for layer, name, df, officers in parts:
-        one = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            (officers if officers is not None else F.lit(None)).cast("long").alias("officer_count"),
-        ).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "officer_count")
-        out = one if out is None else out.unionByName(one)
-    return out
+    return reduce(DataFrame.unionByName, rows)
 
 
 def overwrite_roundtrip(store: LakeStore, monthly: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ class LakeStore:
         """
         obs = Observation(f"{layer}.{table}.{uuid.uuid4().hex}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in (metrics or {}).items()]
-        path = f"{self.root}/{layer}/{table}/{uuid.uuid4().hex}"
+        path = f"{self.root}/tables/{layer}/{table}/{uuid.uuid4().hex}"
         writer = df.observe(obs, *exprs).write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -51,12 +51,12 @@ def read_landing_folder(spark: SparkSession, folder: str, entity: str) -> DataFr
     The entity glob is applied to the top level only, so files in subfolders
     are not read; Spark's file listing already skips names starting with
     '.' or '_'. Each file is one row, so parallelism comes from the number
-    of files.
+    of files. A file that is not UTF-8 text has a null body, which no parser takes for a good file.
     """
     raw = _top_level_files(spark, folder, ENTITY_PATTERNS[entity])
     return raw.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.decode("content", "UTF-8").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
@@ -234,12 +234,13 @@ def read_zip_archives(spark: SparkSession, folder: str, entity: str | None = Non
     ``binaryFile`` reads archives of up to 2 GB. Damaged archives and members are left out;
     ``unpack_archives`` reports them. Member names are never used as output paths.
     """
-    members = unpack_archives(_zip_files(spark, folder), "").where("problem is null")
+    members = unpack_archives(zip_archives(spark, folder), "").where("problem is null")
     members = members.select("archive", F.col("member").alias("file_name"), "body")
     return members.where(F.col("file_name").rlike(entity_regex(ENTITY_PATTERNS[entity]))) if entity else members
 
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
+def zip_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The zip archives in a landing folder: archive, content."""
     return _top_level_files(spark, folder, "*.zip").select(F.regexp_extract("path", r"([^/]*)$", 1).alias("archive"), "content")
 
 
