@@ -22,7 +22,7 @@ from citelake.llm import packed
 from citelake.scratch import Scratch
 
 PAIRS_PER_SHARD = 750_000
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 8_000_000
 START, END = np.uint64(1), np.uint64(2)
 WORD, PAIR = 1, 2
 TURNS = 2  # questions and shards pass through the shuffle in so many turns, each freed before the next
