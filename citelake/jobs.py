@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.operators import dated, gold, graph, owners, quality, ranking, silver, sketches, trends
-from citelake.plans import incremental, pipeline
+from citelake.plans import incremental, pipeline, totals
 from citelake.plans.store import LakeStore
 from citelake.session import session_time_zone, work_root
 from citelake.sources import inference, landing, tables, tickets_json, validate
@@ -351,6 +351,15 @@ def load_folder(spark: SparkSession, base_dir: str, lake: str | None = None) ->
     return pipeline.load_folder(store, base_dir)
 
 
+def incremental_gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold tables brought up to date with newly landed files from stored totals; every gold row that has changed since."""
+    store = _store(spark, "incremental_gold_refresh", base_dir)
+    if not store.versions():
+        totals.start(store, *_raw_tables(spark, base_dir).values())
+    totals.add_files(store, tables.read_landing_files(spark, base_dir))
+    return totals.gold_changes(store, store.versions()[0], store.versions()[-1])
+
+
 def rollback_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load newly landed batches, undo the load, and show what each of the three versions changed in every table."""
     store = _store(spark, "rollback_load", base_dir)

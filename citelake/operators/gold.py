@@ -24,7 +24,11 @@ def officer_ticket_counts(silver_tickets: DataFrame, silver_people: DataFrame) -
     Tickets of non-officers and unknown ids are left out, as are officers
     without tickets; an officer row present twice doubles that officer's count.
     """
-    per_issuer = silver_tickets.groupBy("officer_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts_by_officer(silver_tickets.groupBy("officer_id").agg(F.count(F.lit(1)).alias("n")), silver_people)
+
+
+def counts_by_officer(per_issuer: DataFrame, silver_people: DataFrame) -> DataFrame:
+    """Ticket counts ``n`` per issuer, given to the officer rows of that id."""
     roster = officers(silver_people).select(F.col("id").alias("officer_id"), "full_name")
     return (
         per_issuer.join(roster, "officer_id", "inner")
@@ -102,10 +106,13 @@ def owner_fees(
     trim_ticket_plates: bool = False,
 ) -> DataFrame:
     """Tickets and total fees charged per (person_id, full_name), over every owner triple."""
-    return (
-        owner_plate_totals(silver_tickets, silver_automobiles, silver_people, trim_ticket_plates)
-        .groupBy("person_id", "full_name")
-        .agg(F.sum("tickets").alias("tickets"), F.sum("total_fees").alias("total_fees_paid"))
+    return fees_by_owner(owner_plate_totals(silver_tickets, silver_automobiles, silver_people, trim_ticket_plates))
+
+
+def fees_by_owner(owned_plates: DataFrame) -> DataFrame:
+    """Totals of plates with their owners, summed per (person_id, full_name)."""
+    return owned_plates.groupBy("person_id", "full_name").agg(
+        F.sum("tickets").alias("tickets"), F.sum("total_fees").alias("total_fees_paid")
     )
 
 
