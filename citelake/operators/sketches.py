@@ -1,33 +1,14 @@
 """Bounded-memory estimates and sampling over the silver tickets.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's Greenwald-Khanna ``percentile_approx`` and heavy hitters use
-Misra-Gries summaries: each task keeps at most ``k`` counters over its
-partition, the summaries are merged by key, and every estimate is at most
-N / (k + 1) below the true count.
+Spark's Greenwald-Khanna ``percentile_approx`` and heavy hitters its
+frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The summary function runs in Python workers; ship it by value with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("est", T.LongType()),
-        T.StructField("seen", T.LongType()),
-    ]
-)
 
 
 def approx_distinct_plates_by_month(silver_tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -40,46 +21,16 @@ def approx_distinct_plates_by_month(silver_tickets: DataFrame, rsd: float = 0.01
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    counters: dict[str, int] = {}
-    seen = 0
-    for pdf in batches:
-        values = pdf[column]
-        seen += len(values)
-        for key, count in values.dropna().value_counts().items():
-            counters[key] = counters.get(key, 0) + int(count)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {key: c - cut for key, c in counters.items() if c > cut}
-    items = list(counters)
-    yield pd.DataFrame(
-        {"item": items + [None], "est": [counters[i] for i in items] + [0], "seen": [0] * len(items) + [seen]}
-    )
-
-
-def misra_gries_summary(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries counters of ``column`` plus one row holding the rows seen."""
-    return df.select(column).mapInPandas(lambda it: _misra_gries(it, column, k), schema=SUMMARY_SCHEMA)
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, k: int = 1999) -> DataFrame:
-    """Values of ``column`` holding at least ``support`` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values of ``column`` holding at least ``support`` of all rows, with estimated counts: column, est_tickets.
 
-    Reported: every value whose estimate reaches ``support - 1/(k+1)`` of N,
-    which includes every value at or above ``support`` and, with the default
-    k, none below half of it. Estimates are within N/(k+1) of the truth.
+    A frequent-items sketch of about ``tracked`` counters takes one pass. It never counts too low, and at most
+    3.5 / ``tracked`` of all rows too high. Null values are not reported.
     """
-    merged = (
-        misra_gries_summary(df, column, k)
-        .groupBy("item")
-        .agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-        .checkpoint(eager=True)
-    )
-    total = merged.select(F.sum("seen")).scalar()
-    threshold = (support - 1.0 / (k + 1)) * total
-    return merged.where(F.col("item").isNotNull() & (F.col("est") >= threshold)).select(
-        F.col("item").alias(column), F.col("est").cast("long").alias("est_tickets")
-    )
+    most = int(2 / support)
+    sketch = F.expr(f"approx_top_k(`{column}`, {most}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= support * F.col("n")).select(F.col("item").alias(column), F.col("count").alias("est_tickets"))
 
 
 def tickets_per_plate_quantiles(
