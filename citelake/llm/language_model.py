@@ -22,10 +22,10 @@ from citelake.llm import packed
 from citelake.scratch import Scratch
 
 PAIRS_PER_SHARD = 750_000
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 START, END = np.uint64(1), np.uint64(2)
 WORD, PAIR = 1, 2
-TURNS = 2  # questions and shards pass through the shuffle in so many turns, each freed before the next
+TURNS = 3  # questions and shards pass through the shuffle in so many turns, each freed before the next
 #: Per word: occurrences, distinct words before it, occurrences as a context, and distinct words after it that occur once, twice and more often.
 STATS = 6
 
@@ -211,19 +211,19 @@ def _ask(bits: int, turn: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 before, tokens, _ = _tokens(packed.unpack_column(batch.column("text"), row))
-                pairs, at = np.unique(_pair_hash(before, tokens), return_index=True)
-                words = np.unique(np.r_[START, tokens])
+                words = np.r_[START, tokens]
                 out = {"kind": [], "shard": [], "hashes": []}
                 for kind, hashes, shard in (
                     (WORD, words, _word_shard(words, bits)),
-                    (PAIR, pairs, _pair_shard(before[at], tokens[at], bits)),
+                    (PAIR, _pair_hash(before, tokens), _pair_shard(before, tokens, bits)),
                 ):
+                    due = shard % TURNS == turn
+                    hashes, at = np.unique(hashes[due], return_index=True)
+                    shard = shard[due][at]
                     order = np.argsort(shard, kind="stable")
                     hashes, shard = hashes[order], shard[order]
                     cuts = _runs(shard)
                     for a, b in zip(cuts, cuts[1:]):
-                        if shard[a] % TURNS != turn:
-                            continue
                         out["kind"].append(kind)
                         out["shard"].append(int(shard[a]))
                         out["hashes"].append(packed.encode_plain(hashes[a:b]))
