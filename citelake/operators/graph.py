@@ -15,24 +15,34 @@ component is one of the wanted kind (a person or an id) in binary order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions import name_key
 from citelake.scratch import Scratch
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """``rows`` plus aggregates over all rows of the same key; rows with a null key are left out.
+
+    The join key comes out of the aggregate, not out of the grouping, so the join shuffles this side anew. Spark
+    splits a hot key only in joins whose two sides both come from a shuffle.
+    """
+    groups = rows.groupBy(key).agg(F.min(key).alias("_group"), *totals).drop(key)
+    return rows.join(groups, F.col(key) == F.col("_group")).drop("_group")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-    return both.where(F.col("dst") > F.col("src")).join(low, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    linked = with_group_totals(both, "src", F.min("dst").alias("m")).where(F.col("dst") > F.col("src"))
+    return linked.select(F.col("dst").alias("src"), F.least("src", "m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """``edges`` point from the larger to the smaller node."""
-    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = edges.join(low, "src").where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return moved.unionByName(low.select("src", F.col("m").alias("dst")))
+    linked = with_group_totals(edges, "src", F.min("dst").alias("m"))
+    # The edge to the smallest neighbour keeps the node itself; every other one moves its neighbour there.
+    return linked.select(F.when(F.col("dst") == F.col("m"), F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("m").alias("dst"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,13 +74,11 @@ def owner_plate_components(silver_automobiles: DataFrame) -> DataFrame:
         F.concat(F.lit("v:"), F.col("license_plate")).alias("dst"),
     )
     labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(
-        F.count_if(F.col("node").startswith("p:")).alias("people"),
-        F.count_if(F.col("node").startswith("v:")).alias("plates"),
-    )
+    people = F.count_if(F.col("node").startswith("p:")).alias("people")
+    plates = F.count_if(F.col("node").startswith("v:")).alias("plates")
     return (
-        labels.where(F.col("node").startswith("p:"))
-        .join(sizes, "label")
+        with_group_totals(labels, "label", people, plates)
+        .where(F.col("node").startswith("p:"))
         .select(
             F.substring(F.col("node"), 3, 1 << 30).alias("person_id"),
             F.substring(F.col("label"), 3, 1 << 30).alias("component"),
@@ -94,8 +102,8 @@ def person_identity_clusters(silver_people: DataFrame) -> DataFrame:
     labels = connected_components(edges).where(F.col("node").startswith("i:"))
     records = rows.groupBy(F.col("id_node").alias("node")).agg(F.count(F.lit(1)).alias("n"))
     with_records = labels.join(records, "node")
-    sizes = with_records.groupBy("label").agg(F.count(F.lit(1)).alias("ids"), F.sum("n").alias("records"))
-    return with_records.join(sizes, "label").select(
+    sizes = F.count(F.lit(1)).alias("ids"), F.sum("n").alias("records")
+    return with_group_totals(with_records, "label", *sizes).select(
         F.substring(F.col("node"), 3, 1 << 30).alias("id"),
         F.substring(F.col("label"), 3, 1 << 30).alias("cluster"),
         F.col("ids").cast("long"),

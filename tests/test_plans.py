@@ -8,7 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from citelake import jobs
-from citelake.operators import gold
+from citelake.operators import gold, graph
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -41,13 +41,9 @@ def test_rankings_use_top_k_not_a_full_sort(spark, sf001):
     assert "WindowGroupLimit" in plan_text(jobs.top_spenders_by_year(spark, sf001))
 
 
-def test_hot_plate_join_is_split(spark, sf001):
-    tickets = jobs.silver_tickets(spark, sf001)
-    hot = tickets.limit(1).select("license_plate").first()[0]
-    # A third of all rows on one made-up hot plate.
-    skewed = tickets.unionByName(
-        tickets.limit(tickets.count() // 2).withColumn("license_plate", F.lit(hot))
-    )
+@contextlib.contextmanager
+def small_skew_limits(spark):
+    """Every join shuffles, and partitions count as skewed from a few kilobytes on."""
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -59,13 +55,35 @@ def test_hot_plate_join_is_split(spark, sf001):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        owners = gold.ticket_owners(skewed, jobs.silver_automobiles(spark, sf001), jobs.silver_people(spark, sf001))
-        owners.collect()
-        text = plan_text(owners, "simple")
-        assert "isFinalPlan=true" in text and "skew=true" in text
+        yield
     finally:
         for k, v in old.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_plate_join_is_split(spark, sf001):
+    tickets = jobs.silver_tickets(spark, sf001)
+    hot = tickets.limit(1).select("license_plate").first()[0]
+    # A third of all rows on one made-up hot plate.
+    skewed = tickets.unionByName(
+        tickets.limit(tickets.count() // 2).withColumn("license_plate", F.lit(hot))
+    )
+    with small_skew_limits(spark):
+        owners = gold.ticket_owners(skewed, jobs.silver_automobiles(spark, sf001), jobs.silver_people(spark, sf001))
+        owners.collect()
+        text = plan_text(owners, "simple")
+        assert "isFinalPlan=true" in text and "skew=true" in text
+
+
+def test_the_centre_of_a_large_star_is_split(spark, tmp_path):
+    """The steps of connected components read 200,000 links of one node in several tasks."""
+    spark.range(1, 200_001).selectExpr("id as src", "0L as dst").write.parquet(str(tmp_path / "centre-smallest"))
+    spark.range(1, 200_001).selectExpr("300000L as src", "id as dst").write.parquet(str(tmp_path / "centre-largest"))
+    with small_skew_limits(spark):
+        for step, links in ((graph._large_star, "centre-smallest"), (graph._small_star, "centre-largest")):
+            moved = step(spark.read.parquet(str(tmp_path / links))).distinct()
+            assert moved.count() == len(moved.collect()) == 200_000
+            assert "skew=true" in plan_text(moved, "simple"), links
