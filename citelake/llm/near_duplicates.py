@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.llm import packed
-from citelake.operators.graph import connected_components
+from citelake.operators.graph import connected_components, with_group_totals
 from citelake.scratch import Scratch
 
 PART = 512
@@ -219,8 +219,8 @@ def near_duplicate_classes(
     proposed = values.join(lowest, ["band", "value"]).where("node != first")
     groups = connected_components(proposed.select(F.col("node").alias("src"), F.col("first").alias("dst")))
 
-    parts = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    wanted = sets.join(groups.join(parts, "label"), "node").groupBy("block")
+    groups = with_group_totals(groups, "label", F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    wanted = sets.join(groups, "node").groupBy("block")
     wanted = wanted.agg(F.collect_list(F.struct("place", "node", "label", "parts", "copies")).alias("wanted"))
     members = (
         blocks.select("block", "text")
@@ -251,9 +251,8 @@ def near_duplicate_classes(
         "block", "place", "key", "node", F.coalesce("class", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
     order = F.struct(F.col("key").isNull(), "key", "node")
-    first = judged.groupBy("class").agg(F.min(order).alias("first"))
     verdicts = (
-        judged.join(first, "class")
+        with_group_totals(judged, "class", F.min(order).alias("first"))
         .groupBy("block")
         .agg(
             F.sort_array(
