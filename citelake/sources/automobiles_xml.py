@@ -22,6 +22,7 @@ from citelake.sources.tables import AUTOMOBILE_COLUMNS
 ROOT_TAG = "automobiles"
 RECORD_TAG = "automobile"
 CHUNK = 1 << 16
+DAMAGE = (expat.ExpatError, ValueError)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,12 +32,14 @@ class _Records:
 
     def __init__(self):
         self.depth, self.done, self.record, self.field = 0, [], None, None
+        self.on_record = lambda: None
 
     def start(self, tag: str, _attributes: dict) -> None:
         if self.depth == 0 and tag != ROOT_TAG:
             raise ValueError(f"the root is <{tag}>")
         if self.depth == 1 and tag == RECORD_TAG:
             self.record = {}
+            self.on_record()
         elif self.depth == 2 and self.record is not None and tag in AUTOMOBILE_COLUMNS and tag not in self.record:
             self.field = self.record[tag] = []
         else:
@@ -55,9 +58,14 @@ class _Records:
             self.record = None
 
 
-def iter_records(body: str) -> Iterator[tuple]:
-    """The records of one body; raises where the body stops being well-formed."""
+def iter_records(body: str, starts: list[int] | None = None) -> Iterator[tuple]:
+    """The records of one body; raises where the body stops being well-formed.
+
+    ``starts`` collects where each record starts, in bytes of the body's UTF-8 text.
+    """
     parser, records = expat.ParserCreate(), _Records()
+    if starts is not None:
+        records.on_record = lambda: starts.append(parser.CurrentByteIndex)
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = records.start, records.end, records.text
     for i in range(0, len(body), CHUNK):
         parser.Parse(body[i : i + CHUNK])
@@ -66,17 +74,41 @@ def iter_records(body: str) -> Iterator[tuple]:
     parser.Parse("", True)
 
 
+def cut_body(body: str, size: int) -> Iterator[tuple[int, str]]:
+    """Pieces of about ``size`` bytes, each a document with the body's own prolog, with the records before each.
+
+    A body that is not well-formed stays whole, as does one that declares entities, whose records may have no place
+    of their own in the text.
+    """
+    starts: list[int] = []
+    try:
+        for _ in iter_records(body, starts):
+            pass
+    except DAMAGE:
+        starts = []
+    if not starts or "<!ENTITY" in body:
+        yield 0, body
+        return
+    text, end_tag = body.encode(), f"</{ROOT_TAG}>".encode()
+    prolog, first = text[: starts[0]], 0
+    for n, at in enumerate(starts):
+        if at - starts[first] >= size:
+            yield first, (prolog + text[starts[first] : at] + end_tag).decode()
+            first = n
+    yield first, (prolog + text[starts[first] :]).decode()
+
+
 def read_body(file_name: str, body: str) -> Iterator[tuple]:
     """The rows of one file."""
-    return bodies.document_rows(file_name, partial(iter_records, body), len(AUTOMOBILE_COLUMNS), (expat.ExpatError, ValueError))
+    return bodies.document_rows(file_name, partial(iter_records, body), len(AUTOMOBILE_COLUMNS), DAMAGE)
 
 
-READERS = {"automobiles": (read_body, AUTOMOBILE_COLUMNS)}
+READERS = {"automobiles": bodies.Format(read_body, AUTOMOBILE_COLUMNS, cut_body)}
 
 
-def parse_automobile_files(files: DataFrame, on_error: str = "null") -> DataFrame:
+def parse_automobile_files(files: DataFrame, on_error: str = "null", piece_chars: int = bodies.PIECE_CHARS) -> DataFrame:
     """Rows of the files (file_name, body): one per file, with status 'corrupt' if need be, and one per record."""
-    return bodies.parse_bodies(files.withColumn("entity", F.lit("automobiles")), READERS, on_error)
+    return bodies.parse_bodies(files.withColumn("entity", F.lit("automobiles")), READERS, on_error, piece_chars)
 
 
 def automobile_rows(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ file), so quarantine and file validation come from the same single pass.
 from __future__ import annotations
 
 import csv
+import io
 import re
 import sys
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.sources.bodies import FILE, MALFORMED, RECORD, parse_bodies
+from citelake.sources.bodies import FILE, MALFORMED, PIECE_CHARS, RECORD, Format, parse_bodies
 from citelake.sources.tables import PEOPLE_COLUMNS
 
 # The parser runs in Python workers, which may not have this package on their
@@ -28,6 +29,12 @@ from citelake.sources.tables import PEOPLE_COLUMNS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _guard_returns(body: str) -> tuple[str, str]:
+    """The body with a stand-in, which it lacks, for carriage returns that end no line; csv takes those for line ends."""
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body) if "\r" in body else ""
+    return (re.sub("\r(?!\n)", stand_in, body) if stand_in else body), stand_in
+
+
 def _records(body: str, sep: str, quote: str):
     """Yield (fields, raw text) per record; fields are None where the quoting is broken.
 
@@ -35,9 +42,7 @@ def _records(body: str, sep: str, quote: str):
     the rest; any other quoting error spoils only the record it occurs in. Fields have no length limit.
     """
     csv.field_size_limit(sys.maxsize)
-    # The reader takes a lone carriage return for a line end, so a character that the body lacks stands in.
-    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body) if "\r" in body else ""
-    lines = re.sub("\r(?!\n)", stand_in, body) if stand_in else body
+    lines, stand_in = _guard_returns(body)
     taken: list[str] = []
 
     def feed():
@@ -89,16 +94,50 @@ def iter_people_body(file_name: str, body: str, sep: str = "|", quote: str = '"'
             yield (file_name, n, RECORD, len(fields), None, None, *values)
 
 
-READERS = {"people": (iter_people_body, PEOPLE_COLUMNS)}
+def cut_people_body(body: str, size: int, sep: str = "|", quote: str = '"'):
+    """Yield pieces of about ``size`` characters with the records before each; every piece starts with the header.
+
+    Only a reader of the quotes knows which line breaks end a record, so the records are passed over once here,
+    without keeping their fields. A body without a readable header stays whole.
+    """
+    csv.field_size_limit(sys.maxsize)
+    text = body.removeprefix("\ufeff")
+    source = io.StringIO(_guard_returns(text)[0], newline="\n")
+    reader = csv.reader(source, delimiter=sep, quotechar=quote, doublequote=True, strict=True)
+    header, start, before, records = None, 0, 0, 0
+    while True:
+        try:
+            fields = next(reader)
+        except StopIteration:
+            break
+        except csv.Error:
+            fields = None
+        end = source.tell()
+        if header is None:
+            if fields is None:
+                break
+            header = text[:end] if fields else None
+            continue
+        records += fields is None or bool(fields)
+        if end - start >= size and records > before:
+            yield before, (header if start else "") + text[start:end]
+            start, before = end, records
+    if start < len(text):
+        yield before, (header if start else "") + text[start:]
+
+
+READERS = {"people": Format(iter_people_body, PEOPLE_COLUMNS, cut_people_body)}
 
 
-def parse_people_files(files: DataFrame, sep: str = "|", quote: str = '"', on_error: str = "null") -> DataFrame:
+def parse_people_files(
+    files: DataFrame, sep: str = "|", quote: str = '"', on_error: str = "null", piece_chars: int = PIECE_CHARS
+) -> DataFrame:
     """Parse (file_name, body) rows into file, data ('ok') and 'malformed' rows.
 
     ``on_error='fail'`` stops the job on the first malformed record instead of quarantining it.
     """
-    reader = partial(iter_people_body, sep=sep, quote=quote)
-    return parse_bodies(files.withColumn("entity", F.lit("people")), {"people": (reader, PEOPLE_COLUMNS)}, on_error)
+    read, cut = (partial(step, sep=sep, quote=quote) for step in (iter_people_body, cut_people_body))
+    return parse_bodies(files.withColumn("entity", F.lit("people")), {"people": Format(read, PEOPLE_COLUMNS, cut)}, on_error, piece_chars)
 
 
 def people_rows(parsed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from citelake.sources import bodies
 from citelake.sources.tables import TICKET_COLUMNS
 
 ARRAY_KEY = "speeding_tickets"
+DAMAGE = (ValueError, RecursionError)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -85,9 +86,8 @@ class _Scanner:
             yield
 
 
-def iter_records(body: str) -> Iterator[tuple]:
-    """The records of one body; raises where the body stops being well-formed."""
-    scan = _Scanner(body.removeprefix("\ufeff"))
+def _elements(scan: _Scanner) -> Iterator[tuple]:
+    """Each element of the ticket arrays and where it starts; raises where the text stops being well-formed."""
     if not scan.sees("{"):
         scan.value()  # a document of another kind holds no tickets
     else:
@@ -100,23 +100,54 @@ def iter_records(body: str) -> Iterator[tuple]:
                 scan.value()
                 continue
             for _ in scan.items("[]"):
-                element = scan.value()
-                yield tuple(_text(element.get(c)) if isinstance(element, dict) else None for c in TICKET_COLUMNS)
+                start = scan.at
+                yield start, scan.value()
     if scan.at != len(scan.text):
         raise ValueError(f"more text after the document, at character {scan.at}")
 
 
+def iter_records(body: str) -> Iterator[tuple]:
+    """The records of one body; raises where the body stops being well-formed."""
+    for _, element in _elements(_Scanner(body.removeprefix("\ufeff"))):
+        yield tuple(_text(element.get(c)) if isinstance(element, dict) else None for c in TICKET_COLUMNS)
+
+
+def cut_body(body: str, size: int) -> Iterator[tuple[int, str]]:
+    """Pieces of about ``size`` characters, each an envelope of its own, with the records before each.
+
+    A body that is not well-formed stays whole, as does one without tickets.
+    """
+    pieces, start, before, records = [], None, 0, 0
+    try:
+        scan = _Scanner(body.removeprefix("\ufeff"))
+        for at, _ in _elements(scan):
+            start = at if start is None else start
+            records += 1
+            if scan.at - start >= size:
+                pieces.append((before, start, scan.at))
+                start, before = None, records
+            end = scan.at
+    except DAMAGE:
+        pieces, start = [], None
+    if start is not None:
+        pieces.append((before, start, end))
+    for before, start, end in pieces:
+        yield before, f'{{"{ARRAY_KEY}": [{scan.text[start:end]}]}}'
+    if not pieces:
+        yield 0, body
+
+
 def read_body(file_name: str, body: str) -> Iterator[tuple]:
     """The rows of one file."""
-    return bodies.document_rows(file_name, partial(iter_records, body), len(TICKET_COLUMNS), (ValueError, RecursionError))
+    return bodies.document_rows(file_name, partial(iter_records, body), len(TICKET_COLUMNS), DAMAGE)
 
 
-READERS = {"speeding_tickets": (read_body, TICKET_COLUMNS)}
+READERS = {"speeding_tickets": bodies.Format(read_body, TICKET_COLUMNS, cut_body)}
 
 
-def parse_ticket_files(files: DataFrame, on_error: str = "null") -> DataFrame:
+def parse_ticket_files(files: DataFrame, on_error: str = "null", piece_chars: int = bodies.PIECE_CHARS) -> DataFrame:
     """Rows of the files (file_name, body): one per file, with status 'corrupt' if need be, and one per record."""
-    return bodies.parse_bodies(files.withColumn("entity", F.lit("speeding_tickets")), READERS, on_error)
+    return bodies.parse_bodies(files.withColumn("entity", F.lit("speeding_tickets")), READERS, on_error, piece_chars)
 
 
 def ticket_rows(parsed: DataFrame) -> DataFrame:

@@ -76,6 +76,7 @@ def test_landing_bodies_are_scanned_once_for_all_tables(spark, store, tmp_path):
     spark.createDataFrame([("a_people_1.csv", "id\n1\n")], "file_name string, body string").write.parquet(str(tmp_path / "landing"))
     landed = spark.read.parquet(str(tmp_path / "landing"))
     plan = parse_landing_files(landed)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1 and plan.count("MapInArrow") == 1
+    assert plan.count("FileScan") == 1 and plan.count("MapInArrow parse(") == 1
+    assert plan.count("MapInArrow") == 2  # the other one cuts large bodies
     pipeline.load_bronze(store, landed)
     assert store.read("bronze", "people").select(F.count("id")).first()[0] == 1
