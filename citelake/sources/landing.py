@@ -50,8 +50,8 @@ def read_landing_folder(spark: SparkSession, folder: str, entity: str) -> DataFr
 
     The entity glob is applied to the top level only, so files in subfolders
     are not read; Spark's file listing already skips names starting with
-    '.' or '_'. Each file is one row, so parallelism comes from the number
-    of files. A file that is not UTF-8 text has a null body, which no parser takes for a good file.
+    '.' or '_'. Each file is one row; the
+    parsers cut large ones into pieces. A file that is not UTF-8 text has a null body, which no parser takes for a good file.
     """
     raw = _top_level_files(spark, folder, ENTITY_PATTERNS[entity])
     return raw.select(
