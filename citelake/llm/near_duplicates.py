@@ -204,7 +204,7 @@ def near_duplicate_classes(
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     bands, rows = choose_bands(threshold, recall)
-    blocks = scratch.save(packed.pack_documents(docs, text, key), "blocks")
+    blocks = scratch.save(packed.pack_documents(docs, text, key), "blocks", packed.READ_TOGETHER)
     signed = blocks.select("block", "text", "key").mapInArrow(
         _sign(n, bands, rows), "block long, place int, key long, print1 long, print2 long, bands array<long>"
     )

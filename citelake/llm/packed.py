@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 4_000_000
+READ_TOGETHER = 2  # blocks in one row group of a stored table
 SEGMENT = 1 << 18
 BASE = 0x9E3779B97F4A7C15  # an odd multiplier, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -40,8 +41,8 @@ def pack_documents(docs: DataFrame, text: str, key: str | None = None, block_byt
     """Blocks ``(block, text array<string>, key array<bigint>, rest array<struct>)`` of a table.
 
     ``rest`` keeps all columns but the text. Inside a block, rows are sorted by key, nulls first; a
-    document larger than ``block_bytes`` fills a block of its own. Store the result before use:
-    block numbers follow the partitions of the scan.
+    document larger than ``block_bytes`` fills a block of its own. Store the result before use,
+    with ``READ_TOGETHER`` rows to a group: block numbers follow the partitions of the scan.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     rows = docs.select(

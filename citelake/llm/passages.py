@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     named like the three added ones are replaced.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    blocks = scratch.save(packed.pack_documents(docs, text, key), "blocks")
+    blocks = scratch.save(packed.pack_documents(docs, text, key), "blocks", packed.READ_TOGETHER)
     size = blocks.select(F.sum(F.expr("aggregate(text, 0L, (n, t) -> n + octet_length(t))"))).first()[0] or 0
     bits = packed.shard_bits(size // 6, WINDOWS_PER_SHARD)
     windows = blocks.select("block", "text", "key").mapInArrow(

@@ -29,14 +29,21 @@ class Scratch:
         self.tables: list[tuple[DataFrame, str]] = []
         self.written = 0
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the stored table."""
+    def save(self, df: DataFrame, name: str, read_together: int | None = None) -> DataFrame:
+        """Write ``df`` and return the stored table.
+
+        Spark reads thousands of rows of a Parquet row group at once. Where rows hold megabytes,
+        ``read_together`` limits the rows of a group, so that a task's memory does not follow its share of the input.
+        """
         self.written += 1
         path = f"{self.root}/{self.written}-{name}"
         before = self.spark.conf.get(SHUFFLE_CLEANUP, None)
         self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
-            df.write.option("compression", "zstd").parquet(path)
+            writer = df.write.option("compression", "zstd")
+            if read_together:
+                writer = writer.option("parquet.block.row.count.limit", read_together)
+            writer.parquet(path)
         finally:
             if before is None:
                 self.spark.conf.unset(SHUFFLE_CLEANUP)

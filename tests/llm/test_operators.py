@@ -7,8 +7,10 @@ import math
 import re
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from citelake.llm import (
     url_lists,
     vector_graph,
 )
+from citelake.session import work_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -312,3 +315,23 @@ def test_digest_of_kept_words(docs):
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     row = passages.remove_repeated_passages(docs.where("doc_id in (1, 2)")).select("doc_id", F.sha2(kept, 256).alias("h")).orderBy("doc_id").collect()[1]
     assert row.h == hashlib.sha256(b"another another end").hexdigest()
+
+
+def stored_groups(spark, job):
+    """The rows of each Parquet row group of the blocks that the last run of a job has stored."""
+    runs = Path(work_root(spark, "scratch").removeprefix("file:")).glob(f"{job}-*/*-blocks")
+    files = max(runs, key=lambda run: run.stat().st_mtime).glob("*.parquet")
+    footers = [pq.ParquetFile(file).metadata for file in files]
+    return [footer.row_group(i).num_rows for footer in footers for i in range(footer.num_row_groups)]
+
+
+def long_texts(spark):
+    """Seven made-up texts in one partition, each as long as a block."""
+    return spark.range(7).coalesce(1).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 1000000) as text")
+
+
+def test_blocks_of_passages_are_read_a_few_at_a_time(spark):
+    found = passages.remove_repeated_passages(long_texts(spark)).select("n_words", "n_removed").collect()
+    assert [tuple(row) for row in found] == [(1_000_000, 999_999)] * 7
+    groups = stored_groups(spark, "passages")
+    assert sum(groups) == 7 and max(groups) <= packed.READ_TOGETHER
