@@ -48,7 +48,7 @@ class Discounts(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Shards (kind, shard, hashes, counts) and the totals that smoothing needs."""
+    """Shards (kind, shard, hashes, counts), the totals that smoothing needs, and the stored tables behind the shards."""
 
     shards: DataFrame
     bits: int
@@ -58,6 +58,7 @@ class Model(NamedTuple):
     pair_discounts: Discounts
     word_discounts: Discounts
     backoff: float
+    stored: tuple[DataFrame, ...]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,8 +74,9 @@ def _pair_hash(before: np.ndarray, token: np.ndarray) -> np.ndarray:
 
 
 def _pair_shard(before: np.ndarray, token: np.ndarray, bits: int) -> np.ndarray:
-    """Pairs with one context share a few shards, not one: frequent contexts would overfill it."""
-    return (_pair_hash(before, token & np.uint64(15)) >> np.uint64(64 - bits)).astype(np.int32)
+    """Pairs with one context share a few shards, not one: frequent contexts would overfill it. Larger models use more."""
+    spread = np.uint64((1 << max(4, bits - 3)) - 1)
+    return (_pair_hash(before, token & spread) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _word_shard(word: np.ndarray, bits: int) -> np.ndarray:
@@ -190,9 +192,10 @@ def learn_model(docs: DataFrame, scratch: Scratch, text: str = "text", learn: st
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = packed.shard_bits(size // 6, PAIRS_PER_SHARD)
     pairs = rows.mapInArrow(_count_pairs(bits), "shard int, before binary, repeat binary, token binary, count binary")
-    counted = scratch.save(pairs.groupBy("shard").applyInArrow(_merge_pairs(bits), SHARD), "pairs")
+    # A shard becomes one large row of pairs and at most two rows per shard of words: two shards are read together.
+    counted = scratch.save(pairs.groupBy("shard").applyInArrow(_merge_pairs(bits), SHARD), "pairs", 4 << bits)
     words = counted.where(F.col("kind") == WORD).groupBy("shard").applyInArrow(_merge_words, SHARD)
-    words = scratch.save(words, "words")
+    words = scratch.save(words, "words", packed.READ_TOGETHER)
     shards = words.unionByName(counted.where(F.col("kind") == PAIR))
     totals = shards.groupBy("kind").agg(F.sum("size").alias("size"), *[F.sum(F.get("spread", F.lit(i))).alias(f"n{i}") for i in range(6)])
     total = {r["kind"]: [x or 0 for x in r[1:]] for r in totals.collect()}
@@ -201,7 +204,7 @@ def learn_model(docs: DataFrame, scratch: Scratch, text: str = "text", learn: st
     discounts = Discounts.of(*word_spread[:4])
     taken = float(discounts.values[1:] @ np.array([word_spread[0], word_spread[1], word_spread[4]]))
     backoff = taken / n_pairs if n_pairs else 1.0
-    return Model(shards, bits, tokens, types, n_pairs, Discounts.of(*pair_spread[:4]), discounts, backoff)
+    return Model(shards, bits, tokens, types, n_pairs, Discounts.of(*pair_spread[:4]), discounts, backoff, (counted, words))
 
 
 def _ask(bits: int, turn: int):
@@ -257,7 +260,7 @@ def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _score(model: Model):
-    bits, tokens_all, types, n_pairs, of_pair, of_word, backoff = model[1:]
+    bits, tokens_all, types, n_pairs, of_pair, of_word, backoff = model[1:-1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -315,7 +318,7 @@ def score_documents(docs: DataFrame, text: str = "text", learn: str | None = Non
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     model = learn_model(docs, scratch, text, learn)
-    blocks = scratch.save(packed.pack_documents(docs, text, block_bytes=BLOCK_BYTES), "blocks")
+    blocks = scratch.save(packed.pack_documents(docs, text, block_bytes=BLOCK_BYTES), "blocks", packed.READ_TOGETHER)
     turns = []
     for turn in range(TURNS):
         asked = blocks.select("block", "text").mapInArrow(_ask(model.bits, turn), "kind int, shard int, block long, hashes binary")
@@ -325,6 +328,8 @@ def score_documents(docs: DataFrame, text: str = "text", learn: str | None = Non
             .applyInArrow(_answer, "block long, kind int, shard int, counts binary")
         )
         turns.append(scratch.save(found, "answers"))
+    for table in model.stored:  # the answers hold all that scoring needs
+        scratch.drop(table)
     answers = reduce(DataFrame.unionByName, turns).groupBy("block").agg(F.collect_list(F.struct("kind", "shard", "counts")).alias("answers"))
     added = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = blocks.select("block", "text", "rest").join(answers, "block").select("text", "rest", "answers")

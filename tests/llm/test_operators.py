@@ -335,3 +335,14 @@ def test_blocks_of_passages_are_read_a_few_at_a_time(spark):
     assert [tuple(row) for row in found] == [(1_000_000, 999_999)] * 7
     groups = stored_groups(spark, "passages")
     assert sum(groups) == 7 and max(groups) <= packed.READ_TOGETHER
+
+
+def test_blocks_of_the_language_model_are_read_a_few_at_a_time(spark):
+    """And the model's own tables are gone once the answers are stored."""
+    scored = language_model.score_documents(long_texts(spark))
+    assert [row.n_tokens for row in scored.select("n_tokens").collect()] == [1_000_001] * 7
+    groups = stored_groups(spark, "language-model")
+    assert sum(groups) == 7 and max(groups) <= packed.READ_TOGETHER
+    runs = Path(work_root(spark, "scratch").removeprefix("file:")).glob("language-model-*")
+    tables = {table.name.split("-")[1] for table in max(runs, key=lambda run: run.stat().st_mtime).iterdir()}
+    assert tables == {"blocks", "answers"}
