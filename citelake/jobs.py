@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,12 +367,7 @@ def rollback_load(spark: SparkSession, base_dir: str) -> DataFrame:
     first = store.versions()[-1]
     pipeline.rebuild(store, landed, raw)
     second = store.versions()[-1]
-    steps = [(first, None), (second, first), (store.restore(first), second)]
-    changes = [
-        pipeline.version_changes(store, version, before).select(F.lit(n).alias("version"), "*")
-        for n, (version, before) in enumerate(steps, 1)
-    ]
-    return reduce(DataFrame.unionByName, changes)
+    return pipeline.version_history(store, [first, second, store.restore(first)])
 
 
 def layer_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -225,25 +225,48 @@ LAYER_TABLES = [
 def version_changes(store: LakeStore, version: int, before: int | None = None) -> DataFrame:
     """Per table of the three layers: its rows in a version, and how many it has gained and lost since another one.
 
-    Columns: layer, table_name, row_count, added, removed. Rows are compared in all columns, null equal to
-    null, and copies count. Without ``before`` every row is new.
+    Columns: layer, table_name, row_count, added, removed. Without ``before`` every row is new.
     """
-    changes = []
-    for layer, table in LAYER_TABLES:
-        rows = store.at(version).read(layer, table).withColumn("_sign", F.lit(1))
-        if before is not None:
-            earlier = store.at(before).read(layer, table).withColumn("_sign", F.lit(-1))
-            rows = rows.unionByName(earlier)
-        gained = rows.groupBy([c for c in rows.columns if c != "_sign"]).agg(
-            F.count_if(F.col("_sign") > 0).alias("_rows"), F.sum("_sign").alias("_more")
-        )
-        total = gained.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
-            F.coalesce(F.sum(F.greatest("_more", F.lit(0))), F.lit(0)).alias("added"),
-            F.coalesce(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.lit(0)).alias("removed"),
+    versions = [version] if before is None else [before, version]
+    return version_history(store, versions).where(F.col("version") == len(versions)).drop("version")
+
+
+def version_history(store: LakeStore, versions: list[int]) -> DataFrame:
+    """The changes of each version against the one listed before it; ``version`` counts from 1 in that order.
+
+    Rows are compared in all columns, null equal to null, and copies count. Content that several versions
+    share is read once, and of each row only a digest of 128 bits is shuffled.
+    """
+    return reduce(DataFrame.unionByName, [_table_history(store, versions, *table) for table in LAYER_TABLES])
+
+
+def _table_history(store: LakeStore, versions: list[int], layer: str, table: str) -> DataFrame:
+    places = [store.at(version).place(layer, table) for version in versions]
+    holds = [places.index(place) for place in places]  # per version, the first one with the same content
+    contents = []
+    for content in sorted(set(holds)):
+        rows = store.at(versions[content]).read(layer, table)
+        columns = [F.col(c) for c in rows.columns]
+        columns += [c.isNull() for c in columns]  # hashes skip nulls
+        contents.append(rows.select(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"), F.lit(content).alias("content")))
+    copies = reduce(DataFrame.unionByName, contents).groupBy("a", "b").agg(
+        *[F.count_if(F.col("content") == content).alias(f"n{content}") for content in sorted(set(holds))]
+    )
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    lines = []
+    for i, content in enumerate(holds):
+        now, earlier = F.col(f"n{content}"), F.col(f"n{holds[i - 1]}") if i else F.lit(0)
+        lines.append(
+            F.struct(
+                F.lit(i + 1).alias("version"),
+                F.lit(layer).alias("layer"),
+                F.lit(table).alias("table_name"),
+                total(now).alias("row_count"),
+                total(F.greatest(now - earlier, F.lit(0))).alias("added"),
+                total(F.greatest(earlier - now, F.lit(0))).alias("removed"),
+            )
         )
-        changes.append(total.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", "added", "removed"))
-    return reduce(DataFrame.unionByName, changes)
+    return copies.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def rebuild(store: LakeStore, landing_files: DataFrame, loaded: dict[str, DataFrame] | None = None) -> None:

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 class TablePlace(NamedTuple):
     """Where a version keeps a table: a folder and its columns, and which of its rows and columns are the table's."""
 
@@ -114,13 +117,14 @@ class LakeStore:
 
     # Tables
 
-    def _place(self, layer: str, table: str) -> TablePlace | None:
+    def place(self, layer: str, table: str) -> TablePlace | None:
+        """Where a table's current content is stored; None when it has never been written."""
         name = f"{layer}/{table}"
         return (self._written or {}).get(name) or self._tables().get(name)
 
     def path(self, layer: str, table: str) -> str:
         """The folder of a table's current content; tables that streams append to have a fixed one."""
-        place = self._place(layer, table)
+        place = self.place(layer, table)
         return place.path if place else os.path.join(self.root, layer, table)
 
     def write(
@@ -143,7 +147,14 @@ class LakeStore:
         writer = df.observe(obs, *exprs).write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        before = self.spark.conf.get(OPEN_FILES)
+        try:
+            if partition_by:  # a few open files instead of a sort of all rows, which spills
+                self.spark.conf.set(OPEN_FILES, 16)
+            writer.save(path)
+        finally:
+            if partition_by:
+                self.spark.conf.set(OPEN_FILES, before)
         schema = df.schema.jsonValue()
         places = {f"{layer}/{table}": TablePlace(path, schema, df.columns)}
         for (part_layer, part), (rows, columns) in (parts or {}).items():
@@ -156,7 +167,7 @@ class LakeStore:
         return dict(obs.get)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        place = self._place(layer, table)
+        place = self.place(layer, table)
         if place is None:
             return self.spark.read.format(self.fmt).load(os.path.join(self.root, layer, table))
         reader = self.spark.read.format(self.fmt)

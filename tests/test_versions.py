@@ -70,6 +70,20 @@ def test_changes_between_versions_count_copies(spark, store):
     assert first["silver", "people"] == (3, 3, 0)
 
 
+def test_a_restored_version_is_not_compared_anew(spark, store):
+    """Three versions with two contents: each table is read twice, and only digests of its rows are shuffled."""
+    raw = {e: spark.createDataFrame([("1", None, "a", None, "b", "f")], s) for e, s in BRONZE_SCHEMAS.items()}
+    none = spark.createDataFrame([], "file_name string, body string")
+    pipeline.rebuild(store, none, raw)
+    swapped = spark.createDataFrame([("1", "a", None, None, "b", "f")], BRONZE_SCHEMAS["people"])
+    pipeline.rebuild(store, none, {**raw, "people": swapped})
+    history = pipeline.version_history(store, [1, 2, store.restore(1)])
+    rows = {(r.version, r.layer, r.table_name): tuple(r)[3:] for r in history.collect()}
+    assert len(rows) == 27 and [rows[v, "bronze", "people"] for v in (1, 2, 3)] == [(1, 1, 0), (1, 1, 1), (1, 1, 1)]
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 18
+
+
 def test_landing_bodies_are_scanned_once_for_all_tables(spark, store, tmp_path):
     from citelake.sources.landing import parse_landing_files
 
