@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,25 @@ def test_hot_plate_join_is_split(spark, sf001):
         assert "isFinalPlan=true" in text and "skew=true" in text
 
 
+def test_an_empty_plate_is_joined_by_several_tasks(spark):
+    """200 tickets and 20 vehicles without plate or owner id, and 60 people without id, make 240,000 triples."""
+    tickets = spark.createDataFrame(
+        [("", "2020-01", 30)] * 200, "license_plate string, ticket_month_str string, ticket_fee int"
+    )
+    vehicles = spark.createDataFrame([("", "")] * 20, "license_plate string, person_id string")
+    people = spark.createDataFrame([("", f"Person {i}") for i in range(60)], "id string, full_name string")
+    with small_skew_limits(spark):
+        spark.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+        owners = gold.ticket_owners(tickets, vehicles, people)
+        made = owners.groupBy(F.spark_partition_id().alias("task"), "full_name").count().collect()
+    per_person, per_task = Counter(), Counter()
+    for row in made:
+        per_person[row["full_name"]] += row["count"]
+        per_task[row["task"]] += row["count"]
+    assert per_person == {f"Person {i}": 20 * 200 for i in range(60)}
+    assert max(per_task.values()) <= 240_000 // 2
+
+
 def test_the_centre_of_a_large_star_is_split(spark, tmp_path):
     """The steps of connected components read 200,000 links of one node in several tasks."""
     spark.range(1, 200_001).selectExpr("id as src", "0L as dst").write.parquet(str(tmp_path / "centre-smallest"))
